@@ -1,0 +1,8 @@
+-- Exact percentiles with linear interpolation between closest ranks.
+SELECT o_orderstatus,
+       COUNT(*) AS n,
+       PERCENTILE(o_totalprice, 0.5) AS p50,
+       PERCENTILE(o_totalprice, 0.9) AS p90
+FROM orders
+WHERE o_totalprice IS NOT NULL
+GROUP BY o_orderstatus
