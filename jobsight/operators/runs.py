@@ -112,12 +112,14 @@ def run_terminal_states(events: DataFrame) -> DataFrame:
     )
 
 
-def run_states(events: DataFrame) -> DataFrame:
-    """``run_id, app_id, terminal_state`` in one pass over the events.
-
-    The first info id and first terminal state are both ``min`` over
-    ``(seq, value)`` structs, so a single map-side-combined aggregation
-    per run suffices.
+def run_state_parts(events: DataFrame) -> DataFrame:
+    """Per run: ``first_id`` = min ``(seq, app_id)`` over info events with an
+    id, and ``end`` = min ``(seq, state)`` over terminal state events.
+
+    Both are ``min`` over structs: order-independent and idempotent, so
+    parts computed from any split of the events (micro-batches, daily
+    loads, re-deliveries) combine with :func:`merge_state_parts` into the
+    parts of the whole.
     """
     first_id = F.when(
         (F.col("kind") == "info") & F.col("app_id").isNotNull(), F.struct(F.col("seq"), F.col("app_id"))
@@ -125,17 +127,35 @@ def run_states(events: DataFrame) -> DataFrame:
     ended = F.when(
         (F.col("kind") == "state") & L.is_terminal(F.col("state")), F.struct(F.col("seq"), F.col("state"))
     )
-    return (
-        events.groupBy("run_id")
-        .agg(F.min(first_id).alias("first_id"), F.min(ended).alias("end"))
-        .select(
-            "run_id",
-            F.col("first_id.app_id").alias("app_id"),
-            F.col("end.state").alias("terminal_state"),
-        )
+    return events.groupBy("run_id").agg(F.min(first_id).alias("first_id"), F.min(ended).alias("end"))
+
+
+def merge_state_parts(parts: DataFrame) -> DataFrame:
+    """Combine several rows of parts per run into one."""
+    return parts.groupBy("run_id").agg(F.min("first_id").alias("first_id"), F.min("end").alias("end"))
+
+
+def states_of(parts: DataFrame) -> DataFrame:
+    """``run_id, app_id, terminal_state`` (plus the parts) from state parts."""
+    return parts.select(
+        "run_id",
+        F.col("first_id.app_id").alias("app_id"),
+        F.col("end.state").alias("terminal_state"),
+        "first_id",
+        "end",
     )
 
 
+def run_states(events: DataFrame) -> DataFrame:
+    """``run_id, app_id, terminal_state`` in one pass over the events.
+
+    The first info id and first terminal state are both ``min`` over
+    ``(seq, value)`` structs, so a single map-side-combined aggregation
+    per run suffices.
+    """
+    return states_of(run_state_parts(events)).select("run_id", "app_id", "terminal_state")
+
+
 def verdict_column(terminal_state: F.Column, final_status: F.Column, strict: bool = False) -> F.Column:
     """PENDING / SUCCESS / FAILURE from a terminal state and report status."""
     if strict:
@@ -152,25 +172,34 @@ def verdict_column(terminal_state: F.Column, final_status: F.Column, strict: boo
     return F.when(terminal_state.isNull(), "PENDING").otherwise(judged)
 
 
-def judge_runs(states: DataFrame, raw_reports: DataFrame, strict: bool = False) -> DataFrame:
+VERDICT_COLUMNS = ["run_id", "app_id", "terminal_state", "final_status", "verdict"]
+
+
+def judge_runs(states: DataFrame, raw_reports: DataFrame, strict: bool = False, keep_parts: bool = False) -> DataFrame:
     """Verdicts for run states (``run_id, app_id, terminal_state``).
 
     The reports side is one row per application after reduction; Spark
     broadcasts it when its size estimate allows and shuffles otherwise.
+    ``keep_parts`` keeps the ``first_id``/``end`` state columns so a stored
+    verdict table can later be merged with new events.
     """
     status = latest_fetches(raw_reports).select(
         "app_id", F.col("report.finalAppStatus").alias("final_status")
     )
     joined = states.join(status, "app_id", "left")
+    extra = ["first_id", "end"] if keep_parts else []
     return joined.select(
-        "run_id",
-        "app_id",
-        "terminal_state",
-        "final_status",
+        *VERDICT_COLUMNS[:4],
         verdict_column(F.col("terminal_state"), F.col("final_status"), strict).alias("verdict"),
+        *extra,
     )
 
 
+def verdict_state(lines: DataFrame, raw_reports: DataFrame) -> DataFrame:
+    """Default verdicts with the state parts needed to merge later lines."""
+    return judge_runs(states_of(run_state_parts(launcher_events(lines))), raw_reports, keep_parts=True)
+
+
 def run_verdicts(lines: DataFrame, raw_reports: DataFrame, strict: bool = False) -> DataFrame:
     """Verdict per launched run from its log lines and application report."""
     return judge_runs(run_states(launcher_events(lines)), raw_reports, strict)

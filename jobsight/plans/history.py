@@ -20,6 +20,7 @@ from jobsight.operators import logs as LG
 from jobsight.operators import reports as RP
 from jobsight.operators import runs as R
 from jobsight.session import fresh_path, utc_date
+from jobsight.sources.keyed_table import KeyedTable
 from jobsight.sources.tables import RUN_LOG_LINES_SCHEMA, read_table, table_path
 
 
@@ -63,9 +64,9 @@ def run_verdicts_strict(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_verdict_job(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Judge every launched run and write the verdict table keyed by run_id."""
     out_path = out_path or fresh_path(spark, "run_verdicts")
-    verdicts = R.run_verdicts(_lines(spark, base_dir), _reports(spark, base_dir))
-    verdicts.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    table = KeyedTable(spark, out_path, ["run_id"])
+    table.write(R.verdict_state(_lines(spark, base_dir), _reports(spark, base_dir)), 0)
+    return table.current().select(*R.VERDICT_COLUMNS)
 
 
 def run_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
