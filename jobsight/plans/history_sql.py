@@ -443,3 +443,8 @@ FROM t GROUP BY run_id, seq, line HAVING bool_or(v <> 'DUMMY')"""
 RUN_LOG_INGEST_SQL = """
 SELECT DISTINCT run_id, seq, ts, level, line, received_at, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day
 FROM run_log_lines WHERE ts IS NOT NULL AND line IS NOT NULL"""
+
+LOG_APPEND_DEDUP_SQL = """
+SELECT run_id, seq, arg_min(ts, received_at) AS ts, arg_min(level, received_at) AS level,
+  arg_min(line, received_at) AS line, min(received_at) AS received_at
+FROM run_log_lines GROUP BY run_id, seq"""
