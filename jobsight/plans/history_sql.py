@@ -448,3 +448,9 @@ LOG_APPEND_DEDUP_SQL = """
 SELECT run_id, seq, arg_min(ts, received_at) AS ts, arg_min(level, received_at) AS level,
   arg_min(line, received_at) AS line, min(received_at) AS received_at
 FROM run_log_lines GROUP BY run_id, seq"""
+
+REPORT_JSON_EXPORT_SQL = (
+    "WITH"
+    + _REPORTS
+    + "\nSELECT app_id, CAST(json(body) AS VARCHAR) AS doc FROM rp WHERE NOT malformed"
+)
