@@ -115,8 +115,11 @@ def sessionize(points: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> Dat
         F.floor(F.unix_micros("ts") / MICROS_PER_HOUR).alias("bucket"),
         F.unix_micros("ts").alias("us"),
     )
+    # Frames are by value (RANGE), so points with equal times always see
+    # the same previous time and the same session start.
     in_bucket = Window.partitionBy("run_id", "bucket").orderBy("us")
-    pts = pts.withColumn("prev_us", F.lag("us").over(in_bucket))
+    earlier = in_bucket.rangeBetween(Window.unboundedPreceding, -1)
+    pts = pts.withColumn("prev_us", F.max("us").over(earlier))
 
     buckets = pts.groupBy("run_id", "bucket").agg(
         F.max("us").alias("max_us"),
@@ -130,7 +133,7 @@ def sessionize(points: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> Dat
     pts = pts.withColumn("is_start", prev.isNull() | ((F.col("us") - prev) > gap_us))
 
     # Last session start within the bucket up to each point.
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     pts = pts.withColumn("start_in_bucket", F.max(F.when(F.col("is_start"), F.col("us"))).over(upto))
 
     starts = pts.groupBy("run_id", "bucket").agg(F.max(F.when(F.col("is_start"), F.col("us"))).alias("last_start"))
