@@ -115,12 +115,15 @@ def queue_resource_usage(raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_apps(raw: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_distinct_apps(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct applications and users per queue and start day.
 
-    Uses HyperLogLog++ sketches (``approx_count_distinct``), which merge
-    map-side, so the cost is one small sketch per task and group whatever
-    the number of fetches; repeated fetches never inflate the estimate.
+    Uses DataSketches HLL sketches (``hll_sketch_agg``), which merge
+    map-side, so the cost is one sketch (at most ``2^lg_config_k`` bytes)
+    per task and group whatever the number of fetches; repeated fetches
+    never inflate the estimate. Small groups are counted in the sketch's
+    exact coupon mode; large ones with about ``1.04 / sqrt(2^lg_config_k)``
+    relative standard error (0.8% at the default).
     """
     parsed = raw.where(is_json_object(F.col("body"))).select(
         "app_id", F.from_json("body", "queue string, user string, startedTime bigint").alias("r")
@@ -132,7 +135,7 @@ def approx_distinct_apps(raw: DataFrame, relative_error: float = 0.01) -> DataFr
         F.col("r.startedTime").alias("started_ms"),
     ).where(F.col("queue").isNotNull() & (F.col("started_ms") > 0))
     return fetches.groupBy("queue", utc_date(F.timestamp_millis("started_ms")).alias("day")).agg(
-        F.approx_count_distinct("app_id", relative_error).alias("apps"),
-        F.approx_count_distinct("user", relative_error).alias("users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("app_id", lg_config_k)).alias("apps"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user", lg_config_k)), F.lit(0)).alias("users"),
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,7 +87,34 @@ OUTCOME_SCHEMA = T.StructType(
 )
 
 
-def deployed_hive_jobs_run(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+def _run_one(session: SparkSession, job, sandbox: str) -> tuple:
+    """Run one job definition on ``session``; return its outcome row."""
+    text = job["query"] if job["query"] is not None else job["script_text"]
+    n_statements = len(split_statements(text)) if text else 0
+    session.catalog.setCurrentDatabase(sandbox)
+    try:
+        if text is None:
+            raise FileNotFoundError(f"missing script {job['script']}")
+        run_sql(
+            session,
+            query=job["query"],
+            script_text=job["script_text"] if job["query"] is None else None,
+            variables=job["variables"] or {},
+            settings=job["settings"] or {},
+            job_name=job["job_name"],
+        )
+        return (job["file_id"], job["job_name"], "SUCCESS", n_statements, None, None)
+    except SqlJobError as exc:
+        lines = str(exc.cause).strip().splitlines()
+        error = lines[0][:500] if lines else type(exc.cause).__name__
+        return (job["file_id"], job["job_name"], "FAILED", n_statements, exc.statement_no, error)
+    except Exception as exc:  # a job's own failure is its outcome, not ours
+        return (job["file_id"], job["job_name"], "FAILED", n_statements, None, str(exc)[:500])
+
+
+def deployed_hive_jobs_run(
+    spark: SparkSession, base_dir: str, out_path: str | None = None, concurrency: int | None = None
+) -> DataFrame:
     """Run every valid deployed Hive job against the warehouse tables.
 
     Each job runs through :func:`run_sql` with its own variables and
@@ -94,12 +123,14 @@ def deployed_hive_jobs_run(spark: SparkSession, base_dir: str, out_path: str | N
     -- SUCCESS, or FAILED with the failing statement number and error --
     is written to ``out_path`` and returned.
 
-    Jobs are launched one after another from the driver, as a scheduler
-    launches them; the job list is control metadata (one row per deployed
-    job), and all data work inside each job runs on the cluster.
+    Jobs are launched from the driver, as a scheduler launches them: the
+    job list is control metadata (one row per deployed job), and all data
+    work inside each job runs on the cluster. ``concurrency`` jobs run at
+    once, each on its own session (``newSession``: separate settings, temp
+    views and current database over the same cluster), so one job's
+    ``SET`` or ``USE`` never leaks into another.
     """
     out_path = out_path or fresh_path(spark, "hive_job_outcomes")
-    register_views(spark, base_dir, WAREHOUSE_TABLES)
     defs = J.job_definitions(_files(spark, base_dir)).where(F.col("valid") & (F.col("job_type") == J.HIVE_JOB))
     jobs = defs.join(
         _scripts(spark, base_dir).select(F.col("path").alias("script"), F.col("body").alias("script_text")),
@@ -109,32 +140,17 @@ def deployed_hive_jobs_run(spark: SparkSession, base_dir: str, out_path: str | N
     # Unqualified tables the jobs create land in a database of this run,
     # stored beside the outcome table rather than in the default warehouse.
     sandbox = "jobs_" + out_path.rstrip("/").rsplit("-", 1)[-1].replace("/", "_")
-    previous_db = spark.catalog.currentDatabase()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{sandbox}` LOCATION '{out_path}_tables'")
-    outcomes = []
-    try:
-        for job in jobs.orderBy("file_id").toLocalIterator():
-            text = job["query"] if job["query"] is not None else job["script_text"]
-            n_statements = len(split_statements(text)) if text else 0
-            spark.catalog.setCurrentDatabase(sandbox)
-            try:
-                if text is None:
-                    raise FileNotFoundError(f"missing script {job['script']}")
-                run_sql(
-                    spark,
-                    query=job["query"],
-                    script_text=job["script_text"] if job["query"] is None else None,
-                    variables=job["variables"] or {},
-                    settings=job["settings"] or {},
-                    job_name=job["job_name"],
-                )
-                outcomes.append((job["file_id"], job["job_name"], "SUCCESS", n_statements, None, None))
-            except SqlJobError as exc:
-                error = str(exc.cause).strip().splitlines()[0][:500] if str(exc.cause).strip() else type(exc.cause).__name__
-                outcomes.append((job["file_id"], job["job_name"], "FAILED", n_statements, exc.statement_no, error))
-            except Exception as exc:
-                outcomes.append((job["file_id"], job["job_name"], "FAILED", n_statements, None, str(exc)[:500]))
-    finally:
-        spark.catalog.setCurrentDatabase(previous_db)
+    job_list = [row.asDict() for row in jobs.orderBy("file_id").toLocalIterator()]
+    concurrency = max(1, concurrency or spark.sparkContext.defaultParallelism)
+    shares = [job_list[i::concurrency] for i in range(concurrency)]
+
+    def run_share(share):
+        session = spark.newSession()
+        register_views(session, base_dir, WAREHOUSE_TABLES)
+        return [_run_one(session, job, sandbox) for job in share]
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        outcomes = [row for rows in pool.map(run_share, [s for s in shares if s]) for row in rows]
     spark.createDataFrame(outcomes, OUTCOME_SCHEMA).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
