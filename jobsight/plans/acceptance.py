@@ -15,6 +15,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobsight.operators.quantiles import exact_percentiles
 from jobsight.plans.sqljob import run_sql
 from jobsight.session import fresh_path
 from jobsight.sources.tables import register_views
@@ -96,8 +97,15 @@ def hql_grouping_sets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hql_percentile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact median and 90th percentile of order totals per status."""
-    return _run(spark, base_dir, "percentile", ("orders",))
+    """Exact median and 90th percentile of order totals per status.
+
+    The SQL job selects the values; the percentiles are computed by
+    :func:`exact_percentiles`, which ranks values across range partitions
+    instead of holding a whole status group in one task as the SQL
+    ``percentile`` aggregate would.
+    """
+    values = _run(spark, base_dir, "percentile_input", ("orders",))
+    return exact_percentiles(values, ["o_orderstatus"], "o_totalprice", {"p50": 0.5, "p90": 0.9})
 
 
 def hql_exists_subqueries(spark: SparkSession, base_dir: str) -> DataFrame:

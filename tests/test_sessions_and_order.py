@@ -60,3 +60,21 @@ def test_with_previous_matches_lag_including_null_keys(spark):
     pdf["prev"] = pdf.groupby("k")["v"].shift(1)
     want = {int(i): (None if pd.isna(p) else p) for i, p in zip(pdf["id"], pdf["prev"])}
     assert got == want
+
+
+def test_exact_percentiles_match_numpy_with_a_dominant_group(spark):
+    import numpy as np
+
+    from jobsight.operators.quantiles import exact_percentiles
+
+    rng = random.Random(12)
+    rows = [("big", float(rng.randint(0, 500))) for _ in range(3000)]
+    rows += [("small", float(rng.randint(0, 50))) for _ in range(7)] + [(None, 1.0), (None, 3.0), ("one", 5.0), ("one", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.n, r.p50, r.p90) for r in exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9}, partitions=7).collect()}
+    for g in ("big", "small", None, "one"):
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        n, p50, p90 = got[g]
+        assert n == len(vals)
+        assert abs(p50 - np.quantile(vals, 0.5)) < 1e-9
+        assert abs(p90 - np.quantile(vals, 0.9)) < 1e-9
