@@ -1,10 +1,12 @@
 """Log-line analytics: durations, delivery delays, volume, sessions, templates.
 
 Log lines arrive through a shipper that re-delivers some of them; a line is
-identified by ``(run_id, seq)`` and copies are identical, so every count
-starts from :func:`dedup_lines`. That shuffle is keyed on both columns, so
-one run writing a large share of all lines is still spread evenly; later
-per-run or per-group reductions combine map-side on top of it.
+identified by ``(run_id, seq)`` and copies are identical rows, so every
+count starts from :func:`dedup_lines`: a ``distinct`` over just the columns
+the job needs, run as a hash aggregation. Its shuffle is keyed on
+``(run_id, seq, ...)``, so one run writing a large share of all lines is
+still spread evenly; later per-run or per-group reductions combine
+map-side on top of it.
 """
 
 from __future__ import annotations
@@ -18,14 +20,21 @@ from jobsight.session import MICROS_PER_HOUR, seconds_between, utc_date, utc_hou
 SESSION_GAP_MINUTES = 30
 
 
-def dedup_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(run_id, seq)``."""
-    return lines.dropDuplicates(["run_id", "seq"])
+def dedup_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``(run_id, seq)``, keeping those and ``columns`` (default all).
+
+    Copies of a line are identical rows, so ``distinct`` over the
+    projected columns removes them with a hash aggregation.
+    """
+    if columns:
+        keep = ["run_id", "seq"] + [c for c in columns if c not in ("run_id", "seq")]
+        return lines.select(*keep).distinct()
+    return lines.distinct()
 
 
 def run_durations(lines: DataFrame) -> DataFrame:
     """First and last line time, duration and line counts by level, per run."""
-    d = dedup_lines(lines)
+    d = dedup_lines(lines, "ts", "level")
     level = F.col("level")
     return (
         d.groupBy("run_id")
@@ -54,7 +63,7 @@ def run_durations(lines: DataFrame) -> DataFrame:
 
 def late_log_lines(lines: DataFrame, late_minutes: int = 30, very_late_hours: int = 24) -> DataFrame:
     """Per UTC day of writing: lines, late and very late deliveries, worst delay."""
-    d = dedup_lines(lines.where(F.col("ts").isNotNull()))
+    d = dedup_lines(lines.where(F.col("ts").isNotNull()), "ts", "received_at")
     delay = seconds_between(F.col("received_at"), F.col("ts"))
     return (
         d.select(utc_date(F.col("ts")).alias("day"), delay.alias("delay"))
@@ -74,7 +83,7 @@ def log_volume_by_hour(lines: DataFrame) -> DataFrame:
     Counted per ``(hour, level, run_id)`` first, so the dominant run is
     one row per hour before the final grouping.
     """
-    d = dedup_lines(lines.where(F.col("ts").isNotNull()))
+    d = dedup_lines(lines.where(F.col("ts").isNotNull()), "ts", "level")
     per_run = d.groupBy(utc_hour(F.col("ts")).alias("hour"), "level", "run_id").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -158,7 +167,7 @@ def sessionize(points: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> Dat
 
 def run_log_sessions(lines: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Per-run activity sessions over de-duplicated dated lines."""
-    d = dedup_lines(lines.where(F.col("ts").isNotNull()))
+    d = dedup_lines(lines.where(F.col("ts").isNotNull()), "ts")
     return sessionize(d.select("run_id", "ts"), gap_minutes)
 
 
@@ -176,7 +185,9 @@ def line_template(line: F.Column) -> F.Column:
 
 def warn_error_lines(lines: DataFrame) -> DataFrame:
     """De-duplicated WARN and ERROR lines with a non-null message."""
-    return dedup_lines(lines.where(F.col("level").isin("WARN", "ERROR") & F.col("line").isNotNull()))
+    return dedup_lines(
+        lines.where(F.col("level").isin("WARN", "ERROR") & F.col("line").isNotNull()), "ts", "level", "line"
+    )
 
 
 def error_line_signatures(lines: DataFrame, job_runs: DataFrame) -> DataFrame:
@@ -190,7 +201,7 @@ def error_line_signatures(lines: DataFrame, job_runs: DataFrame) -> DataFrame:
     per_run = d.groupBy("run_id", "level", line_template(F.col("line")).alias("template")).agg(
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts")
     )
-    projects = job_runs.dropDuplicates(["run_id"]).select("run_id", "project")
+    projects = job_runs.select("run_id", "project").distinct()
     return (
         per_run.join(projects, "run_id", "left")
         .groupBy("project", "level", "template")
@@ -239,7 +250,7 @@ def redacted_log(lines: DataFrame) -> DataFrame:
 
 def credential_leaks(lines: DataFrame) -> DataFrame:
     """Lines that print a password: ``run_id, seq, redacted``."""
-    d = dedup_lines(lines.where(F.col("line").rlike(PASSWORD_ARG)))
+    d = dedup_lines(lines.where(F.col("line").rlike(PASSWORD_ARG)), "line")
     return d.select("run_id", "seq", redact_line(F.col("line")).alias("redacted"))
 
 

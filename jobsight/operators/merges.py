@@ -30,7 +30,7 @@ def upsert_verdicts(table: KeyedTable, new_lines: DataFrame, raw_reports: DataFr
     ``batch_id`` twice, or merging the same lines again, leaves the
     current table unchanged.
     """
-    new_parts = R.run_state_parts(R.launcher_events(new_lines))
+    new_parts = R.run_state_parts(R.launcher_rows(new_lines))
     stored = table.current().select("run_id", "first_id", "end")
     touched = stored.join(new_parts.select("run_id"), "run_id", "left_semi")
     merged = R.merge_state_parts(touched.unionByName(new_parts))

@@ -204,7 +204,7 @@ def run_duration_forecast(lines: DataFrame, job_runs: DataFrame, half_life_days:
     typical_s`` (the plain median) and ``threshold_s``.
     """
     durations = run_durations(lines).where(F.col("seconds").isNotNull()).select("run_id", "seconds")
-    runs = distinct_runs(job_runs).select("run_id", "project", "job_id", "submitted_at")
+    runs = distinct_runs(job_runs, "project", "job_id", "submitted_at")
     per_run = durations.join(runs, "run_id")
     keys = ["project", "job_id"]
     latest = per_run.groupBy(*keys).agg(F.max("submitted_at").alias("last_submitted_at"))

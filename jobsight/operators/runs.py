@@ -17,10 +17,12 @@ Rules, per run, ordered by the line number ``seq`` (never by arrival):
   said FINISHED (lenient, the scheduler's historical rule), else FAILURE.
   ``strict=True`` lets an existing report decide either way.
 
-Scale: log lines are de-duplicated on ``(run_id, seq)``, which spreads even
-a run that writes a large share of all lines over every task; the per-run
-reductions are ``min`` over structs, which Spark combines map-side, so a
-hot run costs one partial row per task.
+Scale: the per-run reductions are ``min`` over ``(seq, value)`` structs,
+which Spark combines map-side, so a run that writes a large share of all
+lines costs one partial row per task; being idempotent they also need no
+de-duplication of re-delivered lines. Where counts do need it, copies are
+removed with ``distinct`` over the parsed columns, which hashes on
+``(run_id, seq, ...)`` and so spreads a hot run over every task.
 """
 
 from __future__ import annotations
@@ -35,13 +37,14 @@ from jobsight.operators.reports import latest_fetches
 EVENT_COLUMNS = ["run_id", "seq", "ts", "kind", "state", "app_id"]
 
 
-def launcher_events(lines: DataFrame) -> DataFrame:
-    """Launcher events parsed from log lines, one per distinct ``(run_id, seq)``.
+def launcher_rows(lines: DataFrame) -> DataFrame:
+    """Launcher events parsed from log lines, re-delivered copies included.
 
-    The filter runs before the de-duplicating shuffle, so only launcher
-    lines are exchanged.
+    Reductions that are ``min``/``max`` over ``(seq, value)`` give the same
+    result with or without copies, so they start here and skip the
+    de-duplicating shuffle entirely.
     """
-    events = lines.where(L.is_launcher_line(F.col("line"))).select(
+    return lines.where(L.is_launcher_line(F.col("line"))).select(
         "run_id",
         "seq",
         "ts",
@@ -49,7 +52,16 @@ def launcher_events(lines: DataFrame) -> DataFrame:
         L.launcher_state(F.col("line")).alias("state"),
         L.launcher_app_id(F.col("line")).alias("app_id"),
     )
-    return events.dropDuplicates(["run_id", "seq"])
+
+
+def launcher_events(lines: DataFrame) -> DataFrame:
+    """Launcher events, one per distinct ``(run_id, seq)``.
+
+    Copies of a line are identical rows, so ``distinct`` (a hash
+    aggregation keyed on the parsed columns) removes them; the filter runs
+    first, so only launcher lines are exchanged.
+    """
+    return launcher_rows(lines).distinct()
 
 
 def run_app_ids(events: DataFrame) -> DataFrame:
@@ -197,12 +209,12 @@ def judge_runs(states: DataFrame, raw_reports: DataFrame, strict: bool = False,
 
 def verdict_state(lines: DataFrame, raw_reports: DataFrame) -> DataFrame:
     """Default verdicts with the state parts needed to merge later lines."""
-    return judge_runs(states_of(run_state_parts(launcher_events(lines))), raw_reports, keep_parts=True)
+    return judge_runs(states_of(run_state_parts(launcher_rows(lines))), raw_reports, keep_parts=True)
 
 
 def run_verdicts(lines: DataFrame, raw_reports: DataFrame, strict: bool = False) -> DataFrame:
     """Verdict per launched run from its log lines and application report."""
-    return judge_runs(run_states(launcher_events(lines)), raw_reports, strict)
+    return judge_runs(run_states(launcher_rows(lines)), raw_reports, strict)
 
 
 def run_diagnostics(lines: DataFrame, raw_reports: DataFrame) -> DataFrame:
@@ -212,7 +224,7 @@ def run_diagnostics(lines: DataFrame, raw_reports: DataFrame) -> DataFrame:
     report failed is listed although the lenient verdict calls it a
     success.
     """
-    states = run_states(launcher_events(lines)).where(
+    states = run_states(launcher_rows(lines)).where(
         F.col("terminal_state").isNotNull() & F.col("app_id").isNotNull()
     )
     reports = latest_fetches(raw_reports).where(~F.col("malformed")).select(
@@ -252,13 +264,19 @@ def run_label(project: F.Column, flow_id: F.Column, exec_id: F.Column, attempt:
     return F.format_string("azk_%s_%s_%s.%s", project, flow_id, exec_id, attempt)
 
 
-def distinct_runs(job_runs: DataFrame) -> DataFrame:
-    """job_runs with delivered copies of a run removed (copies are identical)."""
-    return job_runs.dropDuplicates(["run_id"])
+def distinct_runs(job_runs: DataFrame, *columns: str) -> DataFrame:
+    """job_runs with copies of a run removed, keeping ``run_id`` and ``columns``.
+
+    Copies are identical rows, so ``distinct`` over the projected columns
+    (a hash aggregation) is enough; with no columns all are kept.
+    """
+    if columns:
+        return job_runs.select("run_id", *[c for c in columns if c != "run_id"]).distinct()
+    return job_runs.distinct()
 
 
 def run_labels(job_runs: DataFrame) -> DataFrame:
-    runs = distinct_runs(job_runs)
+    runs = distinct_runs(job_runs, "project", "flow_id", "exec_id", "attempt")
     return runs.select(
         "run_id", run_label(F.col("project"), F.col("flow_id"), F.col("exec_id"), F.col("attempt")).alias("label")
     )

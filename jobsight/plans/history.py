@@ -53,7 +53,7 @@ def app_id_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_terminal_states(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each run's first ending state."""
-    return R.run_terminal_states(R.launcher_events(_lines(spark, base_dir)))
+    return R.run_terminal_states(R.launcher_rows(_lines(spark, base_dir)))
 
 
 def run_verdicts_strict(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def runs_apps_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def app_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current application state of every id the runs reported."""
-    return RP.app_status(R.launcher_events(_lines(spark, base_dir)), _reports(spark, base_dir))
+    return RP.app_status(R.launcher_rows(_lines(spark, base_dir)), _reports(spark, base_dir))
 
 
 def hive_run_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
