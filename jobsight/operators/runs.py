@@ -195,10 +195,17 @@ def judge_runs(states: DataFrame, raw_reports: DataFrame, strict: bool = False,
     ``keep_parts`` keeps the ``first_id``/``end`` state columns so a stored
     verdict table can later be merged with new events.
     """
-    status = latest_fetches(raw_reports).select(
-        "app_id", F.col("report.finalAppStatus").alias("final_status")
-    )
-    joined = states.join(status, "app_id", "left")
+    return judge_states(states, report_statuses(raw_reports), strict, keep_parts)
+
+
+def report_statuses(raw_reports: DataFrame) -> DataFrame:
+    """``app_id, final_status`` of each application's current report."""
+    return latest_fetches(raw_reports).select("app_id", F.col("report.finalAppStatus").alias("final_status"))
+
+
+def judge_states(states: DataFrame, statuses: DataFrame, strict: bool = False, keep_parts: bool = False) -> DataFrame:
+    """Verdicts for run states given ``app_id, final_status`` per application."""
+    joined = states.join(statuses, "app_id", "left")
     extra = ["first_id", "end"] if keep_parts else []
     return joined.select(
         *VERDICT_COLUMNS[:4],

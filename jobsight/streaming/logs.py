@@ -97,9 +97,13 @@ def track_verdicts(
     """
     parts = R.run_state_parts(_launcher_events_stream(lines))
     table = KeyedTable(lines.sparkSession, table_path, ["run_id"])
+    # The reports are fixed for the life of the query: reduce them to one
+    # status per application once and keep that in the checkpoint folder,
+    # instead of re-reading and re-parsing every fetch in each micro-batch.
+    statuses = R.report_statuses(raw_reports).checkpoint()
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.write(R.judge_runs(R.states_of(batch), raw_reports).select(*R.VERDICT_COLUMNS), batch_id)
+        table.write(R.judge_states(R.states_of(batch), statuses).select(*R.VERDICT_COLUMNS), batch_id)
 
     writer = parts.writeStream.outputMode("update").foreachBatch(upsert)
     return _start(writer, checkpoint, available_now)
