@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from jobsight.functions import columns as C
 from jobsight.functions.variables import REFERENCE_JAVA
 from jobsight.plans.sqljob import JOB_DEFAULTS, LEGACY_KEYS
+from jobsight.session import reliable_checkpoint
 
 HIVE_JOB = "hivejob"
 SPARK_JOB = "sparkjob"
@@ -184,19 +185,21 @@ def lineage_edges(table_refs: DataFrame) -> DataFrame:
     return w.join(r, ["script_id", "stmt_no"]).select("table_name", "upstream").distinct()
 
 
-def lineage_closure(edges: DataFrame, max_depth: int = 1000) -> DataFrame:
+def lineage_closure(edges: DataFrame) -> DataFrame:
     """Transitive closure of dependency edges with the shortest depth.
 
     Breadth-first: each round joins the newest pairs with the edges and
-    keeps pairs not seen before, until a round adds nothing. Each round's
-    result is checkpointed to the session's checkpoint folder, so lineage
-    stays one round deep however long the chains are.
+    keeps pairs not seen before, until a round adds nothing (pairs are
+    finite, so it always ends; the number of rounds is the longest
+    shortest path). The edges and each round's result are checkpointed to
+    the shared checkpoint folder, so lineage stays one round deep and
+    nothing upstream is recomputed.
     """
-    edges = edges.select("table_name", "upstream").distinct()
-    known = edges.withColumn("depth", F.lit(1)).checkpoint()
+    edges = reliable_checkpoint(edges.select("table_name", "upstream").distinct())
+    known = reliable_checkpoint(edges.withColumn("depth", F.lit(1)))
     frontier = known
     depth = 1
-    while depth < max_depth:
+    while True:
         depth += 1
         step = (
             frontier.alias("f")
@@ -204,10 +207,12 @@ def lineage_closure(edges: DataFrame, max_depth: int = 1000) -> DataFrame:
             .select(F.col("f.table_name").alias("table_name"), F.col("e.upstream").alias("upstream"))
             .distinct()
         )
-        new = step.join(known, ["table_name", "upstream"], "left_anti").withColumn("depth", F.lit(depth)).checkpoint()
+        new = reliable_checkpoint(
+            step.join(known, ["table_name", "upstream"], "left_anti").withColumn("depth", F.lit(depth))
+        )
         if new.isEmpty():
             break
-        known = known.unionByName(new).checkpoint()
+        known = reliable_checkpoint(known.unionByName(new))
         frontier = new
     return known
 

@@ -139,3 +139,36 @@ def approx_distinct_apps(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
         F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user", lg_config_k)), F.lit(0)).alias("users"),
     )
 
+
+
+def queue_wait_times(raw: DataFrame) -> DataFrame:
+    """How long applications waited in each queue before starting, per UTC hour.
+
+    From current readable reports with a queue and both submission and
+    start times: ``n_apps``, mean, exact 95th percentile (linear
+    interpolation, computed across range partitions) and maximum of
+    ``startedTime - submittedTime`` in seconds, per queue and hour of
+    submission. Sizing queues needs the tail, not just the mean.
+    """
+    from jobsight.operators.quantiles import exact_percentiles
+    from jobsight.session import utc_hour
+
+    r = F.col("report")
+    waits = (
+        latest_fetches(raw)
+        .where(~F.col("malformed"))
+        .select(
+            r["queue"].alias("queue"),
+            r["submittedTime"].alias("submitted_ms"),
+            r["startedTime"].alias("started_ms"),
+        )
+        .where(F.col("queue").isNotNull() & (F.col("submitted_ms") > 0) & (F.col("started_ms") > 0))
+        .select(
+            "queue",
+            utc_hour(F.timestamp_millis("submitted_ms")).alias("hour"),
+            ((F.col("started_ms") - F.col("submitted_ms")) / 1000.0).alias("wait_s"),
+        )
+    )
+    stats = waits.groupBy("queue", "hour").agg(F.avg("wait_s").alias("mean_wait_s"), F.max("wait_s").alias("max_wait_s"))
+    tails = exact_percentiles(waits, ["queue", "hour"], "wait_s", {"p95_wait_s": 0.95}, count_col="n_apps")
+    return tails.join(stats, ["queue", "hour"]).select("queue", "hour", "n_apps", "mean_wait_s", "p95_wait_s", "max_wait_s")

@@ -242,3 +242,8 @@ def run_log_ingest(
     )
     schema = T.StructType(list(RUN_LOG_LINES_SCHEMA.fields) + [T.StructField("day", T.DateType())])
     return spark.read.schema(schema).parquet(out_path)
+
+
+def queue_wait_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Queue wait from submission to start per queue and hour (mean, exact p95, max)."""
+    return RP.queue_wait_times(_reports(spark, base_dir))

@@ -454,3 +454,19 @@ REPORT_JSON_EXPORT_SQL = (
     + _REPORTS
     + "\nSELECT app_id, CAST(json(body) AS VARCHAR) AS doc FROM rp WHERE NOT malformed"
 )
+
+QUEUE_WAIT_TIMES_SQL = (
+    "WITH"
+    + _REPORTS
+    + """,
+w AS (
+  SELECT queue, TRY_CAST(json_extract_string(body, '$.submittedTime') AS BIGINT) AS sub_ms, started_ms
+  FROM rp WHERE NOT malformed
+)
+SELECT queue, date_trunc('hour', make_timestamp(sub_ms * 1000)) AS hour, count(*) AS n_apps,
+  avg((started_ms - sub_ms) / 1000.0) AS mean_wait_s,
+  quantile_cont((started_ms - sub_ms) / 1000.0, 0.95) AS p95_wait_s,
+  max((started_ms - sub_ms) / 1000.0) AS max_wait_s
+FROM w WHERE queue IS NOT NULL AND sub_ms > 0 AND started_ms > 0
+GROUP BY 1, 2"""
+)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
@@ -29,6 +29,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared checkpoint folder.
+
+    Cuts lineage with data every executor can re-read after a loss (never
+    executor-local storage); points the context at the session's
+    ``spark.checkpoint.dir`` first when it has no checkpoint folder yet.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for ``name``."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

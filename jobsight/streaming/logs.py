@@ -24,6 +24,7 @@ from jobsight.functions import launcher as L
 from jobsight.functions.reports import is_json_object, parse_report, typed_report_columns
 from jobsight.operators import runs as R
 from jobsight.operators.logs import SESSION_GAP_MINUTES
+from jobsight.session import reliable_checkpoint
 from jobsight.sources.keyed_table import KeyedTable
 from jobsight.sources.tables import APP_REPORTS_RAW_SCHEMA, RUN_LOG_LINES_SCHEMA
 
@@ -100,7 +101,7 @@ def track_verdicts(
     # The reports are fixed for the life of the query: reduce them to one
     # status per application once and keep that in the checkpoint folder,
     # instead of re-reading and re-parsing every fetch in each micro-batch.
-    statuses = R.report_statuses(raw_reports).checkpoint()
+    statuses = reliable_checkpoint(R.report_statuses(raw_reports))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.write(R.judge_states(R.states_of(batch), statuses).select(*R.VERDICT_COLUMNS), batch_id)
