@@ -470,3 +470,22 @@ SELECT queue, date_trunc('hour', make_timestamp(sub_ms * 1000)) AS hour, count(*
 FROM w WHERE queue IS NOT NULL AND sub_ms > 0 AND started_ms > 0
 GROUP BY 1, 2"""
 )
+
+# Lines printing a real password after "-p, ", with those values masked.
+# RE2 has no look-ahead, so DUMMY placeholders are first shielded with a
+# control character, every other value is masked, then the shield removed.
+CREDENTIAL_LEAK_SCAN_SQL = r"""
+WITH d AS (SELECT DISTINCT run_id, seq, line FROM run_log_lines WHERE line IS NOT NULL),
+s AS (
+  SELECT run_id, seq, line,
+    regexp_replace(line, '((?:^|[\[\s,])-p, )DUMMY([,\]]|$)', '\1' || chr(1) || 'DUMMY\2', 'g') AS shielded
+  FROM d
+),
+m AS (
+  SELECT run_id, seq, line, shielded,
+    regexp_matches(shielded, '(?:^|[\[\s,])-p, [^,\]\x01][^,\]]*') AS leaks
+  FROM s
+)
+SELECT run_id, seq,
+  replace(regexp_replace(shielded, '((?:^|[\[\s,])-p, )[^,\]\x01][^,\]]*', '\1***', 'g'), chr(1), '') AS redacted
+FROM m WHERE leaks"""

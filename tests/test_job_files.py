@@ -85,3 +85,51 @@ def test_table_refs_and_lineage_closure(spark):
     assert closure[("a2", "b")] == 2
     assert closure[("b", "b")] == 3
     assert closure[("stage.a", "stage.a")] == 3
+
+
+def test_script_variable_refs_checks_job_files_and_set(spark):
+    body = (
+        "set hiveconf:run.dt=2026-03-01;\n"
+        "select '${hivevar:dt}', '${dt}', '${hiveconf:run.dt}', '${hiveconf:queue}', '${env:HOME}', '${system:x}';\n"
+        "-- ${missing} in a comment counts too"
+    )
+    scripts = spark.createDataFrame(
+        [(1, "p", "s.sql", body), (2, "p", "orphan.sql", "select ${dt}")], SQL_SCRIPTS_SCHEMA
+    )
+    files = spark.createDataFrame(
+        [(10, "p", "j", "jobs/j.job", T0, "type=hivejob\ndb.url=u\nscript=s.sql\nhivevar.dt=1\nhiveconf.queue=q\n")],
+        JOB_FILES_SCHEMA,
+    )
+    got = {
+        (r.script_id, r.namespace, r.name): (r.uses, r.defined)
+        for r in J.script_variable_refs(scripts, J.job_definitions(files)).collect()
+    }
+    assert got == {
+        (1, "hivevar", "dt"): (2, True),
+        (1, "hiveconf", "run.dt"): (1, True),
+        (1, "hiveconf", "queue"): (1, True),
+        (1, "env", "HOME"): (1, False),
+        (1, "system", "x"): (1, False),
+        (1, "hivevar", "missing"): (1, False),
+        (2, "hivevar", "dt"): (1, False),
+    }
+
+
+def test_variable_expansion_per_job(spark):
+    files = spark.createDataFrame(
+        [
+            (1, "p", "a", "a.job", T0, "type=hivejob\ndb.url=u\nquery=select ${x}, ${hiveconf:q}\nhivevar.x=${y}\nhivevar.y=7\nhiveconf.q=z\n"),
+            (2, "p", "b", "b.job", T0, "type=hivejob\ndb.url=u\nquery=select ${env:HOME} ${nope}\n"),
+            (3, "p", "c", "c.job", T0, "type=hivejob\ndb.url=u\nscript=none.sql\n"),
+            (4, "p", "d", "d.job", T0, "type=hivejob\ndb.url=u\nquery=${a}\nhivevar.a=${a}\n"),
+        ],
+        JOB_FILES_SCHEMA,
+    )
+    scripts = spark.createDataFrame([(1, "p", "other.sql", "select 1")], SQL_SCRIPTS_SCHEMA)
+    got = {r.file_id: (r.expanded, r.error) for r in J.job_variable_expansion(J.job_definitions(files), scripts).collect()}
+    assert got == {
+        1: ("select 7, z", None),
+        2: (None, "undefined: HOME"),
+        3: (None, "missing script"),
+        4: (None, "depth"),
+    }
