@@ -32,6 +32,21 @@ def dedup_lines(lines: DataFrame, *columns: str) -> DataFrame:
     return lines.distinct()
 
 
+def lines_by_day(lines: DataFrame) -> DataFrame:
+    """De-duplicated lines with their UTC ``day``, ready for a day-partitioned write.
+
+    Rows are range-partitioned on ``(day, run_id, seq)``: each task then
+    holds a contiguous slice of one or two days, so ``partitionBy("day")``
+    writes a few large files instead of one file per task and day, and a
+    hot run's lines are still cut into ranges. The range partitioning also
+    satisfies the clustering ``distinct`` needs, so copies are removed
+    without a second exchange.
+    """
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with_day = lines.withColumn("day", utc_date(F.col("ts")))
+    return with_day.repartitionByRange(parts, "day", "run_id", "seq").distinct()
+
+
 def run_durations(lines: DataFrame) -> DataFrame:
     """First and last line time, duration and line counts by level, per run."""
     d = dedup_lines(lines, "ts", "level")
@@ -256,10 +271,5 @@ def credential_leaks(lines: DataFrame) -> DataFrame:
 
 def write_redacted_log(lines: DataFrame, path: str) -> None:
     """Write the redacted log as Parquet, partitioned by UTC day of writing."""
-    (
-        redacted_log(lines)
-        .withColumn("day", utc_date(F.col("ts")))
-        .write.mode("overwrite")
-        .partitionBy("day")
-        .parquet(path)
-    )
+    redacted = lines_by_day(lines).withColumn("line", redact_line(F.col("line")))
+    redacted.write.mode("overwrite").partitionBy("day").parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,9 +35,13 @@ def job_file_ingest(
     """
     out_path = out_path or fresh_path(spark, "job_definitions")
     quarantine_path = quarantine_path or fresh_path(spark, "job_definitions_quarantine")
-    defs = J.job_definitions(_files(spark, base_dir))
-    defs.where(F.col("valid")).write.mode("overwrite").parquet(out_path)
-    defs.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine_path)
+    # Parse once for both outputs (the parse is the costly step).
+    defs = J.job_definitions(_files(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        defs.where(F.col("valid")).write.mode("overwrite").parquet(out_path)
+        defs.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        defs.unpersist()
     return spark.read.parquet(out_path).unionByName(spark.read.parquet(quarantine_path))
 
 

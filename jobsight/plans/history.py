@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -230,16 +231,15 @@ def run_log_ingest(
     out_path = out_path or fresh_path(spark, "run_log")
     quarantine_path = quarantine_path or fresh_path(spark, "run_log_quarantine")
     raw = spark.read.schema(RUN_LOG_LINES_SCHEMA).parquet(table_path(base_dir, "run_log_lines"))
-    lines = LG.dedup_lines(raw)
+    # Both outputs come from one de-duplicated pass, kept (spilling to disk
+    # if needed) until the two writes are done.
+    lines = LG.lines_by_day(raw).persist(StorageLevel.MEMORY_AND_DISK)
     usable = F.col("ts").isNotNull() & F.col("line").isNotNull()
-    lines.where(~usable).write.mode("overwrite").parquet(quarantine_path)
-    (
-        lines.where(usable)
-        .withColumn("day", utc_date(F.col("ts")))
-        .write.mode("overwrite")
-        .partitionBy("day")
-        .parquet(out_path)
-    )
+    try:
+        lines.where(~usable).drop("day").write.mode("overwrite").parquet(quarantine_path)
+        lines.where(usable).write.mode("overwrite").partitionBy("day").parquet(out_path)
+    finally:
+        lines.unpersist()
     schema = T.StructType(list(RUN_LOG_LINES_SCHEMA.fields) + [T.StructField("day", T.DateType())])
     return spark.read.schema(schema).parquet(out_path)
 
