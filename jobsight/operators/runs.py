@@ -34,8 +34,6 @@ from jobsight.functions import launcher as L
 from jobsight.functions.reports import SUCCEEDED
 from jobsight.operators.reports import latest_fetches
 
-EVENT_COLUMNS = ["run_id", "seq", "ts", "kind", "state", "app_id"]
-
 
 def launcher_rows(lines: DataFrame) -> DataFrame:
     """Launcher events parsed from log lines, re-delivered copies included.

@@ -4,7 +4,6 @@ import datetime as dt
 import random
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from jobsight.operators import models as MD
 from jobsight.sources.tables import APP_REPORTS_RAW_SCHEMA, JOB_RUNS_SCHEMA, PROJECTS_SCHEMA, RUN_LOG_LINES_SCHEMA

@@ -4,9 +4,7 @@ Log lines here are made up for the test.
 """
 
 import datetime as dt
-import os
 
-import pandas as pd
 
 from jobsight.operators import runs as R
 from jobsight.operators.logs import run_log_sessions
