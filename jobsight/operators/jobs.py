@@ -17,6 +17,9 @@ from jobsight.functions.variables import REFERENCE_JAVA
 from jobsight.plans.sqljob import JOB_DEFAULTS, LEGACY_KEYS
 from jobsight.session import reliable_checkpoint
 
+# A SET statement (after any leading comments) and the setting it names.
+SET_STATEMENT = r"(?is)^(?:\s+|--[^\n]*(?:\n|$)|/\*.*?\*/)*set\s+(?:hiveconf:)?([^=\s]+)\s*="
+
 HIVE_JOB = "hivejob"
 SPARK_JOB = "sparkjob"
 PASSWORD_KEYS = ("password", "passowrd")
@@ -245,7 +248,7 @@ def script_variable_refs(sql_scripts: DataFrame, definitions: DataFrame) -> Data
     stmts = script_statements(sql_scripts)
     set_keys = stmts.select(
         "script_id",
-        F.regexp_extract("statement", r"(?is)^set\s+(?:hiveconf:)?([^=\s]+)\s*=", 1).alias("name"),
+        F.regexp_extract("statement", SET_STATEMENT, 1).alias("name"),
     ).where((F.col("name") != "") & ~F.lower("name").startswith("hivevar:")).withColumn("namespace", F.lit("hiveconf")).withColumn("script_set", F.lit(True)).distinct()
 
     defined_by_file = known.select("path", "namespace", "name", F.lit(True).alias("by_file"))

@@ -33,6 +33,12 @@ JOB_DEFAULTS = {
 LEGACY_KEYS = {"mapred.reduce.tasks": "spark.sql.shuffle.partitions"}
 
 _SET = re.compile(r"(?is)^set\s+([^=\s]+)\s*=\s*(.*)$")
+# Comments and blank space a statement may start with.
+_LEADING_COMMENTS = re.compile(r"^(?:\s+|--[^\n]*(?:\n|$)|/\*.*?\*/)*", re.S)
+
+
+def _without_leading_comments(statement: str) -> str:
+    return statement[_LEADING_COMMENTS.match(statement).end() :]
 
 
 class SqlJobError(RuntimeError):
@@ -153,7 +159,7 @@ def run_sql(
             for number, statement in enumerate(statements, start=1):
                 try:
                     sql = expand(statement, job_vars, setting)
-                    assign = _SET.match(sql)
+                    assign = _SET.match(_without_leading_comments(sql))
                     if assign:
                         key, value = assign.group(1), assign.group(2).strip()
                         if key.lower().startswith("hivevar:"):

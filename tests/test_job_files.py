@@ -89,7 +89,7 @@ def test_table_refs_and_lineage_closure(spark):
 
 def test_script_variable_refs_checks_job_files_and_set(spark):
     body = (
-        "set hiveconf:run.dt=2026-03-01;\n"
+        "-- daily load\nset hiveconf:run.dt=2026-03-01;\n"
         "select '${hivevar:dt}', '${dt}', '${hiveconf:run.dt}', '${hiveconf:queue}', '${env:HOME}', '${system:x}';\n"
         "-- ${missing} in a comment counts too"
     )

@@ -59,3 +59,15 @@ def test_effective_settings_translate_legacy_keys():
     both = effective_settings({"mapred.reduce.tasks": "7", "spark.sql.shuffle.partitions": "9"})
     assert both["spark.sql.shuffle.partitions"] == "9"
     assert effective_settings({})["spark.sql.sources.partitionOverwriteMode"] == "dynamic"
+
+
+def test_script_path_is_read_from_the_file_system(spark, tmp_path):
+    path = tmp_path / "job.sql"
+    path.write_text("-- staged; two statements\nSET hivevar:n=3;\nSELECT ${n} * 2 AS six;\n", encoding="utf-8")
+    assert run_sql(spark, script=str(path)).first().six == 6
+
+
+def test_hive_statements_the_job_cannot_run_report_their_number(spark):
+    with pytest.raises(SqlJobError) as err:
+        run_sql(spark, script_text="SELECT 1; USE no_such_database_here; SELECT 2")
+    assert err.value.statement_no == 2
