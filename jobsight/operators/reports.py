@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.functions.reports import SUCCEEDED, is_json_object, parse_report, typed_report_columns
-from jobsight.session import utc_date
+from jobsight.operators.quantiles import exact_percentiles
+from jobsight.session import utc_date, utc_hour
 
 REPORT_TABLE_COLUMNS = [
     "app_id",
@@ -150,9 +151,6 @@ def queue_wait_times(raw: DataFrame) -> DataFrame:
     ``startedTime - submittedTime`` in seconds, per queue and hour of
     submission. Sizing queues needs the tail, not just the mean.
     """
-    from jobsight.operators.quantiles import exact_percentiles
-    from jobsight.session import utc_hour
-
     r = F.col("report")
     waits = (
         latest_fetches(raw)

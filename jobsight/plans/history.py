@@ -247,3 +247,8 @@ def run_log_ingest(
 def queue_wait_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Queue wait from submission to start per queue and hour (mean, exact p95, max)."""
     return RP.queue_wait_times(_reports(spark, base_dir))
+
+
+def report_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delay from a run's end to the first fetch of its report, per project."""
+    return A.report_lag(_lines(spark, base_dir), _reports(spark, base_dir), _runs(spark, base_dir))

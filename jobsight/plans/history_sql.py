@@ -489,3 +489,31 @@ m AS (
 SELECT run_id, seq,
   replace(regexp_replace(shielded, '((?:^|[\[\s,])-p, )[^,\]\x01][^,\]]*', '\1***', 'g'), chr(1), '') AS redacted
 FROM m WHERE leaks"""
+
+REPORT_LAG_SQL = (
+    "WITH"
+    + _EVENTS
+    + r""",
+r AS (
+  SELECT run_id,
+    arg_min(app_id, seq) FILTER (WHERE kind = 'info' AND app_id IS NOT NULL) AS app_id,
+    arg_min(ts, seq) FILTER (WHERE kind = 'state' AND state IN ('FINISHED', 'FAILED', 'KILLED', 'LOST')) AS ended_at,
+    count(*) FILTER (WHERE kind = 'state' AND state IN ('FINISHED', 'FAILED', 'KILLED', 'LOST')) AS n_end
+  FROM ev GROUP BY run_id
+),
+e AS (SELECT * FROM r WHERE app_id IS NOT NULL AND ended_at IS NOT NULL),
+l AS (
+  SELECT e.run_id,
+    (SELECT epoch_us(min(f.fetched_at)) FROM app_reports_raw f
+     WHERE f.app_id = e.app_id AND f.fetched_at >= e.ended_at) AS first_us,
+    epoch_us(e.ended_at) AS end_us
+  FROM e
+),
+jr AS (SELECT DISTINCT run_id, project FROM job_runs)
+SELECT jr.project, count(*) AS n_ended, count(*) FILTER (WHERE first_us IS NULL) AS n_no_report,
+  avg((first_us - end_us) / 1e6) AS mean_lag_s,
+  quantile_cont((first_us - end_us) / 1e6, 0.5) AS p50_lag_s,
+  quantile_cont((first_us - end_us) / 1e6, 0.95) AS p95_lag_s
+FROM l LEFT JOIN jr ON l.run_id = jr.run_id
+GROUP BY 1"""
+)
