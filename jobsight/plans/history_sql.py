@@ -494,12 +494,15 @@ REPORT_LAG_SQL = (
     "WITH"
     + _EVENTS
     + r""",
+t AS (
+  SELECT run_id, ts, row_number() OVER (PARTITION BY run_id ORDER BY seq) AS rn
+  FROM ev WHERE kind = 'state' AND state IN ('FINISHED', 'FAILED', 'KILLED', 'LOST')
+),
 r AS (
-  SELECT run_id,
-    arg_min(app_id, seq) FILTER (WHERE kind = 'info' AND app_id IS NOT NULL) AS app_id,
-    arg_min(ts, seq) FILTER (WHERE kind = 'state' AND state IN ('FINISHED', 'FAILED', 'KILLED', 'LOST')) AS ended_at,
-    count(*) FILTER (WHERE kind = 'state' AND state IN ('FINISHED', 'FAILED', 'KILLED', 'LOST')) AS n_end
-  FROM ev GROUP BY run_id
+  SELECT i.run_id, i.app_id, t.ts AS ended_at
+  FROM (SELECT run_id, arg_min(app_id, seq) AS app_id FROM ev
+        WHERE kind = 'info' AND app_id IS NOT NULL GROUP BY run_id) i
+  JOIN t ON t.run_id = i.run_id AND t.rn = 1
 ),
 e AS (SELECT * FROM r WHERE app_id IS NOT NULL AND ended_at IS NOT NULL),
 l AS (
