@@ -77,18 +77,19 @@ def failure_risk(
         "label",
         F.when(F.col("verdict") == "FAILURE", 1.0).when(F.col("verdict") == "SUCCESS", 0.0),
     )
-    bounds = labelled.agg(F.min(F.unix_micros("submitted_at")).alias("lo"), F.max(F.unix_micros("submitted_at")).alias("hi"))
-    split_us = bounds.select((F.col("lo") + (F.col("hi") - F.col("lo")) * train_fraction).alias("split_us"))
-    labelled = labelled.crossJoin(F.broadcast(split_us)).withColumn(
-        "in_training", F.unix_micros("submitted_at") < F.col("split_us")
-    ).drop("split_us")
+    # Two scalars (the time split and the base failure rate) come back to
+    # the driver as single aggregate values; everything else stays in Spark.
+    lo, hi = labelled.agg(F.min(F.unix_micros("submitted_at")), F.max(F.unix_micros("submitted_at"))).first()
+    split_us = int(lo + (hi - lo) * train_fraction) if lo is not None else 0
+    labelled = labelled.withColumn("in_training", F.unix_micros("submitted_at") < F.lit(split_us))
 
     train = labelled.where(F.col("in_training") & F.col("label").isNotNull())
-    base_rate = train.agg(F.avg("label").alias("p")).withColumn("p", F.coalesce("p", F.lit(0.5)))
+    base_rate = train.agg(F.avg("label")).first()[0]
+    base_rate = 0.5 if base_rate is None else float(base_rate)
     job_stats = train.groupBy("project_id", "job_id").agg(F.sum("label").alias("fails"), F.count(F.lit(1)).alias("n"))
     scored_in = (
         labelled.join(job_stats, ["project_id", "job_id"], "left")
-        .crossJoin(F.broadcast(base_rate))
+        .withColumn("p", F.lit(base_rate))
         .withColumn("fails", F.coalesce("fails", F.lit(0.0)))
         .withColumn("n", F.coalesce("n", F.lit(0)).cast("double"))
     )
