@@ -30,6 +30,7 @@ from jobsight.functions.reports import SUCCEEDED
 from jobsight.operators.logs import run_durations
 from jobsight.operators.reports import latest_fetches
 from jobsight.operators.runs import distinct_runs
+from jobsight.session import reliable_checkpoint
 
 # ---------------------------------------------------------------- failure risk
 
@@ -77,6 +78,10 @@ def failure_risk(
         "label",
         F.when(F.col("verdict") == "FAILURE", 1.0).when(F.col("verdict") == "SUCCESS", 0.0),
     )
+    # Fitting makes many passes over the labelled runs; materialise them
+    # once in the shared checkpoint folder so no pass re-derives verdicts
+    # from the raw logs.
+    labelled = reliable_checkpoint(labelled)
     # Two scalars (the time split and the base failure rate) come back to
     # the driver as single aggregate values; everything else stays in Spark.
     lo, hi = labelled.agg(F.min(F.unix_micros("submitted_at")), F.max(F.unix_micros("submitted_at"))).first()
