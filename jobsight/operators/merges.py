@@ -31,7 +31,7 @@ def upsert_verdicts(table: KeyedTable, new_lines: DataFrame, raw_reports: DataFr
     current table unchanged.
     """
     new_parts = R.run_state_parts(R.launcher_rows(new_lines))
-    stored = table.current().select("run_id", "first_id", "end")
+    stored = table.current(before=batch_id).select("run_id", "first_id", "end")
     touched = stored.join(new_parts.select("run_id"), "run_id", "left_semi")
     merged = R.merge_state_parts(touched.unionByName(new_parts))
     judged = R.judge_runs(R.states_of(merged), raw_reports, keep_parts=True)

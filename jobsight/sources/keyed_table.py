@@ -51,9 +51,15 @@ class KeyedTable:
         last = self.batches().agg(F.max(BATCH)).first()[0]
         return 0 if last is None else int(last) + 1
 
-    def current(self, order: Sequence[Column] | None = None) -> DataFrame:
-        """One row per key: the greatest by ``order`` (default: newest batch)."""
+    def current(self, order: Sequence[Column] | None = None, before: int | None = None) -> DataFrame:
+        """One row per key: the greatest by ``order`` (default: newest batch).
+
+        ``before`` limits the view to batches with a smaller id, so a merge
+        writing batch ``n`` (possibly again, after a retry) never reads it.
+        """
         rows = self.batches()
+        if before is not None:
+            rows = rows.where(F.col(BATCH) < before)
         value_cols = [c for c in rows.columns if c not in self.keys and c != BATCH]
         order = list(order) if order is not None else []
         ordered = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], F.col(BATCH).alias("_batch"))

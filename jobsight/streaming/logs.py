@@ -87,6 +87,61 @@ def track_run_states(
     return _start(writer, checkpoint, available_now)
 
 
+def track_run_states_bounded(
+    lines: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    idle_gap: str = "6 hours",
+    lateness: str = WATERMARK_DELAY,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Run states with state that is dropped once a run goes quiet.
+
+    For never-ending streams: events are grouped per run into event-time
+    sessions (``idle_gap`` of silence closes one) under a ``lateness``
+    watermark, so the state store only holds runs active within the last
+    gap. Each closed session's parts are merged into the stored row with
+    ``min``, which is exact however many sessions a run spans. The price
+    is the watermark: a line arriving more than ``lateness`` behind the
+    newest event time is dropped, and lines without a time cannot be
+    placed. :func:`track_run_states` keeps every run and loses nothing.
+    Rows with a null ``run_id`` advance event time only.
+    """
+    events = lines.where(F.col("ts").isNotNull()).withWatermark("ts", lateness)
+    # Spark may evaluate this filter below the watermark, so heartbeats
+    # (null run_id) must pass it to move event time; their sessions are
+    # dropped after the aggregation.
+    events = events.where(F.col("run_id").isNull() | L.is_launcher_line(F.col("line"))).select(
+        "run_id",
+        "seq",
+        "ts",
+        L.launcher_kind(F.col("line")).alias("kind"),
+        L.launcher_state(F.col("line")).alias("state"),
+        L.launcher_app_id(F.col("line")).alias("app_id"),
+    )
+    first_id = F.when((F.col("kind") == "info") & F.col("app_id").isNotNull(), F.struct("seq", "app_id"))
+    ended = F.when((F.col("kind") == "state") & L.is_terminal(F.col("state")), F.struct("seq", "state"))
+    sessions = events.groupBy("run_id", F.session_window("ts", idle_gap)).agg(
+        F.min(first_id).alias("first_id"), F.min(ended).alias("end")
+    )
+    table = KeyedTable(lines.sparkSession, table_path, ["run_id"])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("run_id").isNotNull()).select("run_id", "first_id", "end")
+        if table.exists():
+            stored = (
+                table.current(before=batch_id)
+                .select("run_id", "first_id", "end")
+                .join(new.select("run_id"), "run_id", "left_semi")
+            )
+            new = stored.unionByName(new)
+        merged = R.states_of(R.merge_state_parts(new))
+        table.write(merged.select("run_id", "app_id", "terminal_state", "first_id", "end"), batch_id)
+
+    writer = sessions.writeStream.outputMode("append").foreachBatch(merge)
+    return _start(writer, checkpoint, available_now)
+
+
 def track_verdicts(
     lines: DataFrame, raw_reports: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
