@@ -16,16 +16,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or stage intermediate tables write under it, so
-    it must be storage every executor can reach (HDFS, S3, ...).
+    it must be storage every executor can reach (HDFS, S3, ...). When it
+    is not configured, ``<spark.sql.warehouse.dir>/_checkpoints`` is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for "
-            "job working data or pass explicit output paths"
-        )
+        # Without a checkpoint folder, use one inside the warehouse
+        # directory, the other shared location a cluster configures.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root.rstrip("/")
 
 
