@@ -80,6 +80,8 @@ def script_variable_refs(spark: SparkSession, base_dir: str) -> DataFrame:
     return J.script_variable_refs(_scripts(spark, base_dir), J.job_definitions(_files(spark, base_dir)))
 
 
+MAX_CONCURRENT_JOBS = 32
+
 OUTCOME_SCHEMA = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
@@ -147,7 +149,9 @@ def deployed_hive_jobs_run(
     sandbox = "jobs_" + out_path.rstrip("/").rsplit("-", 1)[-1].replace("/", "_")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{sandbox}` LOCATION '{out_path}_tables'")
     job_list = [row.asDict() for row in jobs.orderBy("file_id").toLocalIterator()]
-    concurrency = max(1, concurrency or spark.sparkContext.defaultParallelism)
+    # Launching is driver work; a few dozen concurrent jobs keep a cluster
+    # busy without one driver thread per executor core.
+    concurrency = max(1, concurrency or min(MAX_CONCURRENT_JOBS, spark.sparkContext.defaultParallelism))
     shares = [job_list[i::concurrency] for i in range(concurrency)]
 
     def run_share(share):
