@@ -1,18 +1,23 @@
 -- Joins: left outer, full outer (as broadcast left join plus the nations
 -- no customer references, which keeps customers off a 25-key shuffle),
--- left semi, not exists, and a broadcast hint on the fixed-size nation table.
+-- left semi, not exists, and a broadcast hint on the fixed-size nation
+-- table. Orders are reduced per customer before they meet customers, so
+-- no join partition holds more than one row per customer from that side.
 WITH order_counts AS (
-  SELECT c.c_custkey, COUNT(o.o_orderkey) AS n_orders
-  FROM customer c LEFT OUTER JOIN orders o ON o.o_custkey = c.c_custkey
-  GROUP BY c.c_custkey
+  SELECT o_custkey, COUNT(*) AS n_orders FROM orders WHERE o_custkey IS NOT NULL GROUP BY o_custkey
+),
+f_customers AS (
+  SELECT DISTINCT o_custkey FROM orders WHERE o_orderstatus = 'F' AND o_custkey IS NOT NULL
+),
+p_customers AS (
+  SELECT DISTINCT o_custkey FROM orders WHERE o_orderstatus = 'P' AND o_custkey IS NOT NULL
 ),
 with_f AS (
-  SELECT c.c_custkey FROM customer c
-  LEFT SEMI JOIN orders o ON o.o_custkey = c.c_custkey AND o.o_orderstatus = 'F'
+  SELECT c.c_custkey FROM customer c LEFT SEMI JOIN f_customers f ON f.o_custkey = c.c_custkey
 ),
 without_p AS (
   SELECT c.c_custkey FROM customer c
-  WHERE NOT EXISTS (SELECT 1 FROM orders o WHERE o.o_custkey = c.c_custkey AND o.o_orderstatus = 'P')
+  WHERE NOT EXISTS (SELECT 1 FROM p_customers p WHERE p.o_custkey = c.c_custkey)
 ),
 customer_nation AS (
   SELECT /*+ BROADCAST(n) */ c.c_custkey, n.n_name
@@ -30,7 +35,7 @@ SELECT cn.c_custkey,
        f.c_custkey IS NOT NULL AS has_f,
        p.c_custkey IS NOT NULL AS no_p
 FROM customer_nation cn
-LEFT JOIN order_counts oc ON cn.c_custkey = oc.c_custkey
+LEFT OUTER JOIN order_counts oc ON cn.c_custkey = oc.o_custkey
 LEFT JOIN with_f f ON cn.c_custkey = f.c_custkey
 LEFT JOIN without_p p ON cn.c_custkey = p.c_custkey
 UNION ALL
