@@ -33,6 +33,7 @@ JOB_DEFAULTS = {
 LEGACY_KEYS = {"mapred.reduce.tasks": "spark.sql.shuffle.partitions"}
 
 _SET = re.compile(r"(?is)^set\s+([^=\s]+)\s*=\s*(.*)$")
+_RESET = re.compile(r"(?i)^reset\b")
 # Comments and blank space a statement may start with.
 _LEADING_COMMENTS = re.compile(r"^(?:\s+|--[^\n]*(?:\n|$)|/\*.*?\*/)*", re.S)
 
@@ -82,34 +83,56 @@ def _choose_text(spark: SparkSession, query: str | None, script: str | None, scr
 
 
 class _SettingsScope:
-    """Snapshot of runtime settings, restored on exit."""
+    """Runtime settings changed by a job, put back on exit.
+
+    Every setting a job changes goes through :meth:`set`, which records the
+    key's earlier explicit value (or that it had none) the first time, so
+    only touched keys are restored. A script that may reset settings in
+    bulk (``RESET``) gets a full snapshot instead.
+    """
 
     # Turned off during the job: the job expands ${...} itself and must
     # raise on undefined names instead of silently substituting ''.
     SUBSTITUTE = "spark.sql.variable.substitute"
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, full_snapshot: bool = False):
         self.spark = spark
+        self.full_snapshot = full_snapshot
 
     def __enter__(self) -> "_SettingsScope":
-        self.saved = dict(self.spark.conf.getAll)
+        self.before: dict[str, str | None] = {}
+        self.saved = dict(self.spark.conf.getAll) if self.full_snapshot else None
         return self
 
+    def set(self, key: str, value: str) -> None:
+        conf = self.spark.conf
+        if key not in self.before:
+            self.before[key] = conf.get(key, None)
+        conf.set(key, value)
+
     def __exit__(self, *exc) -> None:
         conf = self.spark.conf
-        now = dict(conf.getAll)
-        for key, value in now.items():
-            if key not in self.saved:
-                try:
-                    conf.unset(key)
-                except Exception:  # static keys cannot be unset; nothing changed them
-                    pass
-            elif self.saved[key] != value:
-                conf.set(key, self.saved[key])
-        for key, value in self.saved.items():
-            if key not in now:
+        if self.saved is not None:
+            now = dict(conf.getAll)
+            for key in now:
+                if key not in self.saved:
+                    self._unset(key)
+            for key, value in self.saved.items():
+                if now.get(key) != value:
+                    conf.set(key, value)
+            return
+        for key, value in self.before.items():
+            if value is None:
+                self._unset(key)
+            else:
                 conf.set(key, value)
 
+    def _unset(self, key: str) -> None:
+        try:
+            self.spark.conf.unset(key)
+        except Exception:  # static keys cannot be unset; no job could have changed them
+            pass
+
 
 def run_sql(
     spark: SparkSession,
@@ -142,11 +165,12 @@ def run_sql(
         raise ValueError("the SQL job has no statement")
 
     result: DataFrame | None = None
-    with _SettingsScope(spark):
+    resets = any(_RESET.match(_without_leading_comments(s)) for s in statements)
+    with _SettingsScope(spark, full_snapshot=resets) as scope:
         conf = spark.conf
-        conf.set(_SettingsScope.SUBSTITUTE, "false")
+        scope.set(_SettingsScope.SUBSTITUTE, "false")
         for key, value in job_conf.items():
-            conf.set(key, value)
+            scope.set(key, value)
         if job_name:
             spark.sparkContext.setJobDescription(job_name)
 
@@ -168,8 +192,7 @@ def run_sql(
                         if key.lower().startswith("hiveconf:"):
                             key = key[len("hiveconf:") :]
                         job_conf[key] = value
-                        key = LEGACY_KEYS.get(key, key)
-                        conf.set(key, value)
+                        scope.set(LEGACY_KEYS.get(key, key), value)
                         continue
                     result = spark.sql(sql)
                 except Exception as exc:

@@ -71,3 +71,11 @@ def test_hive_statements_the_job_cannot_run_report_their_number(spark):
     with pytest.raises(SqlJobError) as err:
         run_sql(spark, script_text="SELECT 1; USE no_such_database_here; SELECT 2")
     assert err.value.statement_no == 2
+
+
+def test_reset_inside_a_job_does_not_clear_the_callers_settings(spark):
+    spark.conf.set("caller.flag", "kept")
+    before = dict(spark.conf.getAll)
+    run_sql(spark, script_text="SET x.y=1; RESET; SELECT 1")
+    assert dict(spark.conf.getAll) == before
+    spark.conf.unset("caller.flag")
