@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.functions.reports import SUCCEEDED, is_json_object, parse_report, typed_report_columns
+from jobsight.operators.ordered import with_previous
 from jobsight.operators.quantiles import exact_percentiles
 from jobsight.session import utc_date, utc_hour
 
@@ -141,7 +142,6 @@ def approx_distinct_apps(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
     )
 
 
-
 def queue_wait_times(raw: DataFrame) -> DataFrame:
     """How long applications waited in each queue before starting, per UTC hour.
 
@@ -170,3 +170,49 @@ def queue_wait_times(raw: DataFrame) -> DataFrame:
     stats = waits.groupBy("queue", "hour").agg(F.avg("wait_s").alias("mean_wait_s"), F.max("wait_s").alias("max_wait_s"))
     tails = exact_percentiles(waits, ["queue", "hour"], "wait_s", {"p95_wait_s": 0.95}, count_col="n_apps")
     return tails.join(stats, ["queue", "hour"]).select("queue", "hour", "n_apps", "mean_wait_s", "p95_wait_s", "max_wait_s")
+
+
+def report_state_changes(raw: DataFrame) -> DataFrame:
+    """Changes of state or final status between consecutive report fetches.
+
+    Readable fetches of each application, repeated copies once, ordered by
+    ``fetched_at`` (then body text); one row per fetch whose ``appState``
+    or ``finalAppStatus`` differs from the previous fetch's, null counting
+    as a value. Shows how applications moved (RUNNING to FINISHED, status
+    corrections) as the scheduler saw them. The previous fetch comes from
+    a time-bucketed lookup, so an application polled very often is not
+    one task.
+    """
+    fetches = (
+        raw.where(is_json_object(F.col("body")))
+        .select("app_id", "fetched_at", "body")
+        .distinct()
+        .withColumn("r", F.from_json("body", "appState string, finalAppStatus string"))
+        .select(
+            "app_id",
+            "fetched_at",
+            "body",
+            F.struct(
+                F.col("fetched_at"),
+                F.col("r.appState").alias("state"),
+                F.col("r.finalAppStatus").alias("final_status"),
+            ).alias("fetch"),
+        )
+    )
+    ordered = with_previous(fetches, ["app_id"], "fetched_at", "body", "fetch", "prev")
+    changed = ordered.where(
+        F.col("prev").isNotNull()
+        & (
+            ~F.col("prev.state").eqNullSafe(F.col("fetch.state"))
+            | ~F.col("prev.final_status").eqNullSafe(F.col("fetch.final_status"))
+        )
+    )
+    return changed.select(
+        "app_id",
+        F.col("prev.fetched_at").alias("prev_fetched_at"),
+        "fetched_at",
+        F.col("prev.state").alias("prev_state"),
+        F.col("fetch.state").alias("state"),
+        F.col("prev.final_status").alias("prev_final_status"),
+        F.col("fetch.final_status").alias("final_status"),
+    )

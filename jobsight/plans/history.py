@@ -252,3 +252,8 @@ def queue_wait_times(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delay from a run's end to the first fetch of its report, per project."""
     return A.report_lag(_lines(spark, base_dir), _reports(spark, base_dir), _runs(spark, base_dir))
+
+
+def report_state_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """State and final-status changes between consecutive fetches of each application."""
+    return RP.report_state_changes(_reports(spark, base_dir))

@@ -520,3 +520,21 @@ SELECT jr.project, count(*) AS n_ended, count(*) FILTER (WHERE first_us IS NULL)
 FROM l LEFT JOIN jr ON l.run_id = jr.run_id
 GROUP BY 1"""
 )
+
+REPORT_STATE_CHANGES_SQL = """
+WITH f AS (
+  SELECT DISTINCT app_id, fetched_at, body FROM app_reports_raw
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+),
+p AS (
+  SELECT app_id, fetched_at,
+    json_extract_string(body, '$.appState') AS state, json_extract_string(body, '$.finalAppStatus') AS final_status,
+    lag(fetched_at) OVER w AS prev_fetched_at,
+    lag(json_extract_string(body, '$.appState')) OVER w AS prev_state,
+    lag(json_extract_string(body, '$.finalAppStatus')) OVER w AS prev_final_status,
+    row_number() OVER w AS rn
+  FROM f WINDOW w AS (PARTITION BY app_id ORDER BY fetched_at, body)
+)
+SELECT app_id, prev_fetched_at, fetched_at, prev_state, state, prev_final_status, final_status
+FROM p
+WHERE rn > 1 AND (prev_state IS DISTINCT FROM state OR prev_final_status IS DISTINCT FROM final_status)"""
