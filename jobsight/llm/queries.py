@@ -8,9 +8,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsight.llm.decontamination import benchmark_hits
 from jobsight.llm.near_duplicates import near_duplicates
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's group of near-duplicates: five-word shingles, similarity 0.75 or more."""
     return near_duplicates(spark.read.parquet(f"{base_dir}/documents.parquet"))
+
+
+def document_benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of a benchmark item, and of how many items."""
+    hits = benchmark_hits(spark.read.parquet(f"{base_dir}/documents.parquet"), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["first"])
+    names = F.array_sort(F.transform("items", lambda item: item.cast("string")))
+    return hits.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
