@@ -5,11 +5,13 @@ Every function takes (spark, base_dir) and reads ``<base_dir>/<table>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.llm.decontamination import benchmark_hits
+from jobsight.llm.language import learn_languages, predict_language
 from jobsight.llm.near_duplicates import near_duplicates
+from jobsight.llm.secrets import KINDS, find_secrets
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,3 +32,25 @@ def document_benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the labelled documents."""
+    docs = spark.read.parquet(f"{base_dir}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    trees = learn_languages(docs.where(~held_out))
+    return predict_language(docs.select("doc_id", held_out.alias("held_out"), "text"), trees).drop("text")
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of the secrets in each document."""
+    found = find_secrets(spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select("doc_id", *map(count, KINDS[:3]), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.types import StructType
 
 #: Bytes of text handled at once; the arrays below take about 60 times as much memory.
 CHUNK_BYTES = 2_000_000
@@ -54,6 +55,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def runs(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where maximal runs of the wanted bytes begin and end; a run never spans two texts."""
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = wanted[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True  # a text's end also ends its last run
+    return np.flatnonzero(inside[1:] & (~inside[:-1] | edge)), np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of the values over all 64."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -86,15 +96,22 @@ def find_words(texts: pa.Array, separators: np.ndarray) -> Words:
     """Lower-case A-Z and split every text at runs of separator bytes."""
     data, offsets = text_bytes(texts)
     data = LOWER[data]
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~separators[data]
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True  # a text's end also ends its last word
-    begins = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
-    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
+    begins, ends = runs(data, offsets, ~separators)
     blocks = len(data) // _BLOCK + 1
     power = np.multiply.outer(_powers(pow(_BASE, _BLOCK, 1 << 64), blocks), _powers(_BASE, _BLOCK)).ravel()[: len(data)]
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * power, out=sums[1:])
     back = _powers(pow(_INVERSE, _BLOCK, 1 << 64), blocks)[begins // _BLOCK] * _powers(_INVERSE, _BLOCK)[begins % _BLOCK]
     return Words(data, mix((sums[ends] - sums[begins]) * back), begins, ends, np.searchsorted(begins, offsets))
+
+
+def with_columns(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
+    """The batch with the given columns in place of those of the same names, or after the others."""
+    names = [n for n in batch.schema.names if n not in columns]
+    return pa.RecordBatch.from_arrays([*(batch[n] for n in names), *columns.values()], [*names, *columns])
+
+
+def added(schema: StructType, columns: str) -> StructType:
+    """The schema that :func:`with_columns` leads to; ``columns`` like "a long, b string"."""
+    new = StructType.fromDDL(columns)
+    return StructType([f for f in schema if f.name not in new.names] + new.fields)
