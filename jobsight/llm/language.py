@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.llm.words import LOWER, added, chunks, text_bytes, with_columns
@@ -97,14 +97,20 @@ def learn_languages(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGU
 
     ``labelled`` has doc_id, text and lang; rows with a null among them are
     ignored. Of a language with more than ``per_language`` documents, those with
-    the smallest hashes of doc_id are used; only they come to the driver.
+    the smallest hashes of doc_id are used; half as many again at most come to the
+    driver, on average.
     """
-    labelled = labelled.select("doc_id", "text", "lang").dropna()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    labelled = labelled.where("lang is not null and doc_id is not null")
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    # Half as many again as needed, so that chance doesn't leave too few.
+    shares = {r.lang: 1.5 * per_language / r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not shares:
+        return ContextTrees.learn({})
+    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
     texts: dict[str, list[str]] = {}
-    for lang, _, text in sorted(labelled.join(chosen.drop("n").distinct(), ["doc_id", "lang"]).select("lang", "doc_id", "text").collect()):
-        texts.setdefault(lang, []).append(text)
+    for lang, _, _, text in sorted(labelled.where(F.col("text").isNotNull() & (drawn < share)).select("lang", drawn, "doc_id", "text").collect()):
+        if len(own := texts.setdefault(lang, [])) < per_language:
+            own.append(text)
     return ContextTrees.learn(texts)
 
 

@@ -12,6 +12,13 @@ from jobsight.llm.decontamination import benchmark_hits
 from jobsight.llm.language import learn_languages, predict_language
 from jobsight.llm.near_duplicates import near_duplicates
 from jobsight.llm.secrets import KINDS, find_secrets
+from jobsight.llm.sharding import shuffle_into_shards
+from jobsight.llm.url_rules import judge_urls
+
+#: Hosts and paths with their verdicts; the longest that fits a URL decides.
+SITE_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
+#: Names of gambling, drug and advertising sites, blocked where no site rule decides.
+UNWANTED_SITES = ["ads-track.*", "casino-win.*", "cheap-pills.*", "free-bets.*"]
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,3 +61,24 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 
     base = F.filter("secrets", lambda s: s["kind"] != "random")
     return found.select("doc_id", *map(count, KINDS[:3]), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents, uniformly shuffled into 16 shards whose row counts differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    docs = spark.read.parquet(f"{base_dir}/documents.parquet").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+    )
+    dealt = shuffle_into_shards(docs, 16)
+    columns = ["doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot")]
+    return dealt.select(*columns, F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the site rules or else by the names of unwanted sites."""
+    rules = [(rule, verdict, 1) for rule, verdict in SITE_RULES] + [(rule, "block", 0) for rule in UNWANTED_SITES]
+    listed = F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), F.lit(v).alias("verdict"), F.lit(k).alias("rank")) for r, v, k in rules)))
+    judged = judge_urls(spark.read.parquet(f"{base_dir}/pages.parquet"), spark.range(1).select(listed.alias("r")).select("r.*"))
+    return judged.select("page_id", "host", "path", F.when(F.col("rank") == 1, F.col("rule")).alias("rule"), "verdict")
