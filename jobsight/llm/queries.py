@@ -5,15 +5,20 @@ Every function takes (spark, base_dir) and reads ``<base_dir>/<table>.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.llm.decontamination import benchmark_hits
 from jobsight.llm.language import learn_languages, predict_language
 from jobsight.llm.near_duplicates import near_duplicates
+from jobsight.llm.packing import pack_documents
 from jobsight.llm.secrets import KINDS, find_secrets
 from jobsight.llm.sharding import shuffle_into_shards
 from jobsight.llm.url_rules import judge_urls
+from jobsight.llm.web_archive import read_archive, write_archive
+from jobsight.session import fresh_path
 
 #: Hosts and paths with their verdicts; the longest that fits a URL decides.
 SITE_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
@@ -82,3 +87,15 @@ def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     listed = F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), F.lit(v).alias("verdict"), F.lit(k).alias("rank")) for r, v, k in rules)))
     judged = judge_urls(spark.read.parquet(f"{base_dir}/pages.parquet"), spark.range(1).select(listed.alias("r")).select("r.*"))
     return judged.select("page_id", "host", "path", F.when(F.col("rank") == 1, F.col("rule")).alias("rule"), "verdict")
+
+
+def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each page's record in a web archive that is written to the checkpoint folder and read back."""
+    path = fresh_path(spark, "page-archive")
+    write_archive(spark.read.parquet(f"{base_dir}/pages.parquet"), path)
+    return read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_packing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens, by the tokenizer in the folder TOKENIZER_DIR."""
+    return pack_documents(spark.read.parquet(f"{base_dir}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
