@@ -10,6 +10,7 @@ by their rank among those of equal length.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,67 +26,49 @@ from tokenizers import Tokenizer
 from jobsight.llm.words import chunks
 from jobsight.session import reliable_checkpoint
 
-#: Words whose ids a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
 #: Pieces that are ranked together, on average.
 PIECES_PER_BLOCK = 1_000_000
 
-#: White space other than single blanks and line breaks between words. Texts that have it are encoded whole.
-_OTHER_SPACE = ["  ", "\n\n", " \n", "\n ", *map(chr, (9, 11, 12, 13, 28, 29, 30, 31, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))]
-
-
-class Encoder:
-    """Token ids as little-endian unsigned 32-bit bytes.
-
-    The tokenizer never joins what stands before a single blank or line break
-    with what follows, so words are encoded once and then looked up.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.first) + len(self.later) > REMEMBERED_WORDS:
-            self.first, self.later = {}, {}
-        whole = [k for k, t in enumerate(texts) if any(s in t for s in _OTHER_SPACE)]
-        odd = set(whole)
-        lines = [[] if k in odd else [line.split(" ") for line in t.split("\n")] for k, t in enumerate(texts)]
-        begins = {words[0] for own in lines for words in own} - self.first.keys()
-        others = set().union(*(words[1:] for own in lines for words in own)) - self.later.keys()
-        self.first.update(zip(begins, self._ids(list(begins))))
-        self.later.update(zip(others, self._ids([" " + w for w in others])))
-        (line_break,) = self._ids(["\n"])
-        out = [line_break.join([self.first[w[0]] + b"".join(map(self.later.__getitem__, w[1:])) for w in own]) for own in lines]
-        for k, ids in zip(whole, self._ids([texts[k] for k in whole])):
-            out[k] = ids
-        return out
+#: How byte-level vocabularies of this kind split texts before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(1)
-def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)
+def _encoding(definition: str) -> tiktoken.Encoding:
+    """The byte-level BPE of a ``tokenizers`` file, for the faster encoder that gives the same ids."""
+    tokenizer = json.loads(definition)
+    special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
+    # Such files write bytes that are not printable as the characters from 256 on.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    other = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(other)}
+    ranks = {bytes(map(byte.__getitem__, token)): n for token, n in tokenizer["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def encode(definition: str, text: str) -> bytes:
+    """A text's token ids as little-endian unsigned 32-bit numbers."""
+    try:
+        ids = _encoding(definition).encode(text, allowed_special="all")
+    except ValueError:  # hundreds of thousands of blanks in a row are too much for its pattern
+        ids = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    return np.array(ids, "<u4").tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
     """Documents as pieces of at most ``capacity`` tokens: doc_id, piece, start, length and ids_crc32.
 
-    ``docs`` has ``doc_id`` (long) and ``text``; a null text is an empty one.
-    Each document ends in a token 0. All pieces but the first are full.
+    ``docs`` has ``doc_id`` (long) and ``text``; a null text is an empty one. The
+    tokenizer is a byte-level BPE in a JSON file of the ``tokenizers`` library. Each document ends in a token 0. All pieces but the first are full.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
         for batch in chunks(batches, "text"):
             rows = []
-            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.encode([t or "" for t in batch["text"].to_pylist()])):
-                ids += bytes(4)
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                ids = encode(definition.value, text or "") + bytes(4)
                 n = len(ids) // 4
                 edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 rows += [(doc, k, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for k, (a, b) in enumerate(zip(edges, edges[1:]))]

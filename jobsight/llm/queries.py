@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from jobsight.llm.decontamination import benchmark_hits
 from jobsight.llm.language import learn_languages, predict_language
+from jobsight.llm.licenses import find_licenses, learn_licenses
 from jobsight.llm.near_duplicates import near_duplicates
 from jobsight.llm.packing import pack_documents
 from jobsight.llm.secrets import KINDS, find_secrets
 from jobsight.llm.sharding import shuffle_into_shards
+from jobsight.llm.similar_vectors import similar_vectors
 from jobsight.llm.url_rules import judge_urls
 from jobsight.llm.web_archive import read_archive, write_archive
 from jobsight.session import fresh_path
@@ -99,3 +101,16 @@ def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_packing(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, by the tokenizer in the folder TOKENIZER_DIR."""
     return pack_documents(spark.read.parquet(f"{base_dir}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licence families that each document names, and the paragraphs where it does."""
+    docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
+    found = find_licenses(docs, learn_licenses(docs))
+    families = F.array_sort(F.array_distinct("licenses.family"))
+    return found.select("doc_id", F.array_join(families, ",").alias("families"), F.size("licenses").cast("long").alias("n_paragraphs"), "licenses")
+
+
+def vector_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and its group."""
+    return similar_vectors(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
