@@ -46,6 +46,8 @@ class ContextTrees:
 
     @classmethod
     def learn(cls, texts: dict[str, list[str]]) -> ContextTrees:
+        if not texts:
+            return cls([], np.zeros(256, np.int32), np.zeros(SYMBOLS**DEPTH, np.int32), np.zeros((0, SYMBOLS), np.float32))
         columns = {name: text_bytes(pa.array(found, pa.large_string())) for name, found in sorted(texts.items())}
         share = sum(np.bincount(LOWER[data], minlength=256) / max(1, len(data)) for data, _ in columns.values())
         symbol = np.zeros(256, np.int32)
