@@ -42,7 +42,7 @@ FAMILIES = {
 BEFORE = ["", "licensed under the", "licensed under", "released under the", "this work is licensed under the", "distributed under the terms of the", "available under the", "copyright the authors"]
 AFTER = ["", "version 2.0", "version 3", "4.0", "or any later version", "see the file LICENSE for details"]
 
-#: Paragraphs of the documents that the unknown class is learned and calibrated from, at most.
+#: Paragraphs of the documents that the unknown class is learned and calibrated from, about.
 OTHER_PARAGRAPHS = 4_000
 #: Share of held-out other paragraphs that may score as a family.
 FALSE_ALARMS = 0.001
@@ -103,13 +103,14 @@ def _paragraphs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def learn_licenses(docs: DataFrame) -> LicenseModel:
-    """Train the classifier; at most OTHER_PARAGRAPHS documents, chosen by their hashes, come to the driver."""
+    """Train the classifier; one paragraph each of about OTHER_PARAGRAPHS documents, chosen by their hashes, comes to the driver."""
     spark, names = docs.sparkSession, _names()
     statements = [(family, f"{before} {name} {after}") for family, own in FAMILIES.items() for name in own for before in BEFORE for after in AFTER]
     line = F.element_at(F.split("text", "\n"), F.pmod(F.xxhash64("text", F.lit(1)), F.size(F.split("text", "\n"))).cast("int") + 1)
-    chosen = docs.where("text is not null").select(F.xxhash64("text").alias("h"), F.substring(line, 1, 2_000).alias("line")).orderBy("h").limit(OTHER_PARAGRAPHS)
+    share = OTHER_PARAGRAPHS / max(1, docs.count())
+    chosen = docs.where(F.col("text").isNotNull() & (F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53 < share)).select(F.substring(line, 1, 2_000).alias("line"))
     known = {name for own in names.values() for name in own}
-    others = [(UNKNOWN, r.line) for r in chosen.select("line").collect()]
+    others = [(UNKNOWN, r.line) for r in chosen.distinct().orderBy("line").collect()]
 
     families = sorted({UNKNOWN, *FAMILIES})
     examples = statements + others

@@ -118,14 +118,29 @@ def dominant_sets(counts: np.ndarray) -> Iterator[tuple[dict[int, int], int]]:
 
 
 def best_fit(counts: np.ndarray) -> Iterator[tuple[dict[int, int], int]]:
-    """Sets like those of :func:`dominant_sets` for all pieces: each sequence gets the longest that still fits."""
+    """Sets like those of :func:`dominant_sets` for all pieces.
+
+    A sequence begins with the longest piece left. Then comes the piece that,
+    with the best partner beside it, leaves the least room.
+    """
     capacity = len(counts) - 1
     while counts.any():
-        own, rest, left = {}, capacity, counts.copy()
-        while length := _largest(left, rest):
-            own[length] = min(int(left[length]), rest // length)
-            left[length] -= own[length]
-            rest -= length * own[length]
+        own, rest, left = Counter(), capacity, counts.copy()
+        while longest := _largest(left, rest):
+            times = 1
+            if not own:
+                length = longest
+            elif 3 * longest <= rest:
+                length, times = longest, min(int(left[longest]), rest // longest - 2)
+            else:
+                lengths = np.flatnonzero(left[: rest + 1])
+                upto = np.maximum.accumulate(np.where(left > 0, np.arange(capacity + 1), 0))
+                partner = upto[rest - lengths]
+                partner = np.where((partner == lengths) & (left[lengths] == 1), upto[lengths - 1], partner)
+                length = int(lengths[::-1][(lengths + partner)[::-1].argmax()])
+            own[length] += times
+            left[length] -= times
+            rest -= length * times
         times = min(int(counts[n]) // k for n, k in own.items())
         for n, k in own.items():
             counts[n] -= k * times
