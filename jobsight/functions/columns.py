@@ -72,8 +72,8 @@ _NOT_TABLES = {"table", "select", "values"}
 
 
 def normalise_table_name(name: str) -> str:
-    """Backticks and blanks removed, lower case outside ``${...}``."""
-    name = re.sub(r"\s+", "", name).replace("`", "")
+    """Backticks and blanks around dots removed, lower case outside ``${...}``."""
+    name = re.sub(r"(`[^`]*`)|\s*\.\s*", lambda m: m[1] or ".", name).replace("`", "")
     return "".join(p if p.startswith("${") else p.lower() for p in _REF.split(name))
 
 

@@ -38,8 +38,10 @@ SUCCEEDED = "SUCCEEDED"
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the body parses as a JSON object; ``{}`` counts."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    """True when the body is one JSON object and nothing else; ``{}`` counts."""
+    # The first test stops at the end of the object, the second sees what follows it.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone, F.lit(False))
 
 
 def parse_report(body: Column) -> Column:

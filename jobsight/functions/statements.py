@@ -19,7 +19,7 @@ from collections.abc import Iterator
 TEXT, QUOTED, BACKTICK, LINE_COMMENT, BLOCK_COMMENT, SEMICOLON = range(6)
 
 
-def _scan(text: str) -> Iterator[tuple[int, str]]:
+def _scan(text: str, escapes: bool = False) -> Iterator[tuple[int, str]]:
     """Yield ``(kind, piece)`` tokens covering ``text`` exactly."""
     i, n = 0, len(text)
     start = 0
@@ -30,6 +30,9 @@ def _scan(text: str) -> Iterator[tuple[int, str]]:
                 yield TEXT, text[start:i]
             j = i + 1
             while j < n:
+                if escapes and text[j] == "\\":
+                    j += 2
+                    continue
                 if text[j] == c:
                     if j + 1 < n and text[j + 1] == c:
                         j += 2
@@ -76,8 +79,12 @@ def _is_blank(tokens: list[tuple[int, str]]) -> bool:
     return all(kind in (LINE_COMMENT, BLOCK_COMMENT) or not piece.strip() for kind, piece in tokens)
 
 
-def split_statements(text: str | None) -> list[str]:
-    """Statements of a script, trimmed, without empty or comment-only ones."""
+def split_statements(text: str | None, escapes: bool = False) -> list[str]:
+    """Statements of a script, trimmed, without empty or comment-only ones.
+
+    With ``escapes``, a backslash in a string also keeps a quote inside it, as
+    it does when HiveQL runs.
+    """
     if not text:
         return []
     out: list[str] = []
@@ -88,7 +95,7 @@ def split_statements(text: str | None) -> list[str]:
             out.append("".join(piece for _, piece in current).strip())
         current.clear()
 
-    for kind, piece in _scan(text):
+    for kind, piece in _scan(text, escapes):
         if kind == SEMICOLON:
             flush()
         else:

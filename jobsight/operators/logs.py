@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsight.functions.launcher import APPLICATION_ID
-from jobsight.session import MICROS_PER_HOUR, seconds_between, utc_date, utc_hour
+from jobsight.session import MICROS_PER_HOUR, seconds_between, strip_ws, utc_date, utc_hour
 
 SESSION_GAP_MINUTES = 30
 
@@ -195,7 +195,7 @@ def line_template(line: F.Column) -> F.Column:
     """
     first = F.split(line, "\n", 2).getItem(0)
     masked = F.regexp_replace(F.regexp_replace(first, APPLICATION_ID, "<app>"), r"\d+", "#")
-    return F.trim(masked)
+    return strip_ws(masked)
 
 
 def warn_error_lines(lines: DataFrame) -> DataFrame:

@@ -13,15 +13,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.functions.reports import typed_report_columns
 from jobsight.operators import runs as R
 from jobsight.operators.reports import latest_fetches
+from jobsight.session import path_exists, utc_date
 from jobsight.sources.keyed_table import KeyedTable
 
 
+def merged_states(table: KeyedTable, new_parts: DataFrame, batch_id: int) -> DataFrame:
+    """Run states from new state parts and those that ``table`` has of the same runs."""
+    if table.exists():
+        stored = table.current(before=batch_id)
+        if "first_id" in stored.columns:
+            touched = stored.select("run_id", "first_id", "end").join(new_parts.select("run_id"), "run_id", "left_semi")
+            new_parts = R.merge_state_parts(touched.unionByName(new_parts))
+    return R.states_of(new_parts)
+
+
 def upsert_verdicts(table: KeyedTable, new_lines: DataFrame, raw_reports: DataFrame, batch_id: int) -> None:
     """Merge new log lines into a verdict table written by ``verdict_state``.
 
@@ -30,12 +43,20 @@ def upsert_verdicts(table: KeyedTable, new_lines: DataFrame, raw_reports: DataFr
     ``batch_id`` twice, or merging the same lines again, leaves the
     current table unchanged.
     """
-    new_parts = R.run_state_parts(R.launcher_rows(new_lines))
-    stored = table.current(before=batch_id).select("run_id", "first_id", "end")
-    touched = stored.join(new_parts.select("run_id"), "run_id", "left_semi")
-    merged = R.merge_state_parts(touched.unionByName(new_parts))
-    judged = R.judge_runs(R.states_of(merged), raw_reports, keep_parts=True)
-    table.write(judged, batch_id)
+    states = merged_states(table, R.run_state_parts(R.launcher_rows(new_lines)), batch_id)
+    table.write(R.judge_runs(states, raw_reports, keep_parts=True), batch_id)
+
+
+def judge_again(table: KeyedTable, new_fetches: DataFrame, raw_reports: DataFrame, batch_id: int) -> None:
+    """Judge the stored runs again whose applications have new report fetches.
+
+    Reports usually come after a run's last log line. ``raw_reports`` holds
+    all fetches, the new ones included.
+    """
+    apps = new_fetches.select("app_id").distinct()
+    touched = table.current(before=batch_id).join(apps, "app_id", "left_semi")
+    reports = raw_reports.join(apps, "app_id", "left_semi")
+    table.write(R.judge_runs(touched.drop("final_status", "verdict"), reports, keep_parts=True), batch_id)
 
 
 # Current-report order: later fetch, then readable JSON, then greater body.
@@ -65,19 +86,26 @@ def current_reports(table: KeyedTable) -> DataFrame:
     return table.current([F.col(c) for c in REPORT_ORDER])
 
 
-def append_new_lines(existing: DataFrame | None, batch: DataFrame, path: str) -> None:
+def append_new_lines(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Append the lines of ``batch`` not yet stored at ``path``.
 
     Copies inside the batch collapse to one line with the earliest
     ``received_at``; lines already stored (by ``(run_id, seq)``) are
-    skipped, so re-running a batch appends nothing. ``existing`` is the
-    stored table (None when it does not exist yet).
+    skipped, so re-running a batch appends nothing. The table is
+    partitioned by the UTC day of ``ts``, which copies share, so only the
+    batch's own days are read; lines without a time have a partition too.
     """
     fresh = batch.groupBy("run_id", "seq").agg(
         F.min_by(F.struct("ts", "level", "line"), "received_at").alias("l"),
         F.min("received_at").alias("received_at"),
-    ).select("run_id", "seq", "l.ts", "l.level", "l.line", "received_at")
-    if existing is not None:
-        fresh = fresh.join(existing.select("run_id", "seq"), ["run_id", "seq"], "left_anti")
-    fresh.write.mode("append").parquet(path)
+    ).select("run_id", "seq", "l.ts", "l.level", "l.line", "received_at", utc_date(F.col("l.ts")).alias("day"))
+    if path_exists(spark, path):
+        stored = lines_of_days(spark, path, [r.day for r in fresh.select("day").distinct().collect()])
+        fresh = fresh.join(stored.select("run_id", "seq"), ["run_id", "seq"], "left_anti")
+    fresh.write.mode("append").partitionBy("day").parquet(path)
+
 
+def lines_of_days(spark: SparkSession, path: str, days: list[dt.date | None]) -> DataFrame:
+    """The stored lines of these UTC days; None stands for lines without a time."""
+    wanted = F.col("day").isin([d for d in days if d is not None])
+    return spark.read.parquet(path).where(wanted | F.col("day").isNull() if None in days else wanted)

@@ -6,7 +6,6 @@ feature extraction, training and scoring stay distributed.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -235,8 +234,3 @@ def run_duration_forecast(lines: DataFrame, job_runs: DataFrame, half_life_days:
         F.col("typical_s").cast("double").alias("typical_s"),
         (mean + 3.0 * F.sqrt(var)).alias("threshold_s"),
     )
-
-
-def suggested_clusters(n_docs: int) -> int:
-    """A rule-of-thumb cluster count, ``sqrt(n / 2)`` bounded to [2, 50]."""
-    return max(2, min(50, int(math.sqrt(max(n_docs, 1) / 2))))

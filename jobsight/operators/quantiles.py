@@ -24,6 +24,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsight.session import reliable_checkpoint
+
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
@@ -45,19 +47,22 @@ def exact_percentiles(
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = df.where(F.col(value_col).isNotNull()).select(*keys, F.col(value_col).cast("double").alias("_v"))
     hist = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ranged = hist.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys], F.col("_v")).withColumn(
-        "_pid", F.spark_partition_id()
+    # Range bounds are sampled, so partition numbers only agree between the
+    # branches below once they are written down.
+    ranged = reliable_checkpoint(
+        hist.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys], F.col("_v")).withColumn(
+            "_pid", F.spark_partition_id()
+        )
     )
 
     per_part = ranged.groupBy("_pid", *keys).agg(F.sum("_c").alias("_pc"))
     earlier_parts = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.withColumn("_off", F.coalesce(F.sum("_pc").over(earlier_parts), F.lit(0))).drop("_pc")
-    totals = per_part.groupBy(*keys).agg(F.sum("_pc").alias("_n"))
+    offsets = per_part.withColumn("_off", F.coalesce(F.sum("_pc").over(earlier_parts), F.lit(0)))
+    offsets = offsets.withColumn("_n", F.sum("_pc").over(Window.partitionBy(*keys))).drop("_pc")
 
     earlier_values = Window.partitionBy("_pid", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     ranked = ranged.withColumn("_before", F.coalesce(F.sum("_c").over(earlier_values), F.lit(0)))
     ranked = _join_null_safe(ranked, offsets, ["_pid", *keys]).withColumn("_start", F.col("_off") + F.col("_before"))
-    ranked = _join_null_safe(ranked, totals, keys)
 
     def covers(rank):
         return (F.col("_start") <= rank) & (rank < F.col("_start") + F.col("_c"))

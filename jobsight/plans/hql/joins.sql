@@ -1,8 +1,8 @@
--- Joins: left outer, full outer (as broadcast left join plus the nations
--- no customer references, which keeps customers off a 25-key shuffle),
--- left semi, not exists, and a broadcast hint on the fixed-size nation
--- table. Orders are reduced per customer before they meet customers, so
--- no join partition holds more than one row per customer from that side.
+-- Joins: inner, left outer, full outer, left semi, not exists, and a
+-- broadcast hint. The full outer join takes each nation key of customers
+-- once, and customers then meet its result, of a row per nation key. Orders
+-- are reduced per customer before they meet customers, so no join partition
+-- holds more than one row per customer from that side.
 WITH order_counts AS (
   SELECT o_custkey, COUNT(*) AS n_orders FROM orders WHERE o_custkey IS NOT NULL GROUP BY o_custkey
 ),
@@ -19,25 +19,27 @@ without_p AS (
   SELECT c.c_custkey FROM customer c
   WHERE NOT EXISTS (SELECT 1 FROM p_customers p WHERE p.o_custkey = c.c_custkey)
 ),
-customer_nation AS (
-  SELECT /*+ BROADCAST(n) */ c.c_custkey, n.n_name
-  FROM customer c LEFT OUTER JOIN nation n ON c.c_nationkey = n.n_nationkey
+counted AS (
+  SELECT c.c_custkey, o.n_orders FROM customer c JOIN order_counts o ON o.o_custkey = c.c_custkey
 ),
-used_nations AS (
-  SELECT DISTINCT c_nationkey FROM customer WHERE c_nationkey IS NOT NULL
+nations AS (
+  SELECT k.c_nationkey, n.n_name
+  FROM (SELECT DISTINCT c_nationkey FROM customer WHERE c_nationkey IS NOT NULL) k
+  FULL OUTER JOIN nation n ON k.c_nationkey = n.n_nationkey
 ),
-nation_only AS (
-  SELECT n.n_name FROM nation n LEFT ANTI JOIN used_nations u ON n.n_nationkey = u.c_nationkey
+customer_nation AS (
+  SELECT /*+ BROADCAST(n) */ c.c_custkey, n.n_name
+  FROM customer c LEFT OUTER JOIN nations n ON c.c_nationkey = n.c_nationkey
 )
 SELECT cn.c_custkey,
        cn.n_name,
-       COALESCE(oc.n_orders, 0) AS n_orders,
+       COALESCE(o.n_orders, 0) AS n_orders,
        f.c_custkey IS NOT NULL AS has_f,
        p.c_custkey IS NOT NULL AS no_p
 FROM customer_nation cn
-LEFT OUTER JOIN order_counts oc ON cn.c_custkey = oc.o_custkey
+LEFT OUTER JOIN counted o ON cn.c_custkey = o.c_custkey
 LEFT JOIN with_f f ON cn.c_custkey = f.c_custkey
 LEFT JOIN without_p p ON cn.c_custkey = p.c_custkey
 UNION ALL
 SELECT CAST(NULL AS BIGINT), n_name, CAST(0 AS BIGINT), CAST(NULL AS BOOLEAN), CAST(NULL AS BOOLEAN)
-FROM nation_only
+FROM nations WHERE c_nationkey IS NULL

@@ -153,14 +153,15 @@ def run_sql(
     Statements run in order on ``spark``; ``SET hivevar:x=v`` defines a
     variable for later statements and ``SET k=v`` a setting. A failing
     statement raises :class:`SqlJobError` with its number; earlier writes
-    stay. Settings are restored when the job ends either way, so a lazily
-    returned ``DataFrame`` is only promised the job's settings for the
-    statements that ran inside it.
+    stay. Settings are restored when the job ends either way. A returned query
+    is planned before that, so collecting it runs with the job's settings; what
+    is built on top of it or written from it is planned anew, without them.
     """
     text = _choose_text(spark, query, script, script_text)
     job_vars = dict(variables or {})
     job_conf = effective_settings(settings)
-    statements = split_statements(text)
+    readable = dict(settings or {})
+    statements = split_statements(text, escapes=True)
     if not statements:
         raise ValueError("the SQL job has no statement")
 
@@ -175,9 +176,7 @@ def run_sql(
             spark.sparkContext.setJobDescription(job_name)
 
         def setting(name: str) -> str | None:
-            if name in job_conf:
-                return job_conf[name]
-            return conf.get(name, None)
+            return readable.get(name, job_conf.get(name)) or conf.get(name, None)
 
         try:
             for number, statement in enumerate(statements, start=1):
@@ -191,12 +190,14 @@ def run_sql(
                             continue
                         if key.lower().startswith("hiveconf:"):
                             key = key[len("hiveconf:") :]
-                        job_conf[key] = value
+                        readable[key] = value
                         scope.set(LEGACY_KEYS.get(key, key), value)
                         continue
                     result = spark.sql(sql)
                 except Exception as exc:
                     raise SqlJobError(number, statement, exc) from exc
+            if result is not None:
+                result._jdf.queryExecution().executedPlan()
         finally:
             if job_name:
                 spark.sparkContext.setJobDescription(None)

@@ -42,6 +42,12 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for ``name``."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
@@ -65,3 +71,8 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 def epoch_millis_to_ts(ms: Column) -> Column:
     """Epoch milliseconds to timestamp; 0 or null gives null."""
     return F.when(ms.isNotNull() & (ms != 0), F.timestamp_millis(ms.cast("long")))
+
+
+def strip_ws(text: Column) -> Column:
+    """Remove surrounding ASCII white space (spaces, tabs, CR, LF)."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")

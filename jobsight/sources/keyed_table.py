@@ -8,8 +8,9 @@ batches to one row per key with a ``max`` over an ordering struct --
 the newest batch by default, or a domain order such as "latest fetch" --
 which Spark combines map-side per key.
 
-Older batches are never deleted by this class; an operator can rewrite
-``current()`` into a fresh table when the number of batches grows.
+``compact`` writes the current rows as a new base that stands for all
+batches so far. Readers then open the latest base and the batches after it,
+so reads stay bounded; files are never deleted.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsight.session import path_exists
+
 BATCH = "batch"
 
 
@@ -36,20 +39,39 @@ class KeyedTable:
         changes.write.mode("overwrite").parquet(self.batch_path(batch_id))
 
     def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        return path_exists(self.spark, self.path)
+
+    def _numbers(self, folder: str) -> list[int]:
+        """The numbers that the sub-folders' names end in, sorted."""
+        if not path_exists(self.spark, folder):
+            return []
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        names = [f.getPath().getName().removeprefix(f"{BATCH}=") for f in found]
+        return sorted(int(n) for n in names if n.isdigit())
+
+    def batches(self, before: int | None = None) -> DataFrame:
+        """The rows of the latest base and of later batches, with their ``batch`` number."""
+        stored = [n for n in self._numbers(self.path) if before is None or n < before]
+        bases = [n for n in self._numbers(f"{self.path}/_bases") if before is None or n < before]
+        later = [self.batch_path(n) for n in stored if not bases or n > bases[-1]]
+        if not bases and not later:
+            return self.spark.read.parquet(self.path).limit(0)
+        rows = self.spark.read.option("basePath", self.path).parquet(*later) if later else None
+        if bases:
+            base = self.spark.read.parquet(f"{self.path}/_bases/{bases[-1]}").withColumn(BATCH, F.lit(bases[-1]))
+            rows = base if rows is None else base.unionByName(rows)
+        return rows
 
-    def batches(self) -> DataFrame:
-        """All stored rows with their ``batch`` number."""
-        return self.spark.read.parquet(self.path)
+    def compact(self, order: Sequence[Column] | None = None) -> None:
+        """Write the current rows as the base for all batches stored so far."""
+        last = self._numbers(self.path)[-1]
+        self.current(order, before=last + 1).write.mode("overwrite").parquet(f"{self.path}/_bases/{last}")
 
     def next_batch_id(self) -> int:
         if not self.exists():
             return 0
-        last = self.batches().agg(F.max(BATCH)).first()[0]
-        return 0 if last is None else int(last) + 1
+        return max(self._numbers(self.path), default=-1) + 1
 
     def current(self, order: Sequence[Column] | None = None, before: int | None = None) -> DataFrame:
         """One row per key: the greatest by ``order`` (default: newest batch).
@@ -57,9 +79,7 @@ class KeyedTable:
         ``before`` limits the view to batches with a smaller id, so a merge
         writing batch ``n`` (possibly again, after a retry) never reads it.
         """
-        rows = self.batches()
-        if before is not None:
-            rows = rows.where(F.col(BATCH) < before)
+        rows = self.batches(before)
         value_cols = [c for c in rows.columns if c not in self.keys and c != BATCH]
         order = list(order) if order is not None else []
         ordered = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], F.col(BATCH).alias("_batch"))

@@ -24,6 +24,7 @@ from jobsight.functions import launcher as L
 from jobsight.functions.reports import is_json_object, parse_report, typed_report_columns
 from jobsight.operators import runs as R
 from jobsight.operators.logs import SESSION_GAP_MINUTES
+from jobsight.operators.merges import merged_states
 from jobsight.session import reliable_checkpoint
 from jobsight.sources.keyed_table import KeyedTable
 from jobsight.sources.tables import APP_REPORTS_RAW_SCHEMA, RUN_LOG_LINES_SCHEMA
@@ -67,79 +68,28 @@ def _launcher_events_stream(lines: DataFrame) -> DataFrame:
     )
 
 
+#: Micro-batches after which a stored table is compacted.
+COMPACT_EVERY = 50
+
+
 def track_run_states(
     lines: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep ``run_id, app_id, terminal_state`` current in a keyed table.
 
-    A streaming aggregation per run holds ``min`` over ``(seq, value)``
-    structs in the state store; re-delivered lines and any arrival order
-    leave the minimum unchanged. Each micro-batch upserts the runs it
-    changed.
+    A micro-batch's events are reduced to ``min`` over ``(seq, value)``
+    structs and merged with the stored ones of the same runs, so
+    re-delivered lines and any arrival order, however late, leave the
+    result unchanged. The query itself keeps no state.
     """
-    parts = R.run_state_parts(_launcher_events_stream(lines))
     table = KeyedTable(lines.sparkSession, table_path, ["run_id"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.write(R.states_of(batch).select("run_id", "app_id", "terminal_state"), batch_id)
+        table.write(merged_states(table, R.run_state_parts(batch), batch_id), batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            table.compact()
 
-    writer = parts.writeStream.outputMode("update").foreachBatch(upsert)
-    return _start(writer, checkpoint, available_now)
-
-
-def track_run_states_bounded(
-    lines: DataFrame,
-    table_path: str,
-    checkpoint: str,
-    idle_gap: str = "6 hours",
-    lateness: str = WATERMARK_DELAY,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Run states with state that is dropped once a run goes quiet.
-
-    For never-ending streams: events are grouped per run into event-time
-    sessions (``idle_gap`` of silence closes one) under a ``lateness``
-    watermark, so the state store only holds runs active within the last
-    gap. Each closed session's parts are merged into the stored row with
-    ``min``, which is exact however many sessions a run spans. The price
-    is the watermark: a line arriving more than ``lateness`` behind the
-    newest event time is dropped, and lines without a time cannot be
-    placed. :func:`track_run_states` keeps every run and loses nothing.
-    Rows with a null ``run_id`` advance event time only.
-    """
-    events = lines.where(F.col("ts").isNotNull()).withWatermark("ts", lateness)
-    # Spark may evaluate this filter below the watermark, so heartbeats
-    # (null run_id) must pass it to move event time; their sessions are
-    # dropped after the aggregation.
-    events = events.where(F.col("run_id").isNull() | L.is_launcher_line(F.col("line"))).select(
-        "run_id",
-        "seq",
-        "ts",
-        L.launcher_kind(F.col("line")).alias("kind"),
-        L.launcher_state(F.col("line")).alias("state"),
-        L.launcher_app_id(F.col("line")).alias("app_id"),
-    )
-    first_id = F.when((F.col("kind") == "info") & F.col("app_id").isNotNull(), F.struct("seq", "app_id"))
-    ended = F.when((F.col("kind") == "state") & L.is_terminal(F.col("state")), F.struct("seq", "state"))
-    sessions = events.groupBy("run_id", F.session_window("ts", idle_gap)).agg(
-        F.min(first_id).alias("first_id"), F.min(ended).alias("end")
-    )
-    table = KeyedTable(lines.sparkSession, table_path, ["run_id"])
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("run_id").isNotNull()).select("run_id", "first_id", "end")
-        if table.exists():
-            stored = (
-                table.current(before=batch_id)
-                .select("run_id", "first_id", "end")
-                .join(new.select("run_id"), "run_id", "left_semi")
-            )
-            new = stored.unionByName(new)
-        merged = R.states_of(R.merge_state_parts(new))
-        table.write(merged.select("run_id", "app_id", "terminal_state", "first_id", "end"), batch_id)
-
-    writer = sessions.writeStream.outputMode("append").foreachBatch(merge)
-    return _start(writer, checkpoint, available_now)
+    return _start(_launcher_events_stream(lines).writeStream.foreachBatch(upsert), checkpoint, available_now)
 
 
 def track_verdicts(
@@ -149,9 +99,9 @@ def track_verdicts(
 
     Run states are kept as in :func:`track_run_states`; each micro-batch
     judges the runs it changed against the stored reports and upserts
-    them.
+    them. :func:`jobsight.operators.merges.judge_again` takes in reports
+    that come later.
     """
-    parts = R.run_state_parts(_launcher_events_stream(lines))
     table = KeyedTable(lines.sparkSession, table_path, ["run_id"])
     # The reports are fixed for the life of the query: reduce them to one
     # status per application once and keep that in the checkpoint folder,
@@ -159,10 +109,12 @@ def track_verdicts(
     statuses = reliable_checkpoint(R.report_statuses(raw_reports))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.write(R.judge_states(R.states_of(batch), statuses).select(*R.VERDICT_COLUMNS), batch_id)
+        states = merged_states(table, R.run_state_parts(batch), batch_id)
+        table.write(R.judge_states(states, statuses, keep_parts=True), batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            table.compact()
 
-    writer = parts.writeStream.outputMode("update").foreachBatch(upsert)
-    return _start(writer, checkpoint, available_now)
+    return _start(_launcher_events_stream(lines).writeStream.foreachBatch(upsert), checkpoint, available_now)
 
 
 def error_alerts(
@@ -237,10 +189,7 @@ def run_sessions(
     """
     timely = _timely(lines)
     deduped = timely.dropDuplicates(["run_id", "seq", "ts"])
-    # A gap of exactly gap_minutes keeps a session open: the window reaches
-    # one microsecond past it.
-    gap = f"{gap_minutes * 60 * 1_000_000 + 1} microseconds"
-    sessions = deduped.groupBy("run_id", F.session_window("ts", gap).alias("s")).agg(
+    sessions = deduped.groupBy("run_id", F.session_window("ts", f"{gap_minutes} minutes").alias("s")).agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("n_lines")
     )
     out = sessions.where(F.col("run_id").isNotNull()).select("run_id", "session_start", "session_end", "n_lines")

@@ -3,10 +3,14 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from jobsight.operators.logs import sessionize
 from jobsight.operators.ordered import with_previous
+from jobsight.operators.quantiles import exact_percentiles
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -63,10 +67,6 @@ def test_with_previous_matches_lag_including_null_keys(spark):
 
 
 def test_exact_percentiles_match_numpy_with_a_dominant_group(spark):
-    import numpy as np
-
-    from jobsight.operators.quantiles import exact_percentiles
-
     rng = random.Random(12)
     rows = [("big", float(rng.randint(0, 500))) for _ in range(3000)]
     rows += [("small", float(rng.randint(0, 50))) for _ in range(7)] + [(None, 1.0), (None, 3.0), ("one", 5.0), ("one", None)]
@@ -78,3 +78,17 @@ def test_exact_percentiles_match_numpy_with_a_dominant_group(spark):
         assert n == len(vals)
         assert abs(p50 - np.quantile(vals, 0.5)) < 1e-9
         assert abs(p90 - np.quantile(vals, 0.9)) < 1e-9
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_exact_percentiles_of_many_values_do_not_depend_on_the_plan(spark, reuse):
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        df = spark.range(0, 120_000, 1, 8).select((F.col("id") % 10 == 0).cast("int").alias("g"), (F.xxhash64("id") / 2.0**40).alias("v"))
+        got = {r.g: (r.n, r.p50, r.p90) for r in exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9}).collect()}
+        values = df.toPandas()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    for g, own in values.groupby("g").v:
+        assert got[g] == (len(own), pytest.approx(own.quantile(0.5)), pytest.approx(own.quantile(0.9)))

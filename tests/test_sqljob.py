@@ -79,3 +79,14 @@ def test_reset_inside_a_job_does_not_clear_the_callers_settings(spark):
     run_sql(spark, script_text="SET x.y=1; RESET; SELECT 1")
     assert dict(spark.conf.getAll) == before
     spark.conf.unset("caller.flag")
+
+
+def test_a_backslash_keeps_a_quote_inside_a_string(spark):
+    assert run_sql(spark, query=r"select 'it\'s; fine' as t").first().t == "it's; fine"
+
+
+def test_a_legacy_setting_stays_readable_and_plans_the_returned_query(spark):
+    query = "select ${hiveconf:mapred.reduce.tasks} as n, id from range(9) distribute by id"
+    result = run_sql(spark, query=query, settings={"mapred.reduce.tasks": "3"})
+    assert "hashpartitioning(id#" in (plan := result._jdf.queryExecution().executedPlan().toString())
+    assert ", 3)" in plan and {r.n for r in result.collect()} == {3}

@@ -63,25 +63,23 @@ def test_sessions_stream_equals_batch_sessions(spark, tmp_path):
     assert [n for _, _, n in got] == [3, 2, 1]
 
 
-def test_bounded_run_states_equal_batch_when_lines_arrive_in_time(spark, tmp_path):
-    # Two runs; run 1 goes quiet for a day between its events (two sessions).
-    base = [
-        (1, 1, 0, "[info changed]state = SUBMITTED, appid = app_a"),
-        (1, 2, 5, "[state changed]state = RUNNING, appid = app_a"),
-        (1, 3, 60 * 24 + 5, "[info changed]state = RUNNING, appid = app_b"),
-        (1, 4, 60 * 24 + 9, "[state changed]state = FAILED, appid = app_a"),
-        (2, 1, 30, "[info changed]state = SUBMITTED, appid = app_c"),
-        (2, 2, 45, "[state changed]state = FINISHED, appid = app_c"),
-    ]
-    rows = [(r, s, T0 + dt.timedelta(minutes=m), "INFO", line, T0 + dt.timedelta(minutes=m)) for r, s, m, line in base]
-    rows.append(rows[0])
-    rows.sort(key=lambda r: r[5])  # delivered in time order, within the lateness bound
-    batch = {r.run_id: (r.app_id, r.terminal_state) for r in R.run_states(R.launcher_events(spark.createDataFrame(rows, RUN_LOG_LINES_SCHEMA))).collect()}
+def test_a_gap_just_over_thirty_minutes_starts_a_session(spark, tmp_path):
+    times = [dt.timedelta(0), dt.timedelta(minutes=30), dt.timedelta(minutes=60, microseconds=1)]
+    rows = [(9, i, T0 + t, "INFO", "x", T0 + t) for i, t in enumerate(times)]
+    beat = (None, None, T0 + dt.timedelta(days=3), None, None, T0 + dt.timedelta(days=3))
+    source, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
+    _write_files(spark, [*rows, beat], source)
+    S.run_sessions(S.line_stream(spark, source), out, ckpt).awaitTermination()
+    assert sorted(r.n_lines for r in spark.read.parquet(out).collect()) == [1, 2]
+
+
+def test_run_states_stay_right_when_the_table_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
     source, table_path, ckpt = (str(tmp_path / n) for n in ("src", "table", "ckpt"))
-    _write_files(spark, rows[:3], source)
-    S.track_run_states_bounded(S.line_stream(spark, source, 2), table_path, ckpt, idle_gap="2 hours").awaitTermination()
-    beat = (None, None, T0 + dt.timedelta(days=5), None, None, T0 + dt.timedelta(days=5))
-    _write_files(spark, rows[3:] + [beat], source)
-    S.track_run_states_bounded(S.line_stream(spark, source, 2), table_path, ckpt, idle_gap="2 hours").awaitTermination()
-    got = {r.run_id: (r.app_id, r.terminal_state) for r in KeyedTable(spark, table_path, ["run_id"]).current().collect()}
-    assert got == batch == {1: ("app_a", "FAILED"), 2: ("app_c", "FINISHED")}
+    rows = list(reversed(_rows()))[:9]
+    _write_files(spark, rows, source)
+    S.track_run_states(S.line_stream(spark, source, 2), table_path, ckpt).awaitTermination()
+    want = {tuple(r) for r in R.run_states(R.launcher_events(spark.createDataFrame(rows, RUN_LOG_LINES_SCHEMA))).collect()}
+    table = KeyedTable(spark, table_path, ["run_id"])
+    assert {(r.run_id, r.app_id, r.terminal_state) for r in table.current().collect()} == want
+    assert {r.batch for r in table.batches().select("batch").distinct().collect()} <= {3, 4}
