@@ -49,10 +49,10 @@ def _encoding(definition: str) -> tiktoken.Encoding:
 def encode(definition: str, text: str) -> bytes:
     """A text's token ids as little-endian unsigned 32-bit numbers."""
     try:
-        ids = _encoding(definition).encode(text, allowed_special="all")
+        ids = _encoding(definition).encode_to_numpy(text, allowed_special="all")
     except ValueError:  # hundreds of thousands of blanks in a row are too much for its pattern
         ids = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
-    return np.array(ids, "<u4").tobytes()
+    return np.asarray(ids, "<u4").tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
