@@ -13,13 +13,13 @@ the shuffle, and only the winning body is parsed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsight.functions.reports import SUCCEEDED, is_json_object, parse_report, typed_report_columns
 from jobsight.operators.ordered import with_previous
 from jobsight.operators.quantiles import exact_percentiles
-from jobsight.session import utc_date, utc_hour
+from jobsight.session import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date, utc_hour
 
 REPORT_TABLE_COLUMNS = [
     "app_id",
@@ -172,6 +172,58 @@ def queue_wait_times(raw: DataFrame) -> DataFrame:
     return tails.join(stats, ["queue", "hour"]).select("queue", "hour", "n_apps", "mean_wait_s", "p95_wait_s", "max_wait_s")
 
 
+def queue_concurrency_peaks(raw: DataFrame) -> DataFrame:
+    """Each queue's daily peaks of running applications and of the memory they hold.
+
+    An application runs from its start up to its finish, or up to the fetch of
+    its report when that names no finish. One row per queue and UTC day on which
+    one of them runs: ``peak_apps``, ``peak_mb`` and the first instant of that
+    memory peak, ``peak_at``. The two peaks may lie apart.
+
+    What starts and ends is added up per hour first; running sums then start
+    from the hour's total, so the busiest queue is spread over as many tasks
+    as it has hours.
+    """
+    apps = (
+        report_table(raw)
+        .where(~F.col("malformed") & F.col("queue").isNotNull())
+        .select(
+            "queue",
+            F.unix_micros("started_at").alias("begin"),
+            F.unix_micros(F.coalesce("finished_at", "fetched_at")).alias("end"),
+            F.coalesce("allocated_mb", F.lit(0)).cast("long").alias("mb"),
+        )
+        .where(F.col("begin") < F.col("end"))
+    )
+    day = F.lit(MICROS_PER_DAY)
+    first, last = F.floor(F.col("begin") / day) + 1, F.floor((F.col("end") - 1) / day)
+    # Who runs past midnight counts on the next day too, so that instant is one to look at.
+    midnights = F.when(first <= last, F.transform(F.sequence(first, last), lambda d: F.struct((d * day).alias("us"), F.lit(0).alias("apps"), F.lit(0).cast("long").alias("mb"))))
+    changes = F.concat(
+        F.array(
+            F.struct(F.col("begin").alias("us"), F.lit(1).alias("apps"), F.col("mb").alias("mb")),
+            F.struct(F.col("end").alias("us"), F.lit(-1).alias("apps"), (-F.col("mb")).alias("mb")),
+        ),
+        F.coalesce(midnights, F.array()),
+    )
+    steps = (
+        apps.select("queue", F.explode(changes).alias("c"))
+        .groupBy("queue", F.col("c.us").alias("us"))
+        .agg(F.sum("c.apps").alias("apps"), F.sum("c.mb").alias("mb"))
+        .withColumn("hour", F.floor(F.col("us") / MICROS_PER_HOUR))
+    )
+    earlier = Window.partitionBy("queue").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = steps.groupBy("queue", "hour").agg(F.sum("apps").alias("apps"), F.sum("mb").alias("mb"))
+    hours = hours.select("queue", "hour", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("apps", "mb")))
+    within = Window.partitionBy("queue", "hour").orderBy("us")
+    running = steps.select("queue", "hour", "us", *(F.sum(c).over(within).alias(c) for c in ("apps", "mb"))).join(hours, ["queue", "hour"])
+    running = running.select("queue", "us", *((F.col(c) + F.col(f"{c}_before")).alias(c) for c in ("apps", "mb"))).where(F.col("apps") > 0)
+    peaks = running.groupBy("queue", utc_date(F.timestamp_micros("us")).alias("day")).agg(
+        F.max("apps").alias("peak_apps"), F.max(F.struct("mb", (-F.col("us")).alias("back"))).alias("peak")
+    )
+    return peaks.select("queue", "day", "peak_apps", F.col("peak.mb").alias("peak_mb"), F.timestamp_micros(-F.col("peak.back")).alias("peak_at"))
+
+
 def report_state_changes(raw: DataFrame) -> DataFrame:
     """Changes of state or final status between consecutive report fetches.
 

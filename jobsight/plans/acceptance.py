@@ -42,6 +42,17 @@ def hql_table_write(spark: SparkSession, base_dir: str, location: str | None = N
     return _run(spark, base_dir, "table_write", ("orders",), {"location": location})
 
 
+def hql_table_formats(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
+    """Events loaded into an ORC table and a delimited text table, both read back."""
+    location = location or fresh_path(spark, "hql_table_formats")
+    return _run(spark, base_dir, "table_formats", ("events",), {"location": location})
+
+
+def order_line_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and line items without a partner, and orders whose total differs from their lines'."""
+    return _run(spark, base_dir, "order_line_reconciliation", ("orders", "lineitem"))
+
+
 def staged_orders_load(
     spark: SparkSession, base_dir: str, location: str | None = None, min_total: float = 100000
 ) -> DataFrame:

@@ -116,3 +116,19 @@ SELECT o_orderkey,
   TRY_CAST(o_orderpriority AS INTEGER) AS as_int,
   CAST(NULL AS BIGINT) AS key_mod
 FROM orders"""
+
+TABLE_FORMATS_SQL = """
+SELECT format, event_id, ts, user_id, event_type, value, props
+FROM events, (VALUES ('orc'), ('text')) f(format)"""
+
+ORDER_LINE_RECONCILIATION_SQL = """
+SELECT k AS order_key,
+  CASE WHEN k NOT IN (SELECT l_orderkey FROM lineitem) THEN 'orders'
+       WHEN k NOT IN (SELECT o_orderkey FROM orders) THEN 'lineitem' ELSE 'both' END AS found_in,
+  COALESCE(n, 0) AS n_lines, total, lines, round(lines, 2) = total AS agrees
+FROM (SELECT o_orderkey AS k FROM orders UNION SELECT l_orderkey FROM lineitem)
+LEFT JOIN (SELECT o_orderkey, CAST(o_totalprice AS DECIMAL(18,2)) AS total FROM orders) ON o_orderkey = k
+LEFT JOIN (
+  SELECT l_orderkey, count(*) AS n,
+    sum(CAST(l_extendedprice AS DECIMAL(18,2)) * (1 - CAST(l_discount AS DECIMAL(4,2))) * (1 + CAST(l_tax AS DECIMAL(4,2)))) AS lines
+  FROM lineitem GROUP BY l_orderkey) ON l_orderkey = k"""

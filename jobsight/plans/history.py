@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from jobsight.operators import analytics as A
 from jobsight.operators import logs as LG
+from jobsight.operators import outcomes as O
 from jobsight.operators import reports as RP
 from jobsight.operators import runs as R
 from jobsight.session import fresh_path
@@ -257,3 +258,26 @@ def report_lag(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_state_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """State and final-status changes between consecutive fetches of each application."""
     return RP.report_state_changes(_reports(spark, base_dir))
+
+
+def queue_concurrency_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each queue's daily peaks of running applications and of the memory they hold."""
+    return RP.queue_concurrency_peaks(_reports(spark, base_dir))
+
+
+def run_history_table(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the table of all runs that reports and dashboards read, and read it back."""
+    out_path = out_path or fresh_path(spark, "run_history")
+    projects = read_table(spark, base_dir, "projects")
+    O.run_history(_runs(spark, base_dir), projects, _lines(spark, base_dir), _reports(spark, base_dir)).write.parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def failure_signals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warnings and errors by how much more often failed runs print them."""
+    return O.failure_signals(_lines(spark, base_dir), _reports(spark, base_dir))
+
+
+def verdict_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each run's verdict changed as log lines and reports arrived."""
+    return O.verdict_history(_lines(spark, base_dir), _reports(spark, base_dir))

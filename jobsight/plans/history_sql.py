@@ -538,3 +538,108 @@ p AS (
 SELECT app_id, prev_fetched_at, fetched_at, prev_state, state, prev_final_status, final_status
 FROM p
 WHERE rn > 1 AND (prev_state IS DISTINCT FROM state OR prev_final_status IS DISTINCT FROM final_status)"""
+
+QUEUE_CONCURRENCY_PEAKS_SQL = (
+    "WITH"
+    + _REPORTS
+    + """,
+apps AS (
+  SELECT queue, epoch_ms(started_ms) AS b, COALESCE(epoch_ms(NULLIF(finished_ms, 0)), fetched_at::TIMESTAMP) AS e, COALESCE(allocated_mb, 0) AS mb
+  FROM rp WHERE NOT malformed AND queue IS NOT NULL AND started_ms <> 0
+),
+ok AS (SELECT * FROM apps WHERE b < e),
+moments AS (
+  SELECT queue, b AS t FROM ok
+  UNION SELECT queue, e FROM ok
+  UNION SELECT queue, unnest(range(date_trunc('day', b)::TIMESTAMP + INTERVAL 1 DAY, e, INTERVAL 1 DAY)) FROM ok
+),
+running AS (
+  SELECT m.queue, m.t, count(*) AS n, CAST(sum(mb) AS BIGINT) AS mb
+  FROM moments m JOIN ok ON ok.queue = m.queue AND ok.b <= m.t AND m.t < ok.e GROUP BY 1, 2
+)
+SELECT queue, CAST(t AS DATE) AS day, max(n) AS peak_apps, max(mb) AS peak_mb, arg_min(t, (-mb, t)) AS peak_at
+FROM running GROUP BY 1, 2"""
+)
+
+FAILURE_SIGNALS_SQL = (
+    "WITH"
+    + _STATES
+    + ","
+    + _REPORTS
+    + f""",
+v AS (
+  SELECT st.run_id, {_VERDICT_STRICT} AS verdict FROM st LEFT JOIN rp ON st.app_id = rp.app_id
+),
+t AS (
+  SELECT DISTINCT run_id, {_TEMPLATE} AS template FROM run_log_lines WHERE level IN ('WARN', 'ERROR') AND line IS NOT NULL
+),
+c AS (
+  SELECT template, count(*) FILTER (verdict = 'FAILURE') AS f, count(*) FILTER (verdict = 'SUCCESS') AS s
+  FROM t JOIN v USING (run_id) WHERE verdict <> 'PENDING' GROUP BY template
+)
+SELECT template, f AS n_failed, s AS n_succeeded, f / (f + s) AS fail_share,
+  f / (f + s) / NULLIF((SELECT avg(CAST(verdict = 'FAILURE' AS INTEGER)) FROM v WHERE verdict <> 'PENDING'), 0) AS lift
+FROM c"""
+)
+
+RUN_HISTORY_TABLE_SQL = (
+    "WITH"
+    + _STATES
+    + ","
+    + _REPORTS
+    + ","
+    + _RUNS
+    + rf""",
+v AS (SELECT st.run_id, {_VERDICT_DEFAULT} AS verdict FROM st LEFT JOIN rp ON st.app_id = rp.app_id),
+h AS ({HIVE_RUN_OUTCOMES_SQL}),
+ids AS (SELECT run_id FROM job_runs UNION SELECT run_id FROM run_log_lines),
+apps AS (SELECT DISTINCT run_id, unnest(regexp_extract_all(line, 'application_\d+_\d+')) AS app_id FROM run_log_lines),
+used AS (
+  SELECT run_id, count(*) AS n, sum(CAST(allocated_mb AS DOUBLE) * elapsed_ms / 1000) AS mb_seconds
+  FROM apps LEFT JOIN rp USING (app_id) GROUP BY run_id
+)
+SELECT ids.run_id, p.name, p.owner, jr.flow_id, jr.job_id, jr.job_type, jr.submit_user, jr.submitted_at,
+  CASE WHEN jr.job_type = 'hive' THEN CASE h.succeeded WHEN true THEN 'SUCCESS' WHEN false THEN 'FAILURE' ELSE 'PENDING' END
+       ELSE COALESCE(v.verdict, 'PENDING') END AS outcome,
+  l.last_ts, epoch_us(l.last_ts - jr.submitted_at) / 1e6 AS seconds, COALESCE(used.n, 0) AS n_apps, COALESCE(used.mb_seconds, 0) AS mb_seconds
+FROM ids LEFT JOIN jr USING (run_id) LEFT JOIN projects p ON p.project_id = jr.project_id
+LEFT JOIN v ON v.run_id = ids.run_id LEFT JOIN h ON h.run_id = ids.run_id LEFT JOIN used ON used.run_id = ids.run_id
+LEFT JOIN (SELECT run_id, max(ts) AS last_ts FROM run_log_lines GROUP BY run_id) l ON l.run_id = ids.run_id"""
+)
+
+VERDICT_HISTORY_SQL = r"""
+WITH ev AS (
+  SELECT DISTINCT run_id, seq, received_at, m.kind, m.state, NULLIF(NULLIF(m.app, ''), 'null') AS app_id
+  FROM (
+    SELECT *, regexp_extract(line, '^\[(info|state) changed\]state = (\w+), appid = (\S*)', ['kind', 'state', 'app']) AS m
+    FROM run_log_lines)
+  WHERE m.kind <> ''
+),
+moments AS (
+  SELECT run_id, received_at AS t FROM ev
+  UNION
+  SELECT e.run_id, r.fetched_at FROM (SELECT DISTINCT run_id, app_id FROM ev) e JOIN app_reports_raw r USING (app_id)
+  WHERE r.fetched_at >= (SELECT min(received_at) FROM ev x WHERE x.run_id = e.run_id)
+),
+known AS (
+  SELECT m.run_id, m.t,
+    arg_min(e.app_id, e.seq) FILTER (e.kind = 'info' AND e.app_id IS NOT NULL) AS app_id,
+    arg_min(e.state, e.seq) FILTER (e.kind = 'state' AND e.state IN ('FINISHED', 'FAILED', 'KILLED', 'LOST')) AS ended
+  FROM moments m JOIN ev e ON e.run_id = m.run_id AND e.received_at <= m.t GROUP BY 1, 2
+),
+fetches AS (
+  SELECT k.run_id, k.t, CASE WHEN json_valid(r.body) THEN json_type(r.body) = 'OBJECT' ELSE false END AS readable, r.fetched_at, r.body
+  FROM known k JOIN app_reports_raw r ON r.app_id = k.app_id AND r.fetched_at <= k.t
+),
+latest AS (
+  SELECT run_id, t, CASE WHEN readable THEN json_extract_string(body, '$.finalAppStatus') END AS status FROM fetches
+  QUALIFY row_number() OVER (PARTITION BY run_id, t ORDER BY fetched_at DESC, readable DESC, body DESC NULLS LAST) = 1
+),
+judged AS (
+  SELECT run_id, t, CASE WHEN ended IS NULL THEN 'PENDING' WHEN ended = 'FINISHED' OR status = 'SUCCEEDED' THEN 'SUCCESS' ELSE 'FAILURE' END AS verdict
+  FROM known LEFT JOIN latest USING (run_id, t)
+),
+changes AS (
+  SELECT * FROM judged QUALIFY verdict IS DISTINCT FROM lag(verdict) OVER (PARTITION BY run_id ORDER BY t)
+)
+SELECT run_id, t AS valid_from, lead(t) OVER (PARTITION BY run_id ORDER BY t) AS valid_to, verdict FROM changes"""
