@@ -61,12 +61,12 @@ def stripped_col(statement: Column) -> Column:
 
 # Table names: identifiers, backtick names and ${...} references, dotted.
 _PART = r"(?:`[^`]*`|\$\{[^}]*\}|[A-Za-z0-9_]+)+"
-_NAME = rf"({_PART}(?:\s*\.\s*{_PART})*)"
+TABLE_NAME = rf"({_PART}(?:\s*\.\s*{_PART})*)"
 _WRITES = re.compile(
-    rf"\b(?:insert\s+overwrite\s+table|insert\s+into\s+table|insert\s+into|create\s+table(?:\s+if\s+not\s+exists)?)\s+{_NAME}",
+    rf"\b(?:insert\s+overwrite\s+table|insert\s+into\s+table|insert\s+into|create\s+table(?:\s+if\s+not\s+exists)?)\s+{TABLE_NAME}",
     re.IGNORECASE,
 )
-_READS = re.compile(rf"\b(?:from|join)\s+{_NAME}", re.IGNORECASE)
+_READS = re.compile(rf"\b(?:from|join)\s+{TABLE_NAME}", re.IGNORECASE)
 _REF = re.compile(r"(\$\{[^}]*\})")
 _NOT_TABLES = {"table", "select", "values"}
 
@@ -78,7 +78,7 @@ def normalise_table_name(name: str) -> str:
 
 
 def table_refs(statement: str | None) -> list[dict]:
-    """``{table_name, access}`` for each table a cleaned statement reads or writes."""
+    """Each table a cleaned statement reads or writes: ``table_name``, ``access`` and whether it ``inserts``."""
     if not statement:
         return []
     refs = []
@@ -86,13 +86,13 @@ def table_refs(statement: str | None) -> list[dict]:
         for m in pattern.finditer(statement):
             name = normalise_table_name(m.group(1))
             if name and name not in _NOT_TABLES:
-                refs.append({"table_name": name, "access": access})
+                refs.append({"table_name": name, "access": access, "inserts": m[0][:6].lower() == "insert"})
     return refs
 
 
 @pandas_udf(TABLE_REFS_TYPE)
 def _table_refs(statements: pd.Series) -> pd.Series:
-    return statements.map(table_refs)
+    return statements.map(lambda s: [{"table_name": r["table_name"], "access": r["access"]} for r in table_refs(s)])
 
 
 def table_refs_col(clean_statement: Column) -> Column:

@@ -15,6 +15,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+# A SET statement (after any leading comments) and the setting it names.
+SET_STATEMENT = r"(?is)^(?:\s+|--[^\n]*(?:\n|$)|/\*.*?\*/)*set\s+(?:hiveconf:)?([^=\s]+)\s*="
+
 # Token kinds produced by the scanner.
 TEXT, QUOTED, BACKTICK, LINE_COMMENT, BLOCK_COMMENT, SEMICOLON = range(6)
 
@@ -79,11 +82,11 @@ def _is_blank(tokens: list[tuple[int, str]]) -> bool:
     return all(kind in (LINE_COMMENT, BLOCK_COMMENT) or not piece.strip() for kind, piece in tokens)
 
 
-def split_statements(text: str | None, escapes: bool = False) -> list[str]:
+def split_statements(text: str | None, escapes: bool = False, comments: bool = False) -> list[str]:
     """Statements of a script, trimmed, without empty or comment-only ones.
 
     With ``escapes``, a backslash in a string also keeps a quote inside it, as
-    it does when HiveQL runs.
+    it does when HiveQL runs. With ``comments``, those that are only comments stay.
     """
     if not text:
         return []
@@ -91,7 +94,7 @@ def split_statements(text: str | None, escapes: bool = False) -> list[str]:
     current: list[tuple[int, str]] = []
 
     def flush() -> None:
-        if current and not _is_blank(current):
+        if current and (comments or not _is_blank(current)):
             out.append("".join(piece for _, piece in current).strip())
         current.clear()
 

@@ -85,6 +85,26 @@ def expand(
     return text
 
 
+def expand_known(text: str, variables: Mapping[str, str], settings: Mapping[str, str], max_rounds: int = MAX_ROUNDS) -> tuple[str, bool]:
+    """The text with references replaced where they have a value, and whether ``max_rounds`` rounds were enough."""
+    values = {"hivevar": variables, "hiveconf": settings}
+
+    def value_of(inner: str) -> str | None:
+        namespace, name = split_reference(inner)
+        return values.get(namespace, {}).get(name)
+
+    def replaced(match: re.Match) -> str:
+        value = value_of(match[1])
+        return match[0] if value is None else value
+
+    for left in range(max_rounds, -1, -1):
+        if all(value_of(inner) is None for inner in REFERENCE.findall(text)):
+            return text, True
+        if left:
+            text = REFERENCE.sub(replaced, text)
+    return text, False
+
+
 def expansion_result(
     text: str | None,
     variables: Mapping[str, str] | None,

@@ -9,16 +9,18 @@ whether one is present and never leave these functions.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.functions import columns as C
+from jobsight.functions.job_text import examine_col
+from jobsight.functions.statements import SET_STATEMENT
 from jobsight.functions.variables import REFERENCE_JAVA
+from jobsight.operators.runs import hive_run_outcomes
 from jobsight.plans.sqljob import JOB_DEFAULTS, LEGACY_KEYS
-from jobsight.session import reliable_checkpoint
-
-# A SET statement (after any leading comments) and the setting it names.
-SET_STATEMENT = r"(?is)^(?:\s+|--[^\n]*(?:\n|$)|/\*.*?\*/)*set\s+(?:hiveconf:)?([^=\s]+)\s*="
+from jobsight.session import reliable_checkpoint, seconds_between
 
 HIVE_JOB = "hivejob"
 SPARK_JOB = "sparkjob"
@@ -278,3 +280,58 @@ def job_variable_expansion(definitions: DataFrame, sql_scripts: DataFrame) -> Da
         F.when(missing, F.lit(None).cast("string")).otherwise(result["expanded"]).alias("expanded"),
         F.when(missing, F.lit("missing script")).otherwise(result["error"]).alias("error"),
     )
+
+
+def examined_jobs(definitions: DataFrame, sql_scripts: DataFrame) -> DataFrame:
+    """Valid Hive jobs with what their SQL text reads, loads and lacks (see ``job_text.examine``).
+
+    ``found`` has null fields for a job whose script is missing. Of scripts with
+    the same path the one with the greatest ``script_id`` counts.
+    """
+    jobs = definitions.where(F.col("valid") & (F.col("job_type") == HIVE_JOB))
+    scripts = sql_scripts.groupBy(F.col("path").alias("script")).agg(F.max_by("body", "script_id").alias("body"))
+    found = examine_col(F.coalesce("query", "body"), F.col("variables"), F.col("settings"))
+    return jobs.join(scripts, "script", "left").select("file_id", "script", found.alias("found"))
+
+
+def preflight_problems(definitions: DataFrame, sql_scripts: DataFrame) -> DataFrame:
+    """What would make deployed Hive jobs fail: ``file_id, problem, name``.
+
+    Problems are a ``missing_script``, an ``undefined_variable``, an
+    ``endless_variable`` (variables that refer to each other without end; no name)
+    and an ``unwritten_table``, which a job reads and no deployed job loads.
+    """
+    jobs = reliable_checkpoint(examined_jobs(definitions, sql_scripts))
+    own = F.concat(
+        F.when(F.col("found.endless").isNull(), F.array(F.struct(F.lit("missing_script").alias("problem"), F.col("script").alias("name")))).otherwise(F.array()),
+        F.when(F.col("found.endless"), F.array(F.struct(F.lit("endless_variable").alias("problem"), F.lit(None).cast("string").alias("name")))).otherwise(F.array()),
+        F.coalesce(F.transform("found.undefined", lambda n: F.struct(F.lit("undefined_variable").alias("problem"), n.alias("name"))), F.array()),
+    )
+    loaded = jobs.select(F.explode("found.loads").alias("name")).distinct()
+    reads = jobs.select("file_id", F.explode("found.reads").alias("name")).where(~F.col("name").contains("${"))
+    unwritten = reads.join(loaded, "name", "left_anti").select("file_id", F.lit("unwritten_table").alias("problem"), "name")
+    return jobs.select("file_id", F.explode(own).alias("p")).select("file_id", "p.problem", "p.name").unionByName(unwritten).distinct()
+
+
+def table_freshness(definitions: DataFrame, sql_scripts: DataFrame, job_runs: DataFrame, lines: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """When each table that Hive jobs load was last loaded, and how many loads failed since.
+
+    Runs succeed or fail by their exit code; those without one, and those
+    submitted after ``as_of``, do not count. Tables whose jobs never ran have
+    null times. Runs are reduced per job before they meet the jobs' tables.
+    """
+    loads = reliable_checkpoint(examined_jobs(definitions, sql_scripts).select("file_id", F.explode("found.loads").alias("table_name")).distinct())
+    runs = job_runs.where((F.col("submitted_at") <= F.lit(as_of)) & F.col("file_id").isNotNull()).select("run_id", "file_id", "submitted_at").distinct()
+    ended = hive_run_outcomes(job_runs, lines).where(F.col("succeeded").isNotNull()).select("run_id", "succeeded")
+    ended = reliable_checkpoint(runs.join(ended, "run_id").groupBy("file_id", "submitted_at", "succeeded").agg(F.count(F.lit(1)).alias("n")))
+    successes = ended.where("succeeded").groupBy("file_id").agg(F.max("submitted_at").alias("success_at"))
+    tables = loads.join(successes, "file_id", "left").groupBy("table_name").agg(F.count("file_id").alias("n_jobs"), F.max("success_at").alias("last_success_at"))
+    failures = ended.where(~F.col("succeeded")).join(loads, "file_id").join(tables.select("table_name", "last_success_at"), "table_name")
+    failures = failures.where(F.col("last_success_at").isNull() | (F.col("submitted_at") > F.col("last_success_at"))).groupBy("table_name").agg(F.sum("n").alias("n_failed"))
+    return tables.join(failures, "table_name", "left").select(
+        "table_name",
+        "n_jobs",
+        "last_success_at",
+        (seconds_between(F.lit(as_of), F.col("last_success_at")) / 3600).alias("hours_old"),
+        F.coalesce("n_failed", F.lit(0)).cast("long").alias("n_failed_since"),
+    )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.operators import jobs as J
+from jobsight.operators.analytics import DEFAULT_AS_OF
 from jobsight.session import fresh_path
 from jobsight.sources.tables import read_table
 
@@ -73,3 +76,14 @@ def table_lineage_closure(spark: SparkSession, base_dir: str) -> DataFrame:
 def script_variable_refs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Variable references per script and whether its job files define them."""
     return J.script_variable_refs(_scripts(spark, base_dir), J.job_definitions(_files(spark, base_dir)))
+
+
+def deployed_jobs_preflight(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing scripts, undefined variables and unwritten tables of deployed Hive jobs."""
+    return J.preflight_problems(J.job_definitions(_files(spark, base_dir)), _scripts(spark, base_dir))
+
+
+def table_freshness(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """When each table was last loaded successfully, and the failed loads since."""
+    runs, lines = (read_table(spark, base_dir, name) for name in ("job_runs", "run_log_lines"))
+    return J.table_freshness(J.job_definitions(_files(spark, base_dir)), _scripts(spark, base_dir), runs, lines, as_of)

@@ -133,3 +133,57 @@ def test_variable_expansion_per_job(spark):
         3: (None, "missing script"),
         4: (None, "depth"),
     }
+
+
+def deployed(spark):
+    """Definitions and scripts of made-up Hive jobs."""
+    queries = {
+        1: "script=load.sql\nhivevar.db=dw",
+        2: "script=gone.sql",
+        3: "query=select * from Dw.`Facts` join ods.raw r where a = '${nope}'",
+        4: "query=insert into t select ${a}\nhivevar.a=${b}\nhivevar.b=${a}",
+        5: "query=select '${env:HOME}' from ${where}.t, x join dw.made",
+        6: "query=select ${a}\nhivevar.a=${a}",
+    }
+    files = [(k, "p", f"j{k}", f"j{k}.job", T0, f"type=hivejob\ndb.url=u\n{q}\n") for k, q in queries.items()]
+    load = """-- day ${day}
+        set hivevar:day=7; use ${db}; SET x = ${day};
+        create table if not exists made (k int);
+        with s as (select * from ods.raw), z as (select 1 from s) insert overwrite table facts select ${hiveconf:x} from z join other;
+        create table copies as select * from s; -- ${late}"""
+    scripts = [(1, "p", "load.sql", "select * from old"), (2, "p", "load.sql", load)]
+    return J.job_definitions(spark.createDataFrame(files, JOB_FILES_SCHEMA)), spark.createDataFrame(scripts, SQL_SCRIPTS_SCHEMA)
+
+
+def test_preflight_names_what_jobs_lack(spark):
+    found = {tuple(r) for r in J.preflight_problems(*deployed(spark)).collect()}
+    assert found == {
+        (1, "undefined_variable", "day"),
+        (1, "undefined_variable", "late"),
+        (1, "unwritten_table", "ods.raw"),
+        (1, "unwritten_table", "dw.other"),
+        (1, "unwritten_table", "dw.s"),
+        (2, "missing_script", "gone.sql"),
+        (3, "undefined_variable", "nope"),
+        (3, "unwritten_table", "ods.raw"),
+        (4, "endless_variable", None),
+        (5, "undefined_variable", "HOME"),
+        (5, "undefined_variable", "where"),
+        (5, "unwritten_table", "dw.made"),
+        (6, "endless_variable", None),
+    }
+
+
+def test_freshness_counts_failures_since_the_last_success(spark):
+    def run(k, hour, file_id=1):
+        return (k, file_id, "hive", T0 + dt.timedelta(hours=hour))
+
+    runs = spark.createDataFrame([run(1, 1), run(1, 1), run(2, 2), run(3, 3), run(4, 4), run(5, 9), run(6, 3, 3)], "run_id long, file_id long, job_type string, submitted_at timestamp")
+    codes = {1: 1, 2: 0, 3: 1, 5: 1, 6: 1}
+    lines = spark.createDataFrame([(k, 1, f"process exited with code {c}") for k, c in codes.items()], "run_id long, seq int, line string")
+    definitions, scripts = deployed(spark)
+    found = {r.table_name: tuple(r)[1:] for r in J.table_freshness(definitions, scripts, runs, lines, T0 + dt.timedelta(hours=8)).collect()}
+    last = (T0 + dt.timedelta(hours=2)).replace(tzinfo=None)
+    assert found == {"dw.facts": (1, last, 6.0, 1), "dw.copies": (1, last, 6.0, 1)}
+    never = J.table_freshness(definitions, scripts, runs.limit(0), lines, T0).collect()
+    assert {tuple(r)[1:] for r in never} == {(1, None, None, 0)}
