@@ -204,13 +204,14 @@ def report_statuses(raw_reports: DataFrame) -> DataFrame:
 def judge_states(states: DataFrame, statuses: DataFrame, strict: bool = False, keep_parts: bool = False) -> DataFrame:
     """Verdicts for run states given ``app_id, final_status`` per application.
 
+    Further columns of ``statuses`` are kept behind the verdict.
     Runs without an application id skip the join: as null keys they would
     all hash to one partition of the join, and they match nothing anyway.
     """
     with_id = states.where(F.col("app_id").isNotNull()).join(statuses, "app_id", "left")
     without_id = states.where(F.col("app_id").isNull()).withColumn("final_status", F.lit(None).cast("string"))
-    joined = with_id.unionByName(without_id)
-    extra = ["first_id", "end"] if keep_parts else []
+    joined = with_id.unionByName(without_id, allowMissingColumns=True)
+    extra = [c for c in statuses.columns if c not in VERDICT_COLUMNS] + (["first_id", "end"] if keep_parts else [])
     return joined.select(
         *VERDICT_COLUMNS[:4],
         verdict_column(F.col("terminal_state"), F.col("final_status"), strict).alias("verdict"),

@@ -24,9 +24,9 @@ from jobsight.functions import launcher as L
 from jobsight.functions.reports import is_json_object, parse_report, typed_report_columns
 from jobsight.operators import runs as R
 from jobsight.operators.logs import SESSION_GAP_MINUTES
-from jobsight.operators.merges import merged_states
+from jobsight.operators.merges import REPORT_ORDER, merged_states
 from jobsight.session import reliable_checkpoint
-from jobsight.sources.keyed_table import KeyedTable
+from jobsight.sources.keyed_table import BATCH, KeyedTable
 from jobsight.sources.tables import APP_REPORTS_RAW_SCHEMA, RUN_LOG_LINES_SCHEMA
 
 # Lines written more than this long before they arrive are too late to count.
@@ -99,8 +99,7 @@ def track_verdicts(
 
     Run states are kept as in :func:`track_run_states`; each micro-batch
     judges the runs it changed against the stored reports and upserts
-    them. :func:`jobsight.operators.merges.judge_again` takes in reports
-    that come later.
+    them. Where reports keep coming, use :func:`track_verdicts_and_reports`.
     """
     table = KeyedTable(lines.sparkSession, table_path, ["run_id"])
     # The reports are fixed for the life of the query: reduce them to one
@@ -117,6 +116,40 @@ def track_verdicts(
     return _start(_launcher_events_stream(lines).writeStream.foreachBatch(upsert), checkpoint, available_now)
 
 
+def track_verdicts_and_reports(
+    lines: DataFrame, fetches: DataFrame, table_path: str, reports_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep default-rule verdicts current while log lines and report fetches both arrive.
+
+    One query reads both streams. Each micro-batch stores its fetches at
+    ``reports_path`` and judges again the runs with new lines or a new report,
+    so the order of arrival does not matter. ``report_fetched_at`` tells which
+    fetch a verdict rests on; an unreadable one counts as a report without a
+    status.
+    """
+    verdicts, reports = KeyedTable(lines.sparkSession, table_path, ["run_id"]), KeyedTable(lines.sparkSession, reports_path, ["app_id"])
+    newest = [F.col(c) for c in REPORT_ORDER]
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        fetch = F.max(F.struct("fetched_at", is_json_object(F.col("body")).alias("readable"), "body")).alias("fetch")
+        reports.write(batch.where(F.col("fetched_at").isNotNull()).groupBy("app_id").agg(fetch).select("app_id", "fetch.*"), batch_id)
+        known = reports.current(newest, before=batch_id + 1)
+        parts = R.run_state_parts(batch.where(F.col("run_id").isNotNull()))
+        if batch_id:
+            stored = verdicts.current(before=batch_id)
+            fetched = reports.batches(before=batch_id + 1).where(F.col(BATCH) == batch_id).select("app_id")
+            touched = stored.join(parts, "run_id", "left_semi").unionByName(stored.join(fetched, "app_id", "left_semi"))
+            parts = R.merge_state_parts(parts.unionByName(touched.select(parts.columns)))
+        statuses = known.select("app_id", parse_report(F.col("body"))["finalAppStatus"].alias("final_status"), F.col("fetched_at").alias("report_fetched_at"))
+        verdicts.write(R.judge_states(R.states_of(parts), statuses, keep_parts=True), batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            verdicts.compact()
+            reports.compact(newest)
+
+    evidence = _launcher_events_stream(lines).unionByName(fetches.select("app_id", "fetched_at", "body"), allowMissingColumns=True)
+    return _start(evidence.writeStream.foreachBatch(upsert), checkpoint, available_now)
+
+
 def error_alerts(
     lines: DataFrame, job_runs: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:

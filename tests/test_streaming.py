@@ -9,7 +9,7 @@ import datetime as dt
 from jobsight.operators import runs as R
 from jobsight.operators.logs import run_log_sessions
 from jobsight.sources.keyed_table import KeyedTable
-from jobsight.sources.tables import RUN_LOG_LINES_SCHEMA
+from jobsight.sources.tables import APP_REPORTS_RAW_SCHEMA, RUN_LOG_LINES_SCHEMA
 from jobsight.streaming import logs as S
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -83,3 +83,23 @@ def test_run_states_stay_right_when_the_table_is_compacted(spark, tmp_path, monk
     table = KeyedTable(spark, table_path, ["run_id"])
     assert {(r.run_id, r.app_id, r.terminal_state) for r in table.current().collect()} == want
     assert {r.batch for r in table.batches().select("batch").distinct().collect()} <= {3, 4}
+
+
+def test_reports_and_lines_in_any_order_give_the_same_verdicts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 3)
+    lines, bodies = _rows(), [("app_1", 1, '{"finalAppStatus": "FAILED"}'), ("app_5", 1, "<html>"), ("app_5", 3, '{"finalAppStatus": "SUCCEEDED"}'), ("app_5", 2, "{}"), ("app_2", 1, None), ("app_2", 1, None)]
+    fetches = [(app, T0 + dt.timedelta(hours=h), 200, body) for app, h, body in bodies]
+    want = {tuple(r) for r in R.run_verdicts(spark.createDataFrame(lines, RUN_LOG_LINES_SCHEMA), spark.createDataFrame(fetches, APP_REPORTS_RAW_SCHEMA)).collect()}
+    steps = [(lines[:8], []), ([], fetches[:4]), (lines[8:] + lines[:2], []), ([], fetches[4:])]
+    for name, order in (("lines first", steps), ("reports first", steps[::-1])):
+        source, reports, table, stored, ckpt = (str(tmp_path / name / n) for n in ("lines", "reports", "table", "stored", "ckpt"))
+        spark.createDataFrame([], RUN_LOG_LINES_SCHEMA).write.parquet(source)
+        spark.createDataFrame([], APP_REPORTS_RAW_SCHEMA).write.parquet(reports)
+        for new_lines, new_fetches in order:
+            spark.createDataFrame(new_lines, RUN_LOG_LINES_SCHEMA).write.mode("append").parquet(source)
+            spark.createDataFrame(new_fetches, APP_REPORTS_RAW_SCHEMA).write.mode("append").parquet(reports)
+            S.track_verdicts_and_reports(S.line_stream(spark, source), S.report_stream(spark, reports), table, stored, ckpt).awaitTermination()
+        got = KeyedTable(spark, table, ["run_id"]).current()
+        assert {tuple(r) for r in got.select(R.VERDICT_COLUMNS).collect()} == want
+        times = {r.run_id: r.report_fetched_at for r in got.collect()}
+        assert [times[k] and times[k].hour for k in range(1, 6)] == [1, 1, None, None, 3]
