@@ -35,6 +35,8 @@ MAX_DELAY = "2 hours"
 # a micro-batch, so no line that meets the bound is dropped as late.
 WATERMARK_DELAY = "3 hours"
 
+MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 
 def line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Streaming ``DataFrame`` of log lines from Parquet files in ``source_dir``."""
@@ -218,7 +220,9 @@ def run_sessions(
     """Append each run's activity session once event time has closed it.
 
     A session window per run grows while lines come at most
-    ``gap_minutes`` apart; the watermark closes it.
+    ``gap_minutes`` apart; the watermark closes it. Lines are merged into
+    sessions before they are shuffled by run, so a run that writes a large
+    share of the log sends a few sessions to its task, not all its lines.
     """
     timely = _timely(lines)
     deduped = timely.dropDuplicates(["run_id", "seq", "ts"])
@@ -227,7 +231,12 @@ def run_sessions(
     )
     out = sessions.where(F.col("run_id").isNotNull()).select("run_id", "session_start", "session_end", "n_lines")
     writer = out.writeStream.outputMode("append").format("parquet").option("path", out_path)
-    return _start(writer, checkpoint, available_now)
+    spark, before = lines.sparkSession, lines.sparkSession.conf.get(MERGE_BEFORE_SHUFFLE)
+    spark.conf.set(MERGE_BEFORE_SHUFFLE, "true")  # a query keeps the settings it starts with
+    try:
+        return _start(writer, checkpoint, available_now)
+    finally:
+        spark.conf.set(MERGE_BEFORE_SHUFFLE, before)
 
 
 def track_latest_reports(
