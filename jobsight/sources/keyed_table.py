@@ -50,23 +50,38 @@ class KeyedTable:
         names = [f.getPath().getName().removeprefix(f"{BATCH}=") for f in found]
         return sorted(int(n) for n in names if n.isdigit())
 
-    def batches(self, before: int | None = None) -> DataFrame:
-        """The rows of the latest base and of later batches, with their ``batch`` number."""
-        stored = [n for n in self._numbers(self.path) if before is None or n < before]
+    def _base(self, before: int | None) -> int | None:
+        """The latest base written to its end, of those before a batch."""
         bases = [n for n in self._numbers(f"{self.path}/_bases") if before is None or n < before]
-        later = [self.batch_path(n) for n in stored if not bases or n > bases[-1]]
-        if not bases and not later:
+        return next((n for n in reversed(bases) if path_exists(self.spark, f"{self.path}/_bases/{n}/_SUCCESS")), None)
+
+    def batches(self, before: int | None = None, base_before: int | None = None) -> DataFrame:
+        """The rows of the latest base and of later batches, with their ``batch`` number.
+
+        Of the bases, only those before ``base_before`` count, by default ``before``.
+        """
+        stored = [n for n in self._numbers(self.path) if before is None or n < before]
+        base = self._base(before if base_before is None else base_before)
+        later = [self.batch_path(n) for n in stored if base is None or n > base]
+        if base is None and not later:
             return self.spark.read.parquet(self.path).limit(0)
         rows = self.spark.read.option("basePath", self.path).parquet(*later) if later else None
-        if bases:
-            base = self.spark.read.parquet(f"{self.path}/_bases/{bases[-1]}").withColumn(BATCH, F.lit(bases[-1]))
-            rows = base if rows is None else base.unionByName(rows)
+        if base is not None:
+            known = self.spark.read.parquet(f"{self.path}/_bases/{base}").withColumn(BATCH, F.lit(base))
+            rows = known if rows is None else known.unionByName(rows)
         return rows
 
     def compact(self, order: Sequence[Column] | None = None) -> None:
         """Write the current rows as the base for all batches stored so far."""
-        last = self._numbers(self.path)[-1]
-        self.current(order, before=last + 1).write.mode("overwrite").parquet(f"{self.path}/_bases/{last}")
+        self.write_base(self._newest(self.uncompacted(), order))
+
+    def uncompacted(self) -> DataFrame:
+        """The rows that a new base replaces. A base for the same batches, left by an attempt that failed later, is not read."""
+        return self.batches(base_before=self._numbers(self.path)[-1])
+
+    def write_base(self, rows: DataFrame) -> None:
+        """Let ``rows`` stand for all batches stored so far."""
+        rows.write.mode("overwrite").parquet(f"{self.path}/_bases/{self._numbers(self.path)[-1]}")
 
     def next_batch_id(self) -> int:
         if not self.exists():
@@ -79,7 +94,9 @@ class KeyedTable:
         ``before`` limits the view to batches with a smaller id, so a merge
         writing batch ``n`` (possibly again, after a retry) never reads it.
         """
-        rows = self.batches(before)
+        return self._newest(self.batches(before), order)
+
+    def _newest(self, rows: DataFrame, order: Sequence[Column] | None) -> DataFrame:
         value_cols = [c for c in rows.columns if c not in self.keys and c != BATCH]
         order = list(order) if order is not None else []
         ordered = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], F.col(BATCH).alias("_batch"))

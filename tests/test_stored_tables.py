@@ -45,6 +45,15 @@ def test_compaction_keeps_the_current_rows_and_bounds_what_is_read(spark, tmp_pa
     assert table.next_batch_id() == 5
 
 
+def test_compacting_the_same_batches_again_loses_nothing(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"])
+    for n in range(3):
+        table.write(spark.createDataFrame([(n, f"v{n}")], "k int, v string"), n)
+        table.compact()
+        table.compact()
+    assert sorted(map(tuple, table.current().collect())) == [(0, "v0"), (1, "v1"), (2, "v2")]
+
+
 def test_appending_reads_only_the_days_of_the_batch(spark, tmp_path, capsys):
     path = str(tmp_path / "log")
     days = [(1, d, T0 + dt.timedelta(days=d), "INFO", "x", T0 + dt.timedelta(days=d)) for d in range(3)] + [(2, 0, None, "INFO", "no time", T0)]
