@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from jobsight.operators.logs import sessionize
 from jobsight.operators.ordered import with_previous
 from jobsight.operators.quantiles import exact_percentiles
+from jobsight.plans import acceptance, acceptance_sql
+
+from .conftest import duck_over, duck_rows, same_rows, spark_rows
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -92,3 +95,19 @@ def test_exact_percentiles_of_many_values_do_not_depend_on_the_plan(spark, reuse
         spark.conf.set("spark.sql.exchange.reuse", before)
     for g, own in values.groupby("g").v:
         assert got[g] == (len(own), pytest.approx(own.quantile(0.5)), pytest.approx(own.quantile(0.9)))
+
+
+@pytest.mark.parametrize("job, sql", [(acceptance.hql_windows, acceptance_sql.WINDOWS_SQL), (acceptance.hql_range_window, acceptance_sql.RANGE_WINDOW_SQL)])
+def test_windows_over_a_dominant_customer(spark, tmp_path, job, sql):
+    rng = np.random.default_rng(4)
+    n = 3_000
+    orders = pd.DataFrame({"o_orderkey": np.arange(n), "o_custkey": rng.choice([1, 1, 1, 1, 1, 1, 2, None], n), "day": rng.integers(0, 900, n), "price": rng.integers(-20, 4_000, n)})
+    # Customers with fewer orders than quarters, and one whose orders lie months apart.
+    orders.loc[:5, "o_custkey"] = [3, 4, 4, 5, 5, 5]
+    orders.loc[6:15, "o_custkey"], orders.loc[6:15, "day"] = 6, np.arange(10) * 70
+    df = spark.createDataFrame(orders.astype(object).values.tolist(), "o_orderkey bigint, o_custkey bigint, day int, price int")
+    date = F.when(F.col("o_orderkey") % 50 != 7, F.expr("timestamp_ntz'1995-01-01' + make_dt_interval(day)"))
+    price = F.when(F.col("o_orderkey") % 40 != 3, F.col("price") * 1.5)
+    df.select("o_orderkey", "o_custkey", date.alias("o_orderdate"), price.alias("o_totalprice")).toPandas().to_parquet(tmp_path / "orders.parquet", coerce_timestamps="us")
+    got, want = spark_rows(job(spark, str(tmp_path))), duck_rows(duck_over(str(tmp_path)), sql)
+    assert len(got) == len(want) and same_rows(got, want)
