@@ -196,9 +196,9 @@ def lineage_closure(edges: DataFrame) -> DataFrame:
     Breadth-first: each round joins the newest pairs with the edges and
     keeps pairs not seen before, until a round adds nothing (pairs are
     finite, so it always ends; the number of rounds is the longest
-    shortest path). The edges and each round's result are checkpointed to
-    the shared checkpoint folder, so lineage stays one round deep and
-    nothing upstream is recomputed.
+    shortest path). The edges and each round's new pairs are checkpointed to
+    the shared checkpoint folder, so lineage stays one round deep and every
+    pair is written once.
     """
     edges = reliable_checkpoint(edges.select("table_name", "upstream").distinct())
     known = reliable_checkpoint(edges.withColumn("depth", F.lit(1)))
@@ -217,7 +217,7 @@ def lineage_closure(edges: DataFrame) -> DataFrame:
         )
         if new.isEmpty():
             break
-        known = reliable_checkpoint(known.unionByName(new))
+        known = known.unionByName(new)
         frontier = new
     return known
 

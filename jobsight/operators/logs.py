@@ -42,9 +42,8 @@ def lines_by_day(lines: DataFrame) -> DataFrame:
     satisfies the clustering ``distinct`` needs, so copies are removed
     without a second exchange.
     """
-    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     with_day = lines.withColumn("day", utc_date(F.col("ts")))
-    return with_day.repartitionByRange(parts, "day", "run_id", "seq").distinct()
+    return with_day.repartitionByRange("day", "run_id", "seq").distinct()
 
 
 def run_durations(lines: DataFrame) -> DataFrame:
@@ -240,7 +239,8 @@ def frequent_error_templates(lines: DataFrame, min_share: float = 0.01) -> DataF
     )
     per_day = counts.groupBy("day").agg(F.sum("n_lines").alias("day_lines"))
     return (
-        counts.join(per_day, "day")
+        # A row per calendar day: 3.7 million at most, from year 1 to 9999.
+        counts.join(F.broadcast(per_day), "day")
         .where(F.col("n_lines") >= F.col("day_lines") * min_share)
         .select("day", "template", "n_lines")
     )

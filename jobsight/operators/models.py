@@ -29,7 +29,7 @@ from jobsight.functions.reports import SUCCEEDED
 from jobsight.operators.logs import run_durations
 from jobsight.operators.reports import latest_fetches
 from jobsight.operators.runs import distinct_runs
-from jobsight.session import reliable_checkpoint
+from jobsight.session import MICROS_PER_HOUR, reliable_checkpoint, utc_date
 
 # ---------------------------------------------------------------- failure risk
 
@@ -48,8 +48,8 @@ def submission_features(runs: DataFrame, projects: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit("(null)")).alias(c) for c in CATEGORICAL],
         "submitted_at",
         F.coalesce(F.col("attempt"), F.lit(0)).cast("double").alias("attempt"),
-        F.hour(ts).cast("double").alias("hour"),
-        F.dayofweek(ts).cast("double").alias("dow"),
+        (F.floor(F.unix_micros(ts) / MICROS_PER_HOUR) % 24).cast("double").alias("hour"),
+        F.dayofweek(utc_date(ts)).cast("double").alias("dow"),
         F.when(F.col("tags").isNull(), 0).otherwise(F.size("tags")).cast("double").alias("n_tags"),
         F.coalesce(F.col("sla_minutes"), F.lit(-1.0)).alias("sla_minutes"),
     )
@@ -169,7 +169,7 @@ def diagnostics_clusters(raw_reports: DataFrame, k: int = DEFAULT_CLUSTERS, seed
     docs = docs.withColumn("text", masked)
     pipeline = Pipeline(
         stages=[
-            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}_]+", minTokenLength=2),
+            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}_]+"),
             StopWordsRemover(inputCol="tokens", outputCol="words"),
             HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14),
             IDF(inputCol="tf", outputCol="tfidf", minDocFreq=1),
@@ -186,7 +186,8 @@ def diagnostics_clusters(raw_reports: DataFrame, k: int = DEFAULT_CLUSTERS, seed
         .agg(F.sum("n").alias("cluster_size"), F.max(F.struct("n", F.col("line"))).alias("top"))
         .select("cluster", "cluster_size", F.col("top.line").alias("cluster_label"))
     )
-    return clustered.join(labels, "cluster").select(
+    # One row per cluster, so k at most.
+    return clustered.join(F.broadcast(labels), "cluster").select(
         "app_id", "final_status", "cluster", "cluster_size", "cluster_label", "diagnostics"
     )
 

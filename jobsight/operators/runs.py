@@ -122,13 +122,13 @@ def run_terminal_states(events: DataFrame) -> DataFrame:
     )
 
 
-def run_state_parts(events: DataFrame) -> DataFrame:
-    """Per run: ``first_id`` = min ``(seq, app_id)`` over info events with an
-    id, and ``end`` = min ``(seq, state)`` over terminal state events.
+def state_parts() -> list[F.Column]:
+    """``first_id`` = min ``(seq, app_id)`` over info events with an id, and
+    ``end`` = min ``(seq, state)`` over terminal state events.
 
     Both are ``min`` over structs: order-independent and idempotent, so
     parts computed from any split of the events (micro-batches, daily
-    loads, re-deliveries) combine with :func:`merge_state_parts` into the
+    loads, re-deliveries) combine with :func:`merged_parts` into the
     parts of the whole.
     """
     first_id = F.when(
@@ -137,12 +137,21 @@ def run_state_parts(events: DataFrame) -> DataFrame:
     ended = F.when(
         (F.col("kind") == "state") & L.is_terminal(F.col("state")), F.struct(F.col("seq"), F.col("state"))
     )
-    return events.groupBy("run_id").agg(F.min(first_id).alias("first_id"), F.min(ended).alias("end"))
+    return [F.min(first_id).alias("first_id"), F.min(ended).alias("end")]
+
+
+def merged_parts() -> list[F.Column]:
+    return [F.min("first_id").alias("first_id"), F.min("end").alias("end")]
+
+
+def run_state_parts(events: DataFrame) -> DataFrame:
+    """:func:`state_parts` of each run."""
+    return events.groupBy("run_id").agg(*state_parts())
 
 
 def merge_state_parts(parts: DataFrame) -> DataFrame:
     """Combine several rows of parts per run into one."""
-    return parts.groupBy("run_id").agg(F.min("first_id").alias("first_id"), F.min("end").alias("end"))
+    return parts.groupBy("run_id").agg(*merged_parts())
 
 
 def states_of(parts: DataFrame) -> DataFrame:

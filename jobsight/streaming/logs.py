@@ -54,7 +54,7 @@ def report_stream(spark: SparkSession, source_dir: str, files_per_trigger: int |
     return reader.parquet(source_dir)
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_query(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -91,7 +91,7 @@ def track_run_states(
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
             table.compact()
 
-    return _start(_launcher_events_stream(lines).writeStream.foreachBatch(upsert), checkpoint, available_now)
+    return start_query(_launcher_events_stream(lines).writeStream.foreachBatch(upsert), checkpoint, available_now)
 
 
 def track_verdicts(
@@ -115,7 +115,7 @@ def track_verdicts(
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
             table.compact()
 
-    return _start(_launcher_events_stream(lines).writeStream.foreachBatch(upsert), checkpoint, available_now)
+    return start_query(_launcher_events_stream(lines).writeStream.foreachBatch(upsert), checkpoint, available_now)
 
 
 def track_verdicts_and_reports(
@@ -149,7 +149,7 @@ def track_verdicts_and_reports(
             reports.compact(newest)
 
     evidence = _launcher_events_stream(lines).unionByName(fetches.select("app_id", "fetched_at", "body"), allowMissingColumns=True)
-    return _start(evidence.writeStream.foreachBatch(upsert), checkpoint, available_now)
+    return start_query(evidence.writeStream.foreachBatch(upsert), checkpoint, available_now)
 
 
 def error_alerts(
@@ -159,19 +159,16 @@ def error_alerts(
 
     De-duplication state holds the ``(run_id, seq)`` keys of ERROR lines
     seen so far (a small share of all lines); the project comes from a
-    stream-static join with the runs table.
+    stream-static join with the runs table. Repeated rows of that table repeat
+    a line like a second delivery does, so the same step removes both.
     """
-    projects = job_runs.dropDuplicates(["run_id"]).select("run_id", "project")
-    errors = (
-        lines.where(F.col("run_id").isNotNull() & (F.col("level") == "ERROR"))
-        .select("run_id", "seq", "ts", "line")
-        .dropDuplicates(["run_id", "seq"])
-    )
-    alerts = errors.join(projects, "run_id", "left").select(
-        "run_id", "seq", "ts", "project", F.split(F.col("line"), "\n", 2).getItem(0).alias("first_line")
+    errors = lines.where(F.col("run_id").isNotNull() & (F.col("level") == "ERROR")).select(
+        "run_id", "seq", "ts", F.split(F.col("line"), "\n", 2).getItem(0).alias("first_line")
     )
+    alerts = errors.join(job_runs.select("run_id", "project"), "run_id", "left").dropDuplicates(["run_id", "seq"])
+    alerts = alerts.select("run_id", "seq", "ts", "project", "first_line")
     writer = alerts.writeStream.outputMode("append").format("parquet").option("path", out_path)
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 def _timely(lines: DataFrame) -> DataFrame:
@@ -207,7 +204,7 @@ def hourly_line_counts(lines: DataFrame, out_path: str, checkpoint: str, availab
         F.col("n_errors").cast("long").alias("n_errors"),
     )
     writer = out.writeStream.outputMode("append").format("parquet").option("path", out_path)
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 def run_sessions(
@@ -234,7 +231,7 @@ def run_sessions(
     spark, before = lines.sparkSession, lines.sparkSession.conf.get(MERGE_BEFORE_SHUFFLE)
     spark.conf.set(MERGE_BEFORE_SHUFFLE, "true")  # a query keeps the settings it starts with
     try:
-        return _start(writer, checkpoint, available_now)
+        return start_query(writer, checkpoint, available_now)
     finally:
         spark.conf.set(MERGE_BEFORE_SHUFFLE, before)
 
@@ -264,4 +261,4 @@ def track_latest_reports(
         table.write(rows, batch_id)
 
     writer = best.writeStream.outputMode("update").foreachBatch(upsert)
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)

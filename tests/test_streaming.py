@@ -11,6 +11,7 @@ from jobsight.operators.logs import run_log_sessions
 from jobsight.sources.keyed_table import KeyedTable
 from jobsight.sources.tables import APP_REPORTS_RAW_SCHEMA, RUN_LOG_LINES_SCHEMA
 from jobsight.streaming import logs as S
+from jobsight.streaming.activity import run_activity, track_run_activity
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -103,3 +104,25 @@ def test_reports_and_lines_in_any_order_give_the_same_verdicts(spark, tmp_path,
         assert {tuple(r) for r in got.select(R.VERDICT_COLUMNS).collect()} == want
         times = {r.run_id: r.report_fetched_at for r in got.collect()}
         assert [times[k] and times[k].hour for k in range(1, 6)] == [1, 1, None, None, 3]
+
+
+def test_idle_runs_leave_the_live_table_and_late_lines_still_count(spark, tmp_path):
+    def event(run, seq, day, text, delay=0):
+        ts = T0 + dt.timedelta(days=day)
+        return run, seq, ts, "INFO", text, ts + dt.timedelta(hours=delay)
+
+    started, ended = "[info changed]state = RUNNING, appid = app_{}", "[state changed]state = FAILED, appid = app_{}"
+    late = event(1, 1, 0, started.format("first"), 72)
+    files = [
+        [event(1, 2, 0, started.format(1)), event(2, 1, 0, "no launcher line")],
+        [event(3, 1, 3, started.format(3)), event(2, 2, 3, "no launcher line")],
+        [late, event(1, 3, 0, ended.format(1), 2)],
+        [late, (4, 1, None, "INFO", started.format(4), T0)],
+    ]
+    source, path, ckpt = (str(tmp_path / n) for n in ("src", "table", "ckpt"))
+    for rows in files:
+        spark.createDataFrame(rows, RUN_LOG_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        track_run_activity(S.line_stream(spark, source, 1), path, ckpt, retire_every=2).awaitTermination()
+    got = {r.run_id: (r.app_id, r.terminal_state, r.idle, r.late_events) for r in run_activity(spark, path).collect()}
+    assert got == {1: ("app_first", "FAILED", True, 1), 3: ("app_3", None, False, 0), 4: ("app_4", None, None, 0)}
+    assert {r.run_id for r in KeyedTable(spark, path + "/live", ["run_id"]).batches().collect()} == {2, 3}
