@@ -62,39 +62,69 @@ def min_max(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _sketch(values: np.ndarray) -> np.ndarray:
+    """A byte of every signature value, a row for each set."""
+    return mix(values).astype(np.uint8).T
+
+
 def _describe(size: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             ids, sets = batch["doc_id"], shingle_sets(batch["text"], size)
             full = [k for k, s in enumerate(sets) if len(s)]
             bands: list = [[]] * len(sets)
+            sketches: list = [None] * len(sets)
             if full:
-                values = min_max([sets[k] for k in full]).reshape(BANDS, 4, -1)
+                values = min_max([sets[k] for k in full])
+                for k, sketch in zip(full, _sketch(values)):
+                    sketches[k] = sketch.tobytes()
+                values = values.reshape(BANDS, 4, -1)
                 keys = mix((values * _PLACE[:4, None]).sum(1) + np.arange(BANDS, dtype=np.uint64)[:, None]).view(np.int64).T
                 for k, row in zip(full, keys):
                     bands[k] = row
             alike = [hashlib.blake2b(s, digest_size=16).digest() if len(s) else b"%d" % k.as_py() if k.is_valid else b"" for k, s in zip(ids, sets)]
-            columns = [ids, pa.array(map(len, sets), pa.int64()), pa.array(alike, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "bands"])
+            columns = [ids, pa.array(map(len, sets), pa.int64()), pa.array(alike, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "bands", "sketch"])
 
     return describe
 
 
+def _likely_links(percent: int):
+    def likely_links(key: tuple, group: pa.Table) -> pa.Table:
+        """Links that connect all documents of a band which pairs with similar sketches connect."""
+        ids, tile = group["doc_id"].to_numpy(), group["tile"].to_numpy()
+        sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        apart, label, found = tile.min() != tile.max(), np.arange(len(ids)), []
+        for i in range(len(ids) - 1):
+            others = np.flatnonzero((label[i + 1 :] != label[i]) & ((tile[i + 1 :] != tile[i]) | (not apart))) + i + 1
+            for j in others[_alike(sketch[others], sketch[i], percent)]:
+                if label[i] != label[j]:
+                    found.append((ids[i], ids[j]))
+                    label[label == label[j]] = label[i]
+        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
+
+    return likely_links
+
+
+def _alike(sketches: np.ndarray, sketch: np.ndarray, percent: int) -> np.ndarray:
+    """Rules out only what is far below the threshold: a fifth is five standard deviations."""
+    return (sketches == sketch).mean(1) >= percent / 100 - 0.2
+
+
 def _links(size: int, percent: int):
     def links(key: tuple, group: pa.Table) -> pa.Table:
         """Links that connect all documents of a group which linked ones connect."""
         ids, tile = group["doc_id"].to_numpy(), group["tile"].to_numpy()
         sets = [s for batch in chunks(group.select(["text"]).combine_chunks().to_batches(), "text") for s in shingle_sets(batch["text"], size)]
         lengths = np.array([len(s) for s in sets])
-        sketch = np.concatenate([mix(min_max(sets[k : k + 500])).astype(np.uint8).T for k in range(0, len(sets), 500)])
+        sketch = np.concatenate([_sketch(min_max(sets[k : k + 500])) for k in range(0, len(sets), 500)])
         apart, label, found = tile.min() != tile.max(), np.arange(len(ids)), []
         for i in range(len(ids) - 1):
             likely = (label[i + 1 :] != label[i]) & (100 * np.minimum(lengths[i + 1 :], lengths[i]) >= percent * np.maximum(lengths[i + 1 :], lengths[i]))
             if apart:
                 likely &= tile[i + 1 :] != tile[i]
             others = np.flatnonzero(likely) + i + 1
-            # The sketch only rules out pairs that are far below the threshold.
-            for j in others[(sketch[others] == sketch[i]).mean(1) >= percent / 100 - 0.2]:
+            for j in others[_alike(sketch[others], sketch[i], percent)]:
                 if label[i] != label[j]:
                     common = lengths[i] + lengths[j] - len(np.union1d(sets[i], sets[j]))
                     if 100 * common >= percent * (lengths[i] + lengths[j] - common):
@@ -105,6 +135,12 @@ def _links(size: int, percent: int):
     return links
 
 
+def _in_tiles(rows: DataFrame) -> DataFrame:
+    """Each row with its tile, once for every pair of tiles (low and high) that it is compared in."""
+    rows = rows.withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    return rows.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}).drop("tiles", "other")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
     """Groups of documents whose shingle sets overlap by ``percent`` or more.
 
@@ -116,23 +152,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     repeat a doc_id are one node of the graph. A row without doc_id has no
     component and is kept.
 
-    Documents with equal sets are compared once. Those that share a band, also
-    through others, form a group; a large group is cut into tiles, and every
-    two tiles are compared in a task of their own.
+    Documents with equal sets are compared once. Those that share a band and
+    have similar sketches, also through others, form a group whose whole sets
+    are compared. A large band or group is cut into tiles, and every two tiles
+    are compared in a task of their own.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = reliable_checkpoint(docs.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, set_key binary, bands array<long>"))
+    sets = reliable_checkpoint(docs.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary"))
     classes = sets.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    bands = sets.where("doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")).select("doc_id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    groups = connected_components(bands.join(shared, "band").select("doc_id", "leader"), "doc_id", "leader")
-
-    groups = groups.join(sets.groupBy(F.col("doc_id").alias("node")).agg(F.max("n_shingles").alias("n")), "node")
+    distinct = sets.where("doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("bands", "sketch")).alias("s"))
+    bands = distinct.select("doc_id", F.xxhash64("set_key").alias("member"), F.explode("s.bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("leader"), F.bit_xor("member").alias("members")).where("n > 1")
+    # Close copies share many bands; those with the same documents are looked at once.
+    shared = shared.groupBy("n", "leader", "members").agg(F.min("band").alias("band")).select("band", F.ceil(F.col("n") / TILE_DOCS).cast("int").alias("tiles"))
+    likely = bands.drop("member").join(shared, "band").join(distinct.select("doc_id", "s.sketch"), "doc_id")
+    likely = _in_tiles(likely).groupBy("band", "low", "high").applyInArrow(_likely_links(percent), "a long, b long")
+
+    groups = connected_components(likely, "a", "b").withColumnRenamed("node", "id")
+    groups = groups.join(sets.groupBy(F.col("doc_id").alias("id")).agg(F.max("n_shingles").alias("n")), "id")
     tiles = F.ceil(F.greatest(F.sum("n") / TILE_SHINGLES, F.count("*") / TILE_DOCS)).cast("int")
     groups = groups.join(groups.groupBy("component").agg(tiles.alias("tiles")), "component")
-    groups = groups.select("node", "component", "tiles", F.pmod(F.xxhash64("node"), "tiles").cast("int").alias("tile"))
-    members = docs.join(groups, docs.doc_id == groups.node).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    members = members.select("doc_id", "text", "tile", "component", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+    members = _in_tiles(docs.join(groups, docs.doc_id == groups.id).select("doc_id", "text", "component", "tiles"))
     links = members.groupBy("component", "low", "high").applyInArrow(_links(shingle_words, percent), "a long, b long")
 
     linked = connected_components(links, "a", "b").withColumnRenamed("node", "first_id")
