@@ -24,8 +24,15 @@ from jobsight.session import fresh_path
 
 #: Hosts and paths with their verdicts; the longest that fits a URL decides.
 SITE_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
-#: Names of gambling, drug and advertising sites, blocked where no site rule decides.
-UNWANTED_SITES = ["ads-track.*", "casino-win.*", "cheap-pills.*", "free-bets.*"]
+#: Parts of host names by which unwanted sites are known, blocked where no site rule decides.
+#: With ``*`` they count within longer words too; others, such as "bets" in "alphabets", only between dots and hyphens.
+UNWANTED_SITES = {
+    "gambling": ["*casino*", "*gambling*", "*poker*", "*roulette*", "*jackpot*", "*betting*", "*sportsbook*", "bets", "slots", "bingo"],
+    "drugs": ["*viagra*", "*xanax*", "*tramadol*", "*steroids*", "cialis", "pills", "meds"],
+    "adult": ["*porn*", "*hentai*", "*camgirl*", "*erotic*", "adult", "sex", "xxx", "nude", "nudes", "escorts"],
+    "spam": ["*linkfarm*", "*backlinks*", "*clickbait*", "spam"],
+    "advertising": ["*adserver*", "*adservice*", "*adsystem*", "*doubleclick*", "*popunder*", "ads", "adverts", "banners"],
+}
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,9 +90,15 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     return dealt.select(*columns, F.lit(None).cast("int").alias("grown_shard"))
 
 
+def unwanted_site_rules() -> list[str]:
+    """UNWANTED_SITES as rules for hosts."""
+    names = [name for own in UNWANTED_SITES.values() for name in own]
+    return [rule for n in names for rule in ([n] if "*" in n else [f"{n}.*", f"{n}-*", f"*-{n}.*", f"*-{n}-*"])]
+
+
 def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by the site rules or else by the names of unwanted sites."""
-    rules = [(rule, verdict, 1) for rule, verdict in SITE_RULES] + [(rule, "block", 0) for rule in UNWANTED_SITES]
+    rules = [(rule, verdict, 1) for rule, verdict in SITE_RULES] + [(rule, "block", 0) for rule in unwanted_site_rules()]
     listed = F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), F.lit(v).alias("verdict"), F.lit(k).alias("rank")) for r, v, k in rules)))
     judged = judge_urls(spark.read.parquet(f"{base_dir}/pages.parquet"), spark.range(1).select(listed.alias("r")).select("r.*"))
     return judged.select("page_id", "host", "path", F.when(F.col("rank") == 1, F.col("rule")).alias("rule"), "verdict")

@@ -105,6 +105,16 @@ def test_url_rules(spark):
     assert {(r.host, r.path) for r in got if r.page_id == 2} == {("s.a.org", "/xyz")}
 
 
+def test_unwanted_sites_are_blocked_by_kind_of_name(spark, tmp_path):
+    # Made-up addresses.
+    blocked = ["https://grandcasino24.test", "http://www.spam-mill.test/a", "https://adult-films.test?x=1", "https://m.buy-pills-now.test/", "http://ads.news.test/b"]
+    allowed = ["https://news.test/casino/closes", "https://alphabets.test/", "http://antispam.test", "https://essex.test/pills", "https://downloads.test/ads-1"]
+    pages = [(k, url) for k, url in enumerate(blocked + allowed)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id: r.verdict for r in queries.page_url_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {k: "block" if url in blocked else "allow" for k, url in pages}
+
+
 def test_token_ids_equal_those_of_the_tokenizers_library():
     with open(TOKENIZER, encoding="utf-8") as file:
         definition = file.read()
