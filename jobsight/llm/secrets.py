@@ -1,9 +1,10 @@
 """Passwords, keys and tokens in texts.
 
-Three patterns find what is written like a secret. A battery of randomness
-tests finds the rest: long runs of key characters whose letters are spread as
-evenly, and follow each other as freely, as in random bytes written in hex,
-base 32, base 36 or base 64.
+Three patterns find what is written like a secret. The rest are runs of key
+characters that look like random bytes written in hex, base 32, base 36 or base 64.
+Such a run must pass a battery of randomness tests, and its characters must follow
+each other in a way that is far less likely in ordinary words. Both tests miss a
+fixed share of random runs at most, at every length and whatever other texts hold.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +32,23 @@ ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = byte_set((0x30, 0x39), (0x61, 0x66))
 
 KEY_CHARACTERS = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x2B, 0x2B), (0x2F, 0x2F), (0x5F, 0x5F), (0x2D, 0x2D))
-#: Shorter runs are never tested: chance alone makes many words look random.
-LEAST_LENGTH = 24
-#: Share of truly random runs among those that are dismissed as text, at most ...
-FALSE_DISMISSALS = 0.05
-#: ... and the limit that holds even where most runs are random and the share calls for a smaller one.
-LEAST_LIMIT = 0.01
+#: Shorter runs count as words, from which the order of characters in text is learned.
+LEAST_LENGTH = 16
+#: Share of random runs of any length that each of the two tests may take for text.
+MISSED = 0.01
+_MISSED_SIGMAS = 2.326
+#: Share of text among the runs reported as random, as long as MISSED allows it.
+FALSE_REPORTS = 0.05
+#: The least limit in bits, under the same condition: text follows the order of characters only roughly.
+LEAST_LIMIT = 10
+#: What is likely in these counts as likely in text, even if the words of the texts at hand have nothing like it.
+ORDINARY_WORDS = """
+the and that have with this from they would there their which people about other after first these because through between
+International government information development different understanding University something HTTP JSON NATO README getValue setName toString isEmpty fileName userId
+der die und nicht eine sich auch werden Gesellschaft Schifffahrt Entwicklung zwischen Wissenschaft Dampf Donau durch haben
+les des que dans pour avec sont cette mais comme gouvernement toujours entre aussi beaucoup los las una para como pero
+desarrollo nosotros cuando tambien sobre this-is-a-page state-of-the-art rather-long-name some_long_name 2024 1999 v2 mp3
+"""
 
 _DIGITS, _UPPER, _LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ENCODINGS = [
@@ -85,40 +98,112 @@ def randomness(run: str) -> float:
     return min(1.0, 4 * min(_normal_tail(even), mixed, 2 * _normal_tail(abs(changes - mean) / spread), 2 * _normal_tail(abs(serial) * math.sqrt(n - 1))))
 
 
-def _weight(length: int) -> float:
-    """Short runs give the tests little to go by, so they are dismissed more readily."""
-    return (LEAST_LENGTH / length) ** 2
-
-
 def _long_runs(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray, least: int) -> list[tuple[int, int]]:
     begins, ends = runs(data, offsets, wanted)
     long = ends - begins >= least
     return list(zip(begins[long].tolist(), ends[long].tolist()))
 
 
-def dismissal_limit(docs: DataFrame) -> float:
-    """The limit for p-value / weight up to which a run counts as text.
-
-    A weighted Benjamini-Hochberg procedure over the long runs of all texts.
-    Runs are counted in steps of a hundredth of a power of ten, so only counts
-    come to the driver: 3,000 at most.
+_KEYS = _DIGITS + _UPPER + _LOWER + "+/_-"
+_CODE = np.zeros(256, np.int64)
+_CODE[np.frombuffer(_KEYS.encode(), np.uint8)] = np.arange(len(_KEYS))
+#: Digit, capital, small letter or mark; and the character without its case.
+_SORT = np.array([0] * 10 + [1] * 26 + [2] * 26 + [3] * 4)
+_PLAIN = np.array([*range(36), *range(10, 36), *range(36, 40)])
+
+
+def _pairs(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How often each key character follows each other one within words."""
+    begins, ends = runs(data, offsets, KEY_CHARACTERS)
+    word = np.repeat(np.where(ends - begins < LEAST_LENGTH, np.arange(len(begins)), -1), ends - begins)
+    code = _CODE[data[KEY_CHARACTERS[data]]]
+    together = (word[1:] == word[:-1]) & (word[1:] >= 0)
+    return np.bincount((code[:-1] * len(_KEYS) + code[1:])[together], minlength=len(_KEYS) ** 2)
+
+
+def _chances(pairs: np.ndarray) -> np.ndarray:
+    """The chance of each character after each other one: that of its sort, times that of its choice within the sort."""
+    pairs = pairs.reshape(len(_KEYS), len(_KEYS))
+    sorts, plain = np.ones((4, 4)), np.full((40, 40), 0.5)
+    np.add.at(sorts, (_SORT[:, None], _SORT[None, :]), pairs)
+    np.add.at(plain, (_PLAIN[:, None], _PLAIN[None, :]), pairs)
+    sorts /= sorts.sum(1, keepdims=True)
+    for part in (slice(0, 10), slice(10, 36), slice(36, 40)):
+        plain[:, part] /= plain[:, part].sum(1, keepdims=True)
+    return sorts[_SORT[:, None], _SORT[None, :]] * plain[_PLAIN[:, None], _PLAIN[None, :]]
+
+
+def _text_bits(pairs: np.ndarray) -> np.ndarray:
+    """Bits that each character takes after each other one in text, learned half from ``pairs`` and half from ORDINARY_WORDS."""
+    return -np.log2((_chances(pairs) + _chances(_pairs(*text_bytes(pa.array([ORDINARY_WORDS]))))) / 2)
+
+
+@dataclass
+class RandomRuns:
+    """Tells random runs from text; ``limit`` is how many bits longer they must be as text than as random characters."""
+
+    bits: np.ndarray
+    limit: float = 0.0
+
+    def __post_init__(self) -> None:
+        # Per encoding: mean and variance of a character's excess over random ones, and covariance with the next.
+        self.moments = []
+        for alphabet in ENCODINGS:
+            own = _CODE[np.frombuffer(alphabet.encode(), np.uint8)]
+            excess = self.bits[np.ix_(own, own)] - math.log2(len(alphabet))
+            self.moments.append((excess.mean(), excess.var(), float(np.mean(excess.mean(0) * excess.mean(1)) - excess.mean() ** 2)))
+
+    def evidence(self, run: bytes) -> tuple[float, float]:
+        """Bits that the run takes more as text than as random characters, and what all but MISSED of random runs of its length reach."""
+        own, n = set(run.decode()), len(run) - 1
+        k = next((k for k, a in enumerate(ENCODINGS) if own <= set(a)), None)
+        if k is None:
+            return -math.inf, 0.0
+        code, (mean, variance, next_one) = _CODE[np.frombuffer(run, np.uint8)], self.moments[k]
+        spread = math.sqrt(max(0.0, n * variance + 2 * (n - 1) * next_one))
+        return float(self.bits[code[:-1], code[1:]].sum()) - n * math.log2(len(ENCODINGS[k])), n * mean - _MISSED_SIGMAS * spread
+
+    def is_random(self, run: bytes) -> bool:
+        found, reached = self.evidence(run)
+        return found >= min(self.limit, reached) and randomness(run.decode()) > MISSED
+
+
+def learn_random_runs(docs: DataFrame) -> RandomRuns:
+    """The order of characters in the texts' words, and the limit that keeps text among the reported runs to FALSE_REPORTS.
+
+    Text takes b bits more than random characters with a chance of 2^-b at most, so
+    the limit is that of a Benjamini-Hochberg procedure over all different long runs. Only
+    counts come to the driver: of pairs of characters, and of runs by whole bits.
     """
 
-    def tested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(_KEYS) ** 2, np.int64)
+        for batch in chunks(batches, "text"):
+            counts += _pairs(*text_bytes(batch["text"]))
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["pair", "n"])
+
+    pairs = np.zeros(len(_KEYS) ** 2)
+    for row in docs.select("text").mapInArrow(paired, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        pairs[row.pair] += row.n
+    judge = RandomRuns(_text_bits(pairs))
+
+    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             data, offsets = text_bytes(batch["text"])
-            found = [(a, b, randomness(data[a:b].tobytes().decode())) for a, b in _long_runs(data, offsets, KEY_CHARACTERS, LEAST_LENGTH)]
-            steps = [math.ceil(100 * math.log10(max(1e-28, p / _weight(b - a)))) for a, b, p in found]
-            yield pa.RecordBatch.from_arrays([pa.array(steps, pa.int64()), pa.array([_weight(b - a) for a, b, _ in found], pa.float64())], ["step", "weight"])
+            found = [data[a:b].tobytes() for a, b in _long_runs(data, offsets, KEY_CHARACTERS, LEAST_LENGTH)]
+            bits = [min(200, math.floor(max(0.0, judge.evidence(run)[0]))) for run in found]
+            bits = [b if b and randomness(run.decode()) > MISSED else 0 for b, run in zip(bits, found)]
+            yield pa.RecordBatch.from_arrays([pa.array(bits, pa.int64()), pa.array(found, pa.binary())], ["bits", "run"])
 
-    counts = docs.select("text").mapInArrow(tested, "step long, weight double").groupBy("step").agg(F.count("*").alias("n"), F.sum("weight").alias("weight")).collect()
-    total, weight = sum(r.n for r in counts), sum(r.weight for r in counts)
-    limit, below = LEAST_LIMIT, 0
-    for row in sorted(counts):
-        below += row.n
-        if 10 ** (row.step / 100) * weight / total <= FALSE_DISMISSALS * below / total:
-            limit = max(limit, 10 ** (row.step / 100))
-    return limit
+    different = docs.select("text").mapInArrow(weighed, "bits long, run binary").select("bits", F.xxhash64("run")).distinct()
+    counts = {r.bits: r["count"] for r in different.groupBy("bits").count().collect()}
+    total, reported, limit = sum(counts.values()), 0, math.inf
+    for bits in sorted(counts, reverse=True):
+        reported += counts[bits]
+        if total * 2.0**-bits <= FALSE_REPORTS * reported:
+            limit = bits
+    return RandomRuns(judge.bits, max(limit, LEAST_LIMIT))
 
 
 def spans_of(text: bytes, random: list[tuple[int, int]], hexes: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
@@ -135,13 +220,13 @@ def spans_of(text: bytes, random: list[tuple[int, int]], hexes: list[tuple[int,
 
 def _scan(docs: DataFrame, columns: str, result) -> DataFrame:
     """``docs`` with columns that ``result`` makes of the texts and their spans in bytes."""
-    limit = dismissal_limit(docs)
+    judge = learn_random_runs(docs)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             data, offsets = text_bytes(batch["text"])
             by_text: dict[str, dict[int, list]] = {"hex": {}, "random": {}}
-            random = [(a, b) for a, b in _long_runs(data, offsets, KEY_CHARACTERS, LEAST_LENGTH) if randomness(data[a:b].tobytes().decode()) / _weight(b - a) > limit]
+            random = [(a, b) for a, b in _long_runs(data, offsets, KEY_CHARACTERS, LEAST_LENGTH) if judge.is_random(data[a:b].tobytes())]
             for kind, found in (("hex", _long_runs(data, offsets, HEX, 32)), ("random", random)):
                 for a, b in found:
                     k = int(np.searchsorted(offsets, a, "right")) - 1
@@ -159,8 +244,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     Starts and ends count code points, the end being exclusive. The kinds are
     assign (a value given to a name like "password" or "token"), access (a key
     id that begins with AKIA), hex (32 or more lower-case hex digits) and random
-    (a run of key characters that passes the randomness tests and overlaps no
-    other span). A null or empty text has none. A column named secrets is
+    (a run of 16 or more key characters that looks random and overlaps no other
+    span). A null or empty text has none. A column named secrets is
     replaced, all others stay.
     """
 
