@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.llm.decontamination import benchmark_hits
-from jobsight.llm.language import UNKNOWN, learn_languages, predict_language
+from jobsight.llm.language import in_learned_languages, learn_languages
 from jobsight.llm.near_duplicates import near_duplicates
 from jobsight.llm.packing import pack_documents
 from jobsight.llm.secrets import redact_secrets
@@ -21,8 +21,8 @@ from jobsight.session import fresh_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without any letter, whose language nothing can tell."""
-    return predict_language(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Drop noise and documents in none of the labelled languages; without labels, only those without any letter."""
+    return in_learned_languages(docs, learn_languages(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

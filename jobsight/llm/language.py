@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsight.llm.words import LOWER, added, chunks, text_bytes, with_columns
+from jobsight.llm.words import LOWER, added, byte_set, chunks, runs, text_bytes, with_columns
 
 UNKNOWN = "und"
 #: Labelled documents that each language is learned from, at most.
@@ -24,6 +24,10 @@ DOCUMENTS_PER_LANGUAGE = 400
 #: Different bytes that are told apart; rarer ones share symbol 0, which also precedes every text.
 SYMBOLS = 64
 DEPTH = 3
+#: A text is in none of the learned languages if it is so many times as strange as nine tenths of the labelled texts.
+STRANGE = 2.5
+_LETTERS = byte_set((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
+_LETTERS_AND_DIGITS = _LETTERS | byte_set((0x30, 0x39))
 
 
 def _symbols(data: np.ndarray, offsets: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,6 +91,26 @@ class ContextTrees:
                 out[k, full] = np.add.reduceat(np.append(self.bits[k][at], np.float32(0)), edges, dtype=np.float64)[::2]
         return out
 
+    def strangeness(self, data: np.ndarray, offsets: np.ndarray, language: np.ndarray) -> np.ndarray:
+        """Bits per byte of each text's median word in its language, less for few words, which tell little.
+
+        Words have a letter. Keys and the like in a text so count no more than other
+        words; numbers and marks, as in tables, do not count. NaN without words.
+        """
+        s, begins = _symbols(data, offsets, self.symbol)
+        at = np.arange(len(data)) + np.repeat(begins - offsets[:-1], np.diff(offsets))
+        place = self.row[s[at - 3] * SYMBOLS**2 + s[at - 2] * SYMBOLS + s[at - 1]] * SYMBOLS + s[at]
+        sums = np.append(0, np.cumsum(self.bits[np.repeat(language, np.diff(offsets)), place], dtype=np.float64))
+        first, end = runs(data, offsets, _LETTERS_AND_DIGITS)
+        letters = np.append(0, np.cumsum(_LETTERS[data]))
+        first, end = first[letters[end] > letters[first]], end[letters[end] > letters[first]]
+        bits, text = (sums[end] - sums[first]) / (end - first), np.searchsorted(offsets, first, "right") - 1
+        words = np.bincount(text, minlength=len(begins))
+        middle, some = np.cumsum(words) - words + (words - 1) // 2, words > 0
+        out = np.full(len(begins), np.nan)
+        out[some] = bits[np.lexsort((bits, text))][middle[some]] / (1 + 1 / np.sqrt(words[some]))
+        return out
+
 
 def _escape(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """Chances in contexts with these counts; the number of different symbols seen weighs the escape."""
@@ -142,3 +166,36 @@ def predict_language(docs: DataFrame, trees: ContextTrees) -> DataFrame:
             yield with_columns(batch, lang_pred=pa.array(names, pa.string()), score=pa.array(score, pa.float64()))
 
     return docs.mapInArrow(predict, added(docs.schema, "lang_pred string, score double"))
+
+
+def in_learned_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the learned languages; where none was learned, all with a letter.
+
+    ``docs`` has text and lang. Noise and other languages are told by their
+    strangeness: more than STRANGE times that of nine tenths of all texts which
+    are labelled with the same language.
+    """
+    if not trees.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    shared = docs.sparkSession.sparkContext.broadcast(trees)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text"):
+            data, offsets = text_bytes(batch["text"])
+            best = shared.value.code_lengths(data, offsets).argmin(0)
+            strange = shared.value.strangeness(data, offsets, best)
+            strange[[not has_letter(t.as_py()) for t in batch["text"]]] = np.nan
+            yield with_columns(batch, _language=pa.array(np.array(shared.value.languages, object)[best], pa.string()), _strange=pa.array(strange, pa.float64(), from_pandas=True))
+
+    def judged(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(judge, added(rows.schema, "_language string, _strange double")).where("_strange is not null")
+
+    # Counted in steps of a twentieth of a bit, so only counts come to the driver.
+    steps = judged(docs.select("text", "lang")).where("lang = _language").groupBy("lang", F.ceil(F.col("_strange") * 20).alias("step")).count().collect()
+    limit = F.lit(float("inf"))
+    for lang in {r.lang for r in steps}:
+        own = sorted((r.step, r["count"]) for r in steps if r.lang == lang)
+        reached = np.cumsum([n for _, n in own])
+        usual = own[int(np.searchsorted(reached, 0.9 * reached[-1]))][0] / 20
+        limit = F.when(F.col("_language") == lang, STRANGE * usual).otherwise(limit)
+    return judged(docs).where(F.col("_strange") <= limit).select(docs.columns)
