@@ -121,7 +121,7 @@ def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     found = find_licenses(docs, learn_licenses(docs))
     families = F.array_sort(F.array_distinct("licenses.family"))
-    return found.select("doc_id", F.array_join(families, ",").alias("families"), F.size("licenses").cast("long").alias("n_paragraphs"), "licenses")
+    return found.select("doc_id", F.array_join(families, ",").alias("families"), F.size(F.array_distinct("licenses.paragraph")).cast("long").alias("n_paragraphs"), "licenses")
 
 
 def vector_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
