@@ -62,6 +62,8 @@ def stripped_col(statement: Column) -> Column:
 # Table names: identifiers, backtick names and ${...} references, dotted.
 _PART = r"(?:`[^`]*`|\$\{[^}]*\}|[A-Za-z0-9_]+)+"
 TABLE_NAME = rf"({_PART}(?:\s*\.\s*{_PART})*)"
+#: A statement that names the database of the unqualified tables after it.
+USE_STATEMENT = rf"(?i)^\s*use\s+{TABLE_NAME}\s*$"
 _WRITES = re.compile(
     rf"\b(?:insert\s+overwrite\s+table|insert\s+into\s+table|insert\s+into|create\s+table(?:\s+if\s+not\s+exists)?)\s+{TABLE_NAME}",
     re.IGNORECASE,
@@ -77,6 +79,16 @@ def normalise_table_name(name: str) -> str:
     return "".join(p if p.startswith("${") else p.lower() for p in _REF.split(name))
 
 
+@pandas_udf(_S)
+def _table_name(names: pd.Series) -> pd.Series:
+    return names.map(normalise_table_name, na_action="ignore")
+
+
+def table_name_col(name: Column) -> Column:
+    """:func:`normalise_table_name` for a column of names."""
+    return _table_name(name)
+
+
 def table_refs(statement: str | None) -> list[dict]:
     """Each table a cleaned statement reads or writes: ``table_name``, ``access`` and whether it ``inserts``."""
     if not statement:

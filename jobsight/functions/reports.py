@@ -39,8 +39,9 @@ SUCCEEDED = "SUCCEEDED"
 
 def is_json_object(body: Column) -> Column:
     """True when the body is one JSON object and nothing else; ``{}`` counts."""
-    # The first test stops at the end of the object, the second sees what follows it.
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    # The first test stops at the end of the object. Text after it, even one that closes
+    # the list of the second test, leaves that list without its last element.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
     return F.coalesce(F.json_object_keys(body).isNotNull() & alone, F.lit(False))
 
 

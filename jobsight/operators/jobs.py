@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsight.functions import columns as C
@@ -183,6 +183,17 @@ def script_table_refs(sql_scripts: DataFrame) -> DataFrame:
     return refs.select("script_id", "stmt_no", F.col("r.table_name").alias("table_name"), F.col("r.access").alias("access")).distinct()
 
 
+def qualified_table_refs(sql_scripts: DataFrame) -> DataFrame:
+    """``script_id, table_name, access`` of each script, unqualified tables in the database that its last ``USE`` names."""
+    clean = script_statements(sql_scripts).withColumn("statement", C.stripped_col(F.col("statement")))
+    used = F.regexp_extract("statement", C.USE_STATEMENT, 1)
+    before = Window.partitionBy("script_id").orderBy("stmt_no").rowsBetween(Window.unboundedPreceding, -1)
+    scoped = clean.withColumn("used", C.table_name_col(F.when(used != "", used))).withColumn("database", F.last("used", ignorenulls=True).over(before))
+    refs = scoped.select("script_id", "database", F.explode(C.table_refs_col(F.col("statement"))).alias("r"))
+    name = F.when(F.col("r.table_name").contains("."), F.col("r.table_name")).otherwise(F.concat_ws(".", "database", "r.table_name"))
+    return refs.select("script_id", name.alias("table_name"), "r.access").distinct()
+
+
 def lineage_edges(table_refs: DataFrame) -> DataFrame:
     """``(table_name, upstream)``: within a statement, writes depend on reads."""
     w = table_refs.where(F.col("access") == "write").select("script_id", "stmt_no", F.col("table_name"))

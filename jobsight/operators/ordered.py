@@ -13,8 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
+
+from jobsight.session import reliable_checkpoint
 
 DAY_US = 86_400 * 1_000_000
 
@@ -31,11 +34,12 @@ def with_previous(
     """Add ``out_col``: ``value_col`` of the previous row within ``keys``.
 
     Rows are ordered by ``(time_col, tie_col)``; ``time_col`` must be a
-    non-null timestamp and ``(keys, time_col, tie_col)`` unique. The first
-    row of a group gets null.
+    timestamp or a whole number, never null, and ``(keys, time_col, tie_col)``
+    unique. ``bucket_us`` is in microseconds or in units of the number. The
+    first row of a group gets null.
     """
     keys = list(keys)
-    us = F.unix_micros(F.col(time_col))
+    us = F.unix_micros(time_col) if isinstance(df.schema[time_col].dataType, TimestampType) else F.col(time_col).cast("long")
     staged = df.withColumn("_bucket", F.floor(us / bucket_us)).withColumn("_order", F.struct(us.alias("us"), F.col(tie_col)))
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("_order")
     staged = staged.withColumn("_prev", F.lag(value_col).over(in_bucket)).withColumn(
@@ -50,3 +54,19 @@ def with_previous(
     return joined.withColumn(out_col, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))).drop(
         "_bucket", "_order", "_prev", "_first", "_carry"
     )
+
+
+def with_position(df: DataFrame, order: Sequence[Column], out_col: str) -> DataFrame:
+    """Add ``out_col``: each row's position from 1 in the order of the whole table.
+
+    Rows are dealt out by ranges of ``order``, which must leave no ties, and
+    numbered within their range; only the ranges' sizes are added up in one place.
+    The number of ranges is that of shuffle partitions.
+    """
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Range limits come from a sample, so which range a row is in must be written down.
+    dealt = reliable_checkpoint(df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()))
+    before = F.sum("count").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    before = dealt.groupBy("_range").count().select("_range", F.coalesce(before, F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return dealt.withColumn(out_col, place).join(F.broadcast(before), "_range").withColumn(out_col, F.col(out_col) + F.col("_before")).drop("_range", "_before")

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from jobsight.functions import launcher as L
 from jobsight.functions.reports import SUCCEEDED
+from jobsight.operators.ordered import with_previous
 from jobsight.operators.reports import latest_fetches
 
 
@@ -122,6 +123,29 @@ def run_terminal_states(events: DataFrame) -> DataFrame:
     )
 
 
+#: How far along each state is; a run never goes back. Of the last four it keeps the first.
+STATE_RANKS = {"UNKNOWN": 0, "CONNECTED": 1, "SUBMITTED": 2, "RUNNING": 3} | dict.fromkeys(L.TERMINAL_STATES, 4)
+#: Lines of a run that are put in order together.
+LINES_TOGETHER = 100_000
+
+
+def illegal_steps(lines: DataFrame) -> DataFrame:
+    """Runs whose launcher events come in an impossible order, with the first such step.
+
+    A step leads from one event to the next by ``seq``. It is illegal when the
+    state falls back or when one ending state follows another. Events with
+    other states are passed over. A long run is spread over tasks: its lines are
+    put in order block by block, and each block hands its last state on.
+    """
+    events = launcher_rows(lines).where(F.col("state").isin(*STATE_RANKS)).select("run_id", "seq", "state").distinct()
+    steps = with_previous(events, ["run_id"], "seq", "state", "state", "before", LINES_TOGETHER)
+    ranks = F.create_map(*(F.lit(x) for pair in STATE_RANKS.items() for x in pair))
+    rank, rank_before = ranks[F.col("state")], ranks[F.col("before")]
+    illegal = steps.where((rank < rank_before) | (L.is_terminal(F.col("before")) & (F.col("state") != F.col("before"))))
+    first = F.min(F.struct("seq", F.col("before").alias("from_state"), F.col("state").alias("to_state"))).alias("first")
+    return illegal.groupBy("run_id").agg(first, F.count("*").alias("n_illegal")).select("run_id", "first.*", "n_illegal")
+
+
 def state_parts() -> list[F.Column]:
     """``first_id`` = min ``(seq, app_id)`` over info events with an id, and
     ``end`` = min ``(seq, state)`` over terminal state events.

@@ -14,7 +14,10 @@ from __future__ import annotations
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from jobsight.functions.registered import register_functions
+from jobsight.operators.ordered import with_position
 from jobsight.operators.quantiles import exact_percentiles
 from jobsight.plans.sqljob import run_sql
 from jobsight.session import fresh_path
@@ -134,3 +137,45 @@ def hql_distribute_sort(spark: SparkSession, base_dir: str, location: str | None
 def lenient_sql_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
     """Division by zero and bad casts give NULL under job defaults."""
     return _run(spark, base_dir, "lenient_defaults", ("orders",))
+
+
+def hql_bucketed_join(spark: SparkSession, base_dir: str, location: str | None = None, buckets: int = 16) -> DataFrame:
+    """Orders and line items stored in buckets by order key, joined without a shuffle."""
+    location = location or fresh_path(spark, "hql_bucketed_join")
+    return _run(spark, base_dir, "bucketed_join", ("orders", "lineitem"), {"location": location, "buckets": str(buckets)})
+
+
+def hql_aggregate_function(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average discount per supplier, weighted by price, by the registered aggregate ``wmean``."""
+    register_functions(spark)
+    return _run(spark, base_dir, "aggregate_function", ("lineitem",))
+
+
+def error_notice_throttle(spark: SparkSession, base_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """At most one error notice per project and half hour, by the registered table function ``throttle``."""
+    register_functions(spark)
+    return _run(spark, base_dir, "error_notices", ("run_log_lines", "job_runs"), {"pause_minutes": str(int(pause_minutes))})
+
+
+def nation_month_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders per nation and month, with zeros where nothing was ordered."""
+    return _run(spark, base_dir, "nation_month_orders", ("nation", "customer", "orders"))
+
+
+def customer_segments(spark: SparkSession, base_dir: str, grades: int = 5) -> DataFrame:
+    """Customers graded into fifths by how recently, how often and for how much they ordered.
+
+    The SQL job adds up each customer's orders. The grades are those of ``NTILE``
+    over all customers, which would sort them all in one task; here they come from
+    positions that are found range by range.
+    """
+    customers = _run(spark, base_dir, "customer_totals", ("orders",))
+    n = customers.count()
+    size, larger = divmod(n, grades)
+    for column, grade in (("last_order", "recency"), ("n_orders", "frequency"), ("total", "spending")):
+        customers = with_position(customers, [F.col(column).desc_nulls_last(), F.col("o_custkey")], grade)
+        # The first groups have one customer more than the others.
+        place, in_larger = F.col(grade) - 1, larger * (size + 1)
+        group = F.when(place < in_larger, F.floor(place / (size + 1))).otherwise(larger + F.floor((place - in_larger) / max(size, 1)))
+        customers = customers.withColumn(grade, (group + 1).cast("int"))
+    return customers

@@ -132,3 +132,63 @@ LEFT JOIN (
   SELECT l_orderkey, count(*) AS n,
     sum(CAST(l_extendedprice AS DECIMAL(18,2)) * (1 - CAST(l_discount AS DECIMAL(4,2))) * (1 + CAST(l_tax AS DECIMAL(4,2)))) AS lines
   FROM lineitem GROUP BY l_orderkey) ON l_orderkey = k"""
+
+BUCKETED_JOIN_SQL = """
+SELECT o_orderkey, l_linenumber, l_quantity,
+  CAST(date_diff('day', CAST(o_orderdate AS DATE), CAST(l_shipdate AS DATE)) AS INT) AS days_to_ship
+FROM orders JOIN lineitem ON o_orderkey = l_orderkey
+"""
+
+AGGREGATE_FUNCTION_SQL = """
+SELECT l_suppkey, COUNT(*) AS n_lines,
+  SUM(l_discount * l_extendedprice) / NULLIF(SUM(CASE WHEN l_discount IS NOT NULL THEN l_extendedprice END), 0) AS avg_discount
+FROM lineitem GROUP BY l_suppkey
+"""
+
+# Follows each project's notices from one to the first error half an hour later.
+ERROR_NOTICES_SQL = """
+WITH RECURSIVE e AS (
+  SELECT l.*, r.project,
+    row_number() OVER (PARTITION BY r.project ORDER BY l.ts, l.run_id, l.seq) AS rn,
+    COUNT(*) OVER (PARTITION BY r.project) AS n
+  FROM (SELECT DISTINCT run_id, seq, ts FROM run_log_lines WHERE level = 'ERROR' AND ts IS NOT NULL) l
+  LEFT JOIN (SELECT DISTINCT run_id, project FROM job_runs) r USING (run_id)
+),
+following AS (
+  SELECT a.project, a.rn, MIN(b.rn) AS next
+  FROM e a JOIN e b ON a.project IS NOT DISTINCT FROM b.project AND b.ts >= a.ts + INTERVAL 30 MINUTE
+  GROUP BY a.project, a.rn
+),
+notices AS (
+  SELECT DISTINCT project, CAST(1 AS BIGINT) AS rn FROM e
+  UNION ALL
+  SELECT f.project, f.next FROM notices n JOIN following f ON n.project IS NOT DISTINCT FROM f.project AND n.rn = f.rn
+)
+SELECT e.run_id, e.seq, e.ts, e.project, COALESCE(f.next, e.n + 1) - e.rn - 1 AS n_held_back
+FROM notices n
+JOIN e ON n.project IS NOT DISTINCT FROM e.project AND n.rn = e.rn
+LEFT JOIN following f ON f.project IS NOT DISTINCT FROM e.project AND f.rn = e.rn
+"""
+
+NATION_MONTH_ORDERS_SQL = """
+WITH months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', MIN(o_orderdate)), date_trunc('month', MAX(o_orderdate)), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM orders
+)
+SELECT n_nationkey, n_name, month, COUNT(o_orderkey) AS n_orders, COALESCE(SUM(CAST(o_totalprice AS DECIMAL(18, 2))), 0) AS total
+FROM nation CROSS JOIN months
+LEFT JOIN (orders JOIN customer ON o_custkey = c_custkey) ON c_nationkey = n_nationkey AND date_trunc('month', o_orderdate) = month
+GROUP BY ALL
+"""
+
+CUSTOMER_SEGMENTS_SQL = """
+WITH c AS (
+  SELECT o_custkey, MAX(o_orderdate) AS last_order, COUNT(*) AS n_orders, SUM(CAST(o_totalprice AS DECIMAL(18, 2))) AS total
+  FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL GROUP BY o_custkey
+)
+SELECT *,
+  NTILE(5) OVER (ORDER BY last_order DESC, o_custkey) AS recency,
+  NTILE(5) OVER (ORDER BY n_orders DESC, o_custkey) AS frequency,
+  NTILE(5) OVER (ORDER BY total DESC NULLS LAST, o_custkey) AS spending
+FROM c
+"""

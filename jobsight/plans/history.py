@@ -21,6 +21,8 @@ from jobsight.operators import logs as LG
 from jobsight.operators import outcomes as O
 from jobsight.operators import reports as RP
 from jobsight.operators import runs as R
+from jobsight.operators.queue_users import shared_users, summarise_queue_users
+from jobsight.operators.report_fields import report_fields
 from jobsight.session import fresh_path
 from jobsight.sources.keyed_table import KeyedTable
 from jobsight.sources.tables import RUN_LOG_LINES_SCHEMA, read_table, table_path
@@ -58,6 +60,11 @@ def run_terminal_states(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.run_terminal_states(R.launcher_rows(_lines(spark, base_dir)))
 
 
+def illegal_event_steps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs whose launcher events come in an impossible order, such as a state after the end."""
+    return R.illegal_steps(_lines(spark, base_dir))
+
+
 def run_verdicts_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Verdicts where an existing application report decides."""
     return R.run_verdicts(_lines(spark, base_dir), _reports(spark, base_dir), strict=True)
@@ -281,3 +288,15 @@ def failure_signals(spark: SparkSession, base_dir: str) -> DataFrame:
 def verdict_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """How each run's verdict changed as log lines and reports arrived."""
     return O.verdict_history(_lines(spark, base_dir), _reports(spark, base_dir))
+
+
+def report_field_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every field that application reports ever carried, with its types and first and last appearance."""
+    return report_fields(_reports(spark, base_dir))
+
+
+def queue_shared_users(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Users that any two queues had in common within a week, estimated from a stored summary per queue and day."""
+    out_path = out_path or fresh_path(spark, "queue_users")
+    summarise_queue_users(_reports(spark, base_dir)).write.mode("overwrite").parquet(out_path)
+    return shared_users(spark.read.parquet(out_path))

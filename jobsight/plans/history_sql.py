@@ -643,3 +643,37 @@ changes AS (
   SELECT * FROM judged QUALIFY verdict IS DISTINCT FROM lag(verdict) OVER (PARTITION BY run_id ORDER BY t)
 )
 SELECT run_id, t AS valid_from, lead(t) OVER (PARTITION BY run_id ORDER BY t) AS valid_to, verdict FROM changes"""
+
+ILLEGAL_EVENT_STEPS_SQL = (
+    "WITH "
+    + _EVENTS
+    + r""",
+ranked AS (
+  SELECT run_id, seq, state,
+    CASE state WHEN 'UNKNOWN' THEN 0 WHEN 'CONNECTED' THEN 1 WHEN 'SUBMITTED' THEN 2 WHEN 'RUNNING' THEN 3 ELSE 4 END AS place
+  FROM ev WHERE state IN ('UNKNOWN', 'CONNECTED', 'SUBMITTED', 'RUNNING', 'FINISHED', 'FAILED', 'KILLED', 'LOST')
+),
+steps AS (
+  SELECT *, lag(state) OVER w AS from_state, lag(place) OVER w AS from_place FROM ranked WINDOW w AS (PARTITION BY run_id ORDER BY seq)
+)
+SELECT run_id, MIN(seq) AS seq, arg_min(from_state, seq) AS from_state, arg_min(state, seq) AS to_state, COUNT(*) AS n_illegal
+FROM steps WHERE place < from_place OR (place = 4 AND from_place = 4 AND state <> from_state)
+GROUP BY run_id
+"""
+)
+
+# json_tree lists the values at all depths, with paths like $.extra.labels[0].
+REPORT_FIELDS_SQL = r"""
+WITH fetches AS (
+  SELECT DISTINCT app_id, fetched_at, body FROM app_reports_raw
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+),
+found AS (
+  SELECT DISTINCT f.app_id, f.fetched_at, f.body,
+    regexp_replace(regexp_replace(replace(t.fullkey, '"', ''), '\[\d+\]', '[]', 'g'), '^\$\.', '') AS path,
+    CASE t.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'list'
+      WHEN 'NULL' THEN 'null' ELSE 'number' END AS type
+  FROM fetches f, json_tree(f.body) t WHERE t.fullkey <> '$'
+)
+SELECT path, type, COUNT(*) AS n_fetches, MIN(fetched_at) AS first_seen, MAX(fetched_at) AS last_seen FROM found GROUP BY path, type
+"""
