@@ -12,6 +12,7 @@ from jobsight.sources.keyed_table import KeyedTable
 from jobsight.sources.tables import APP_REPORTS_RAW_SCHEMA, RUN_LOG_LINES_SCHEMA
 from jobsight.streaming import logs as S
 from jobsight.streaming.activity import run_activity, track_run_activity
+from jobsight.streaming.alarms import silent_run_alarms
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -126,3 +127,28 @@ def test_idle_runs_leave_the_live_table_and_late_lines_still_count(spark, tmp_pa
     got = {r.run_id: (r.app_id, r.terminal_state, r.idle, r.late_events) for r in run_activity(spark, path).collect()}
     assert got == {1: ("app_first", "FAILED", True, 1), 3: ("app_3", None, False, 0), 4: ("app_4", None, None, 0)}
     assert {r.run_id for r in KeyedTable(spark, path + "/live", ["run_id"]).batches().collect()} == {2, 3}
+
+
+def test_each_silence_of_a_launched_run_gives_one_alarm_across_restarts(spark, tmp_path):
+    started, ended = "[info changed]state = RUNNING, appid = a", "[state changed]state = KILLED, appid = a"
+
+    def line(run, seq, hour, text="x", delay=0.0):
+        ts = T0 + dt.timedelta(hours=hour)
+        return run, seq, ts, "INFO", text, ts + dt.timedelta(hours=delay)
+
+    files = [
+        # Run 1 is silent from hours 0 and 7, run 2 ends, run 3 was never launched.
+        [line(1, 1, 0, started), line(2, 1, 0, started), line(3, 1, 0)],
+        [line(1, 2, 6.9), line(2, 2, 1, ended), line(1, 2, 6.9)],
+        # A late line joins what looked like a silence of run 4; one that is too late does not count.
+        [line(4, 1, 7, started), line(4, 3, 14)],
+        [line(4, 2, 13, delay=2), line(1, 3, 12, delay=3)],
+        [line(5, 1, 22.5)],
+        [line(5, 2, 22.6)],
+    ]
+    source, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
+    for rows in files:
+        spark.createDataFrame(rows, RUN_LOG_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        silent_run_alarms(S.line_stream(spark, source, 1), out, ckpt).awaitTermination()
+    got = sorted((r.run_id, (r.silent_since - T0.replace(tzinfo=None)).total_seconds() / 3600, (r.alarm_at - r.silent_since).total_seconds()) for r in spark.read.parquet(out).collect())
+    assert got == [(1, 0, 21600), (1, 6.9, 21600), (4, 14, 21600)]
