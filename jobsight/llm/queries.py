@@ -15,6 +15,7 @@ from jobsight.llm.language import learn_languages, predict_language
 from jobsight.llm.licenses import find_licenses, learn_licenses
 from jobsight.llm.near_duplicates import near_duplicates
 from jobsight.llm.packing import pack_documents
+from jobsight.llm.phrases import collocations
 from jobsight.llm.secrets import KINDS, find_secrets
 from jobsight.llm.sharding import shuffle_into_shards
 from jobsight.llm.similar_vectors import similar_vectors
@@ -127,3 +128,8 @@ def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.9 or more, and its group."""
     return similar_vectors(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
+
+
+def document_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 firmest phrases of two or three words in each language's documents."""
+    return collocations(spark.read.parquet(f"{base_dir}/documents.parquet"))
