@@ -80,7 +80,8 @@ def _proofs(nodes: DataFrame, roots: DataFrame) -> DataFrame:
         onward = onward.select("tree", (F.col("level") - distance).alias("level"), F.col("place").alias("above"), F.col("proof").alias("onward"))
         known = known.where(F.col("level") % (2 * distance) == 0).withColumn("above", F.expr(f"shiftright(place, {distance})"))
         known = known.join(onward, ["tree", "level", "above"], "left")
-        known = known.select("tree", "level", "place", F.concat("proof", F.coalesce("onward", F.lit(b""))).alias("proof"), "digest", "id")
+        # Written down, as the next round reads it twice.
+        known = reliable_checkpoint(known.select("tree", "level", "place", F.concat("proof", F.coalesce("onward", F.lit(b""))).alias("proof"), "digest", "id"))
         distance *= 2
     alone = roots.where("level = 0").select("tree", "digest", "id", F.lit(b"").alias("proof"))
     return known.where("level = 0").select("tree", "digest", "id", "proof").union(alone)
@@ -104,9 +105,15 @@ def build_manifest(docs: DataFrame, key: str, columns: Sequence[str], group: str
     tops = subroots.join(groups.select("tree", "trees"), "tree")
     top_nodes, root = _build(tops.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("place"), F.col("trees").alias("n"), "digest", F.col("tree").cast("string").alias("id")))
     above = _proofs(top_nodes, root).select(F.col("id").cast("long").alias("tree"), F.col("digest").alias("subroot"), F.col("proof").alias("above"))
-    above = above.crossJoin(root.select(F.col("digest").alias("root")))  # one row
     proofs = _proofs(nodes, subroots).join(above, "tree")
-    return proofs.select(F.col("id").cast(docs.schema[key].dataType).alias(key), F.col("digest").alias("leaf"), "subroot", "root", F.concat("proof", "above").alias("proof"))
+    only = root.select("digest").first()
+    return proofs.select(
+        F.col("id").cast(docs.schema[key].dataType).alias(key),
+        F.col("digest").alias("leaf"),
+        "subroot",
+        F.lit(only and only.digest).cast("string").alias("root"),
+        F.concat("proof", "above").alias("proof"),
+    )
 
 
 def _steps(proof: Column) -> Column:
