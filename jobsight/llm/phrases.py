@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,9 @@ SAMPLED_DOCUMENTS, HOT = 10_000, 2000
 #: Tasks that choose among a language's candidates.
 CHOOSERS = 64
 
-EDGES = "place long, lang string, phrase string, n long"
+EDGES = "place int, spread int, lang string, phrases string, counts array<long>"
+#: Places per partition, so that partitions get similar shares.
+PLACES = 8
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -88,22 +91,33 @@ def _loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([*prefixes.view(np.int64).tolist(), None], pa.int64()), pa.array([*counts.tolist(), len(walk.first)])], ["prefix", "n"])
 
 
-def _edges(batches: Iterator[pa.RecordBatch], hot: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The edges of the graph, and the ends of pieces as edges of fewer words.
+def _edges(batches: Iterator[pa.RecordBatch], hot: np.ndarray, places: int) -> Iterator[pa.RecordBatch]:
+    """The edges of the graph, and the ends of pieces as edges of fewer words, one row per place and language.
 
     ``place`` keeps all phrases with the same first word together. If that word is
-    ``hot``, two words decide, or three if both are; its last two bits tell how many
-    words' own counts are thus spread over places. A row with an empty phrase counts
-    all words of a language.
+    ``hot``, two words decide, or three if both are; ``spread`` tells how many words' own
+    counts are thus spread over places. Phrases are joined by line breaks, in order, so
+    that they take little room. A row with an empty phrase counts all words of a language.
     """
     for walk in _walks(batches):
         spread = np.isin(walk.prefixes[0], hot).astype(np.int64)
         spread += spread * np.isin(walk.prefixes[1], hot)
-        place = (np.choose(spread, walk.prefixes) >> np.uint64(34) << np.uint64(2)).astype(np.int64)
-        names = ["place", "lang", "phrase", "n"]
-        yield pa.RecordBatch.from_arrays([pa.array(place + spread), walk.langs.take(pa.array(walk.lang)), walk.phrases(), pa.array(walk.counts)], names)
-        none = np.full(len(walk.langs), place[0] + 3)
-        yield pa.RecordBatch.from_arrays([pa.array(none), walk.langs, pa.array([""] * len(none)), pa.array(walk.totals)], names)
+        place = (np.choose(spread, walk.prefixes) >> np.uint64(20)) % np.uint64(places)
+        phrases, n = walk.phrases(), len(walk.first)
+        # Phrases that begin alike stand together, then row by row.
+        order = np.lexsort([walk.prefixes[1], walk.prefixes[0], walk.lang, spread, place])
+        row = np.stack([place.astype(np.int64), spread, walk.lang])[:, order]
+        begins = np.flatnonzero(np.concatenate([[True], (row[:, 1:] != row[:, :-1]).any(axis=0)]))
+        offsets = pa.array(np.append(begins, n), pa.int32())
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, phrases.take(pa.array(order))), "\n")
+        counts = pa.ListArray.from_arrays(offsets, pa.array(walk.counts[order]))
+        place, spread, lang = row[:, begins]
+        names = ["place", "spread", "lang", "phrases", "counts"]
+        yield pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), pa.array(spread, pa.int32()), walk.langs.take(pa.array(lang)), joined, counts], names)
+        langs = len(walk.langs)
+        anywhere, none = pa.array(np.full(langs, place[0]), pa.int32()), pa.array(np.zeros(langs), pa.int32())
+        totals = pa.ListArray.from_arrays(pa.array(np.arange(langs + 1), pa.int32()), pa.array(walk.totals))
+        yield pa.RecordBatch.from_arrays([anywhere, none, walk.langs, pa.array([""] * langs), totals], names)
 
 
 def _hot_prefixes(texts: DataFrame) -> np.ndarray:
@@ -117,13 +131,13 @@ def _hot_prefixes(texts: DataFrame) -> np.ndarray:
 def phrase_counts(docs: DataFrame, least: int = 10) -> DataFrame:
     """``lang, phrase, n`` of all phrases of one to three words that occur ``least`` times; the empty phrase counts all words."""
     texts = docs.where("text IS NOT NULL").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    edges = texts.mapInArrow(partial(_edges, hot=_hot_prefixes(texts)), EDGES)
     # As many partitions as set: merged ones would not fit into memory.
-    placed = edges.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "place")
-    nodes = F.array_distinct(F.array(F.substring_index("phrase", " ", 1), F.substring_index("phrase", " ", 2), "phrase"))
-    flows = placed.select("place", "lang", F.explode(nodes).alias("phrase"), "n").groupBy("place", "lang", "phrase").agg(F.sum("n").alias("n"))
-    spread = F.col("place").bitwiseAND(3)
-    partly = (spread > 0) & (F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))) <= spread)
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = texts.mapInArrow(partial(_edges, hot=_hot_prefixes(texts), places=PLACES * partitions), EDGES).repartition(partitions, "place")
+    edges = edges.select("place", "spread", "lang", F.explode(F.arrays_zip(F.split("phrases", "\n").alias("phrase"), F.col("counts").alias("n"))).alias("e"))
+    nodes = F.array_distinct(F.array(F.substring_index("e.phrase", " ", 1), F.substring_index("e.phrase", " ", 2), "e.phrase"))
+    flows = edges.select("place", "spread", "lang", F.explode(nodes).alias("phrase"), "e.n").groupBy("place", "spread", "lang", "phrase").agg(F.sum("n").alias("n"))
+    partly = (F.col("phrase") == "") | ((F.col("spread") > 0) & (F.size(F.split("phrase", " ")) <= F.col("spread")))
     counts = flows.where((F.col("n") >= least) | partly).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return counts.where((F.col("n") >= least) | (F.col("phrase") == ""))
 
