@@ -33,8 +33,8 @@ SAMPLED_DOCUMENTS, HOT = 10_000, 2000
 CHOOSERS = 64
 
 EDGES = "place int, spread int, lang string, phrases string, counts array<long>"
-#: Places per partition, so that partitions get similar shares.
-PLACES = 8
+#: Phrases are dealt to so many places; at most as many tasks can count them.
+PLACES = 4096
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -128,12 +128,12 @@ def _hot_prefixes(texts: DataFrame) -> np.ndarray:
     return np.array([r.prefix for r in top[1:] if r.n * HOT > top[0].n], np.int64).view(np.uint64)
 
 
-def phrase_counts(docs: DataFrame, least: int = 10) -> DataFrame:
+def phrase_counts(docs: DataFrame, least: int = 10, places: int = PLACES) -> DataFrame:
     """``lang, phrase, n`` of all phrases of one to three words that occur ``least`` times; the empty phrase counts all words."""
     texts = docs.where("text IS NOT NULL").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     # As many partitions as set: merged ones would not fit into memory.
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = texts.mapInArrow(partial(_edges, hot=_hot_prefixes(texts), places=PLACES * partitions), EDGES).repartition(partitions, "place")
+    edges = texts.mapInArrow(partial(_edges, hot=_hot_prefixes(texts), places=places), EDGES).repartition(partitions, "place")
     edges = edges.select("place", "spread", "lang", F.explode(F.arrays_zip(F.split("phrases", "\n").alias("phrase"), F.col("counts").alias("n"))).alias("e"))
     nodes = F.array_distinct(F.array(F.substring_index("e.phrase", " ", 1), F.substring_index("e.phrase", " ", 2), "e.phrase"))
     flows = edges.select("place", "spread", "lang", F.explode(nodes).alias("phrase"), "e.n").groupBy("place", "spread", "lang", "phrase").agg(F.sum("n").alias("n"))
