@@ -128,7 +128,10 @@ def learn_licenses(docs: DataFrame) -> LicenseModel:
     statements = [(family, f"{before} {name} {after}") for family, own in FAMILIES.items() for name in own for before in BEFORE for after in AFTER]
     line = F.element_at(F.split("text", "\n"), F.pmod(F.xxhash64("text", F.lit(1)), F.size(F.split("text", "\n"))).cast("int") + 1)
     share = OTHER_PARAGRAPHS / max(1, docs.count())
-    chosen = docs.where(F.col("text").isNotNull() & (F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53 < share)).select(F.substring(line, 1, 2_000).alias("line"))
+    chosen = docs.where(F.col("text").isNotNull() & (F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53 < share)).select(line.alias("line"))
+    # Of long lines, 2,000 characters from anywhere.
+    begin = F.pmod(F.xxhash64("line"), F.greatest(F.char_length("line") - 2_000, F.lit(0)) + 1).cast("int") + 1
+    chosen = chosen.select(F.substring("line", begin, F.lit(2_000)).alias("line"))
     others = [(UNKNOWN, r.line) for r in chosen.distinct().orderBy("line").collect()]
 
     families = sorted({UNKNOWN, *FAMILIES})
