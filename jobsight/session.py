@@ -42,6 +42,17 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written_table(df: DataFrame) -> DataFrame:
+    """``df`` as a Parquet table under the shared checkpoint folder.
+
+    Cuts lineage like :func:`reliable_checkpoint`, but later steps read only the
+    columns they need, and small files are read together in few tasks.
+    """
+    path = fresh_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark reads."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
