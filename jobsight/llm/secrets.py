@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -214,8 +216,21 @@ def spans_of(text: bytes, random: list[tuple[int, int]], hexes: list[tuple[int,
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(lower) if len(m[1]) >= 8]
     if b"AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
-    found += [(a, 3, b) for a, b in random if not any(x < b and a < y for x, _, y in found)]
-    return sorted(found)
+    if not found or not random:
+        return sorted(found) + [(a, 3, b) for a, b in random]
+    found.sort()
+    starts, reach = [a for a, _, _ in found], [0, *accumulate((b for _, _, b in found), max)]
+    # Spans that start before a run ends overlap it if one of them ends after its start.
+    return sorted(found + [(a, 3, b) for a, b in random if reach[bisect_left(starts, b)] <= a])
+
+
+def in_code_points(text: bytes, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans with starts and ends that count code points instead of UTF-8 bytes."""
+    if not spans:
+        return []
+    # All bytes but the first of a code point are 0x80 to 0xBF.
+    begun = np.append(0, np.cumsum(np.frombuffer(text, np.uint8) & 0xC0 != 0x80))
+    return [(int(begun[a]), k, int(begun[b])) for a, k, b in spans]
 
 
 def _scan(docs: DataFrame, columns: str, result) -> DataFrame:
@@ -250,7 +265,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """
 
     def result(batch: pa.RecordBatch, texts: list[bytes], spans: list[list[tuple[int, int, int]]]) -> dict[str, pa.Array]:
-        rows = [[{"kind": KINDS[k], "start": len(t[:a].decode()), "end": len(t[:b].decode())} for a, k, b in own] for t, own in zip(texts, spans)]
+        rows = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in in_code_points(t, own)] for t, own in zip(texts, spans)]
         return {"secrets": pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))}
 
     return _scan(docs, "secrets array<struct<kind: string, start: bigint, end: bigint>>", result)
