@@ -1,9 +1,10 @@
 """Near-duplicate documents by min-max hashing.
 
 Each permutation of the shingles gives two signature values, the smallest and
-the largest, so 64 permutations give the 128 values that 32 bands of four need.
-Documents that share a band are only candidates: their whole shingle sets
-decide whether they are linked.
+the largest, so 144 permutations give the 288 values that 48 bands of six need.
+Two sets that are 75% alike share a band with a chance of 99.99%, two that are
+30% alike with one of 3%. Documents that share a band are only candidates: their
+whole shingle sets decide whether they are linked.
 """
 
 from __future__ import annotations
@@ -18,17 +19,18 @@ from pyspark.sql import functions as F
 
 from jobsight.llm.components import connected_components
 from jobsight.llm.words import byte_set, chunks, find_words, mix
-from jobsight.session import reliable_checkpoint
+from jobsight.session import written_table
 
 WHITE_SPACE = byte_set((0x20, 0x20), (0x09, 0x0D))
-BANDS = 32
+BANDS, BAND_VALUES = 48, 6
+PERMUTATIONS = BANDS * BAND_VALUES // 2
 #: Documents and shingles of a group that are compared in one task.
 TILE_DOCS, TILE_SHINGLES = 4_000, 4_000_000
 
 _random = np.random.default_rng(11)
 _PLACE = _random.integers(1, 1 << 63, 64, np.uint64) | np.uint64(1)
-_FACTOR = _random.integers(1, 1 << 63, 2 * BANDS, np.uint64) | np.uint64(1)
-_TERM = _random.integers(1, 1 << 63, 2 * BANDS, np.uint64)
+_FACTOR = _random.integers(1, 1 << 63, PERMUTATIONS, np.uint64) | np.uint64(1)
+_TERM = _random.integers(1, 1 << 63, PERMUTATIONS, np.uint64)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -55,8 +57,8 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 def min_max(sets: list[np.ndarray]) -> np.ndarray:
     """The smallest and the largest value of each non-empty set under every permutation, as (values, sets)."""
     shingles, begins = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
-    out = np.empty((4 * BANDS, len(sets)), np.uint64)
-    for k in range(2 * BANDS):
+    out = np.empty((2 * PERMUTATIONS, len(sets)), np.uint64)
+    for k in range(PERMUTATIONS):
         permuted = shingles * _FACTOR[k] + _TERM[k]
         out[2 * k], out[2 * k + 1] = np.minimum.reduceat(permuted, begins), np.maximum.reduceat(permuted, begins)
     return out
@@ -69,8 +71,8 @@ def _describe(size: int):
             full = [k for k, s in enumerate(sets) if len(s)]
             bands: list = [[]] * len(sets)
             if full:
-                values = min_max([sets[k] for k in full]).reshape(BANDS, 4, -1)
-                keys = mix((values * _PLACE[:4, None]).sum(1) + np.arange(BANDS, dtype=np.uint64)[:, None]).view(np.int64).T
+                values = min_max([sets[k] for k in full]).reshape(BANDS, BAND_VALUES, -1)
+                keys = mix((values * _PLACE[:BAND_VALUES, None]).sum(1) + np.arange(BANDS, dtype=np.uint64)[:, None]).view(np.int64).T
                 for k, row in zip(full, keys):
                     bands[k] = row
             alike = [hashlib.blake2b(s, digest_size=16).digest() if len(s) else b"%d" % k.as_py() if k.is_valid else b"" for k, s in zip(ids, sets)]
@@ -82,25 +84,27 @@ def _describe(size: int):
 
 def _links(size: int, percent: int):
     def links(key: tuple, group: pa.Table) -> pa.Table:
-        """Links that connect all documents of a group which linked ones connect."""
+        """Each document of a group that links join to a smaller doc_id, with the smallest one."""
         ids, tile = group["doc_id"].to_numpy(), group["tile"].to_numpy()
         sets = [s for batch in chunks(group.select(["text"]).combine_chunks().to_batches(), "text") for s in shingle_sets(batch["text"], size)]
         lengths = np.array([len(s) for s in sets])
         sketch = np.concatenate([mix(min_max(sets[k : k + 500])).astype(np.uint8).T for k in range(0, len(sets), 500)])
-        apart, label, found = tile.min() != tile.max(), np.arange(len(ids)), []
+        apart, label = tile.min() != tile.max(), np.arange(len(ids))
         for i in range(len(ids) - 1):
             likely = (label[i + 1 :] != label[i]) & (100 * np.minimum(lengths[i + 1 :], lengths[i]) >= percent * np.maximum(lengths[i + 1 :], lengths[i]))
             if apart:
                 likely &= tile[i + 1 :] != tile[i]
             others = np.flatnonzero(likely) + i + 1
             # The sketch only rules out pairs that are far below the threshold.
-            for j in others[(sketch[others] == sketch[i]).mean(1) >= percent / 100 - 0.2]:
+            for j in others[(sketch[others] == sketch[i]).mean(1) >= percent / 100 - 0.15]:
                 if label[i] != label[j]:
                     common = lengths[i] + lengths[j] - len(np.union1d(sets[i], sets[j]))
                     if 100 * common >= percent * (lengths[i] + lengths[j] - common):
-                        found.append((ids[i], ids[j]))
                         label[label == label[j]] = label[i]
-        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
+        least = np.full(len(ids), np.iinfo(np.int64).max)
+        np.minimum.at(least, label, ids)
+        joined = least[label] < ids
+        return pa.table({"a": ids[joined], "b": least[label][joined]})
 
     return links
 
@@ -121,7 +125,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     two tiles are compared in a task of their own.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = reliable_checkpoint(docs.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, set_key binary, bands array<long>"))
+    sets = written_table(docs.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, set_key binary, bands array<long>"))
     classes = sets.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     bands = sets.where("doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")).select("doc_id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
