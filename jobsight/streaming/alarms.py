@@ -3,79 +3,23 @@
 A run's lines form spells of activity: a spell goes on as long as each line comes
 within the silence allowed after the one before. Spells can be merged in any
 grouping, so lines are merged where they are read, and a run that writes a large
-share of the log sends a few spells to its task. There they wait for a timer.
+share of the log sends a few rows to its task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from jobsight.functions import launcher as L
 from jobsight.session import MICROS_PER_HOUR
-from jobsight.streaming.logs import start_query
-
-#: First and last line of a spell, and when the run was first launched and first ended in it; in microseconds.
-SPELLS = T.StructType([T.StructField(c, T.LongType()) for c in ("run_id", "first", "last", "launched", "ended")])
-ALARMS = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("silent_us", T.LongType())])
-#: Spells still open, and when the run was first launched and first ended.
-RUN_STATE = T.StructType([T.StructField(c, T.ArrayType(T.LongType())) for c in ("first", "last")] + [T.StructField(c, T.LongType()) for c in ("launched", "ended")])
-
-
-def _merge(spells: list[tuple], silence_us: int) -> list[tuple]:
-    """Join spells (first, last, launched, ended) of one run that are at most ``silence_us`` apart."""
-    merged: list[tuple] = []
-    for first, last, launched, ended in sorted(spells, key=lambda s: s[0]):
-        if merged and first <= merged[-1][1] + silence_us:
-            before = merged.pop()
-            first, last = before[0], max(last, before[1])
-            launched, ended = (_earlier(*pair) for pair in zip(before[2:], (launched, ended)))
-        merged.append((first, last, launched, ended))
-    return merged
-
-
-def _earlier(a: int | None, b: int | None) -> int | None:
-    return b if a is None else a if b is None else min(a, b)
-
-
-def _rows(frame: pd.DataFrame) -> list[tuple]:
-    """Run, first, last, launched and ended of each row, with None for nulls."""
-    return list(zip(*(frame[c].astype("Int64").astype(object).where(frame[c].notna(), None) for c in SPELLS.names)))
-
-
-def _merged_lines(batches: Iterator[pd.DataFrame], silence_us: int) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        runs: dict[int, list[tuple]] = {}
-        for run, *spell in _rows(batch):
-            runs.setdefault(run, []).append(tuple(spell))
-        yield pd.DataFrame([(run, *s) for run, spells in runs.items() for s in _merge(spells, silence_us)], columns=SPELLS.names, dtype="Int64")
-
+from jobsight.sources.keyed_table import KeyedTable
+from jobsight.streaming import closing as C
+from jobsight.streaming.logs import COMPACT_EVERY, start_query
 
-def _alarms(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, silence_us: int) -> Iterator[pd.DataFrame]:
-    """Silences of one run that are certain by now; a timer waits for the end of its oldest open spell."""
-    first, last, launched, ended = state.getOption or ([], [], None, None)
-    new = [spell for batch in batches for _, *spell in _rows(batch)]
-    for spell in new:
-        launched, ended = _earlier(launched, spell[2]), _earlier(ended, spell[3])
-    spells = _merge([*((a, b, None, None) for a, b in zip(first, last)), *new], silence_us)
-    closed = [s[1] for s in spells if s[1] // 1000 < state.getCurrentWatermarkMs()]
-    still_open = spells[len(closed) :]
-    if still_open or launched is not None:
-        state.update(([s[0] for s in still_open], [s[1] for s in still_open], launched, ended))
-        if still_open:
-            state.setTimeoutTimestamp(still_open[0][1] // 1000)
-    elif state.exists:
-        state.remove()
-    silent = [t for t in closed if launched is not None and launched <= t and (ended is None or t < ended)]
-    if silent:
-        yield pd.DataFrame({"run_id": int(key[0]), "silent_us": silent})
+#: When a run was first launched and first ended.
+MARKS = ("launched", "ended")
 
 
 def silent_run_alarms(
@@ -88,15 +32,29 @@ def silent_run_alarms(
     newest line of all runs is more than both spans younger than the run's last one.
     Micro-batches must follow the order of ``received_at``. Each silence gives one
     alarm, also across restarts. Copies of lines change nothing. Of a launched run,
-    two times stay in the state for good; a state store on disk suits long logs.
+    two times stay in the checkpoint folder for good.
     """
-    silence_us = silence_hours * MICROS_PER_HOUR
+    silence_us, lateness_us = silence_hours * MICROS_PER_HOUR, lateness_hours * MICROS_PER_HOUR
     ts, launcher = F.unix_micros("ts"), L.is_launcher_line(F.col("line"))
     ended = launcher & (L.launcher_kind(F.col("line")) == "state") & L.is_terminal(L.launcher_state(F.col("line")))
-    timely = lines.where(F.col("run_id").isNotNull() & (F.unix_micros("received_at") - ts).between(0, lateness_hours * MICROS_PER_HOUR))
-    moments = timely.select("run_id", ts.alias("first"), ts.alias("last"), F.when(launcher, ts).alias("launched"), F.when(ended, ts).alias("ended"))
-    spells = moments.mapInPandas(partial(_merged_lines, silence_us=silence_us), SPELLS)
-    spells = spells.withColumn("last_at", F.timestamp_micros("last")).withWatermark("last_at", f"{silence_hours + lateness_hours} hours")
-    found = spells.groupBy("run_id").applyInPandasWithState(partial(_alarms, silence_us=silence_us), ALARMS, RUN_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    alarms = found.select("run_id", F.timestamp_micros("silent_us").alias("silent_since"), F.timestamp_micros(F.col("silent_us") + silence_us).alias("alarm_at"))
-    return start_query(alarms.writeStream.outputMode("append").format("parquet").option("path", out_path), checkpoint, available_now)
+    timely = lines.where(F.col("run_id").isNotNull() & (F.unix_micros("received_at") - ts).between(0, lateness_us))
+    # Lines of one such span are never further apart than the silence allowed.
+    parts = timely.select(
+        "run_id", F.floor(ts / silence_us).alias("span"), ts.alias("first"), ts.alias("last"), F.when(launcher, ts).alias("launched"), F.when(ended, ts).alias("ended")
+    )
+    first_marks = [F.min(c).alias(c) for c in MARKS]
+    marks = KeyedTable(lines.sparkSession, f"{checkpoint}/marks", ["run_id"])
+
+    def alarm(closed: DataFrame, batch_id: int, again: bool) -> None:
+        marks.write(closed.where("launched IS NOT NULL").groupBy("run_id").agg(*first_marks), batch_id)
+        silent = closed.groupBy("run_id", "spell").agg(F.max("last").alias("silent"))
+        known = marks.batches(before=batch_id + 1).groupBy("run_id").agg(*first_marks)
+        silent = silent.join(known, "run_id").where("launched <= silent AND (ended IS NULL OR ended > silent)")
+        alarms = silent.select("run_id", F.timestamp_micros("silent").alias("silent_since"), F.timestamp_micros(F.col("silent") + silence_us).alias("alarm_at"))
+        C.append_rows(alarms, out_path, ["run_id", "silent_since"], again)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            marks.write_base(marks.uncompacted().groupBy("run_id").agg(*first_marks))
+
+    merged = [F.min("first").alias("first"), F.max("last").alias("last"), *first_marks]
+    store = C.for_each_closed(parts, ["run_id", "span"], merged, lambda rows: C.with_spells(rows, silence_us), lateness_us, checkpoint, alarm)
+    return start_query(parts.writeStream.foreachBatch(store), checkpoint, available_now)

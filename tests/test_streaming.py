@@ -152,3 +152,12 @@ def test_each_silence_of_a_launched_run_gives_one_alarm_across_restarts(spark, t
         silent_run_alarms(S.line_stream(spark, source, 1), out, ckpt).awaitTermination()
     got = sorted((r.run_id, (r.silent_since - T0.replace(tzinfo=None)).total_seconds() / 3600, (r.alarm_at - r.silent_since).total_seconds()) for r in spark.read.parquet(out).collect())
     assert got == [(1, 0, 21600), (1, 6.9, 21600), (4, 14, 21600)]
+
+
+def test_an_alarm_comes_as_soon_as_both_spans_are_over(spark, tmp_path):
+    launched, moment = "[info changed]state = RUNNING, appid = a", dt.timedelta(microseconds=1)
+    times = {1: T0, 2: T0 + moment, 3: T0 + dt.timedelta(hours=8) + moment}
+    source, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
+    spark.createDataFrame([(run, 1, t, "INFO", launched, t) for run, t in times.items()], RUN_LOG_LINES_SCHEMA).write.parquet(source)
+    silent_run_alarms(S.line_stream(spark, source), out, ckpt).awaitTermination()
+    assert [r.run_id for r in spark.read.parquet(out).collect()] == [1]
