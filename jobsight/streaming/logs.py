@@ -5,11 +5,11 @@ job keeps its progress (and any operator state) in its own checkpoint
 folder, so it can be stopped and restarted without loss or double
 counting. Jobs that maintain a table upsert through
 :class:`~jobsight.sources.keyed_table.KeyedTable` inside ``foreachBatch``,
-writing each micro-batch as one idempotent batch folder; jobs that only
-append use the file sink, which is exactly-once with its checkpoint.
+writing each micro-batch as one idempotent batch folder; alerts
+use the file sink, which is exactly-once with its checkpoint.
 
-Event-time jobs (hourly counts, sessions) use a watermark on ``ts`` so
-state is dropped once a window or session can no longer change. Rows
+Event-time jobs (hourly counts, sessions) hand on only what can still
+change (:mod:`~jobsight.streaming.closing`). Rows
 with a null ``run_id`` are heartbeats: they carry only a time, advance
 event time so quiet periods still close windows, and are never counted.
 """
@@ -25,15 +25,16 @@ from jobsight.functions.reports import is_json_object, parse_report, typed_repor
 from jobsight.operators import runs as R
 from jobsight.operators.logs import SESSION_GAP_MINUTES
 from jobsight.operators.merges import REPORT_ORDER, merged_states
-from jobsight.session import reliable_checkpoint
+from jobsight.session import MICROS_PER_HOUR, reliable_checkpoint
 from jobsight.sources.keyed_table import BATCH, KeyedTable
 from jobsight.sources.tables import APP_REPORTS_RAW_SCHEMA, RUN_LOG_LINES_SCHEMA
+from jobsight.streaming import closing as C
 
 # Lines written more than this long before they arrive are too late to count.
-MAX_DELAY = "2 hours"
-# Watermark delay: the lateness bound plus slack for arrival order within
-# a micro-batch, so no line that meets the bound is dropped as late.
-WATERMARK_DELAY = "3 hours"
+MAX_DELAY_US = 2 * MICROS_PER_HOUR
+# How far event time must have moved on before a group is closed: the lateness
+# bound plus slack for files that arrive out of order.
+CLOSING_DELAY_US = 3 * MICROS_PER_HOUR
 
 MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
@@ -172,39 +173,37 @@ def error_alerts(
 
 
 def _timely(lines: DataFrame) -> DataFrame:
-    """Lines (and heartbeats) with a time, watermarked, without too-late lines."""
+    """Lines (and heartbeats) with a time, without too-late lines."""
     delay = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("ts"))
-    max_delay_us = 2 * 3600 * 1_000_000
-    return (
-        lines.where(F.col("ts").isNotNull())
-        .withWatermark("ts", WATERMARK_DELAY)
-        .where(F.col("run_id").isNull() | (delay <= max_delay_us))
-    )
+    return lines.where(F.col("ts").isNotNull() & (F.col("run_id").isNull() | (delay <= MAX_DELAY_US)))
 
 
 def hourly_line_counts(lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append per-hour line, run and error counts once each hour is closed.
 
-    Copies are dropped with watermark-bounded de-duplication; distinct
-    runs come from a first aggregation per (hour, run), chained into the
-    per-hour aggregation, both evicted by the watermark.
+    Lines are kept as bits of their hour and run until then, so copies count once.
     """
-    deduped = _timely(lines).dropDuplicates(["run_id", "seq", "ts"])
-    per_run = deduped.groupBy(F.window("ts", "1 hour").alias("w"), "run_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("level") == "ERROR").alias("e")
-    )
-    counted = per_run.where(F.col("run_id").isNotNull())
-    hourly = counted.groupBy(F.window(F.window_time("w"), "1 hour").alias("h")).agg(
-        F.sum("n").alias("n_lines"), F.count(F.lit(1)).alias("n_runs"), F.sum("e").alias("n_errors")
-    )
-    out = hourly.select(
-        F.col("h.start").alias("window_start"),
-        F.col("n_lines").cast("long").alias("n_lines"),
-        "n_runs",
-        F.col("n_errors").cast("long").alias("n_errors"),
+    ts = F.unix_micros("ts")
+    parts = _timely(lines).select(
+        F.floor(ts / MICROS_PER_HOUR).alias("hour"),
+        "run_id",
+        *C.seq_keys(ts),
+        ts.alias("last"),
+        C.seq_bit().alias("lines"),
+        F.when(F.col("level") == "ERROR", C.seq_bit()).otherwise(0).alias("errors"),
     )
-    writer = out.writeStream.outputMode("append").format("parquet").option("path", out_path)
-    return start_query(writer, checkpoint, available_now)
+    merged = [F.max("last").alias("last"), F.bit_or("lines").alias("lines"), F.bit_or("errors").alias("errors")]
+
+    def counted(closed: DataFrame, batch_id: int, again: bool) -> None:
+        runs = closed.where(F.col("run_id").isNotNull()).groupBy("hour", "run_id")
+        runs = runs.agg(F.sum(F.bit_count("lines")).alias("n"), F.sum(F.bit_count("errors")).alias("e"))
+        hours = runs.groupBy("hour").agg(F.sum("n").alias("n_lines"), F.count("*").alias("n_runs"), F.sum("e").alias("n_errors"))
+        rows = hours.select(F.timestamp_micros(F.col("hour") * MICROS_PER_HOUR).alias("window_start"), "n_lines", "n_runs", "n_errors")
+        C.append_rows(rows, out_path, ["window_start"], again)
+
+    hour_end = lambda rows: rows.withColumn("until", (F.col("hour") + 1) * MICROS_PER_HOUR)
+    store = C.for_each_closed(parts, ["hour", "run_id", *C.SEQ_KEYS], merged, hour_end, CLOSING_DELAY_US, checkpoint, counted)
+    return start_query(parts.writeStream.foreachBatch(store), checkpoint, available_now)
 
 
 def run_sessions(
@@ -221,7 +220,7 @@ def run_sessions(
     sessions before they are shuffled by run, so a run that writes a large
     share of the log sends a few sessions to its task, not all its lines.
     """
-    timely = _timely(lines)
+    timely = _timely(lines).withWatermark("ts", "3 hours")
     deduped = timely.dropDuplicates(["run_id", "seq", "ts"])
     sessions = deduped.groupBy("run_id", F.session_window("ts", f"{gap_minutes} minutes").alias("s")).agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("n_lines")

@@ -161,3 +161,18 @@ def test_an_alarm_comes_as_soon_as_both_spans_are_over(spark, tmp_path):
     spark.createDataFrame([(run, 1, t, "INFO", launched, t) for run, t in times.items()], RUN_LOG_LINES_SCHEMA).write.parquet(source)
     silent_run_alarms(S.line_stream(spark, source), out, ckpt).awaitTermination()
     assert [r.run_id for r in spark.read.parquet(out).collect()] == [1]
+
+
+def _many_lines(spark, source):
+    """130 lines of one run, each delivered twice, and a heartbeat."""
+    rows = [(9, i, T0 + dt.timedelta(seconds=i), "ERROR" if i % 10 == 0 else "INFO", "x", T0 + dt.timedelta(seconds=i)) for i in range(130)]
+    beat = (None, None, T0 + dt.timedelta(days=3), None, None, T0 + dt.timedelta(days=3))
+    spark.createDataFrame([*rows, *rows, beat], RUN_LOG_LINES_SCHEMA).write.parquet(source)
+
+
+def test_hourly_counts_keep_few_rows_for_many_lines(spark, tmp_path):
+    source, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
+    _many_lines(spark, source)
+    S.hourly_line_counts(S.line_stream(spark, source), out, ckpt).awaitTermination()
+    assert [tuple(r)[1:] for r in spark.read.parquet(out).collect()] == [(130, 1, 13)]
+    assert spark.read.parquet(ckpt + "/parts/0").where("run_id = 9").count() == 3
