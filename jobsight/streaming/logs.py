@@ -25,7 +25,7 @@ from jobsight.functions.reports import is_json_object, parse_report, typed_repor
 from jobsight.operators import runs as R
 from jobsight.operators.logs import SESSION_GAP_MINUTES
 from jobsight.operators.merges import REPORT_ORDER, merged_states
-from jobsight.session import MICROS_PER_HOUR, reliable_checkpoint
+from jobsight.session import MICROS_PER_HOUR, MICROS_PER_SECOND, reliable_checkpoint
 from jobsight.sources.keyed_table import BATCH, KeyedTable
 from jobsight.sources.tables import APP_REPORTS_RAW_SCHEMA, RUN_LOG_LINES_SCHEMA
 from jobsight.streaming import closing as C
@@ -36,8 +36,6 @@ MAX_DELAY_US = 2 * MICROS_PER_HOUR
 # bound plus slack for files that arrive out of order.
 CLOSING_DELAY_US = 3 * MICROS_PER_HOUR
 
-MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-
 
 def line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Streaming ``DataFrame`` of log lines from Parquet files in ``source_dir``."""
@@ -215,24 +213,25 @@ def run_sessions(
 ) -> StreamingQuery:
     """Append each run's activity session once event time has closed it.
 
-    A session window per run grows while lines come at most
-    ``gap_minutes`` apart; the watermark closes it. Lines are merged into
-    sessions before they are shuffled by run, so a run that writes a large
-    share of the log sends a few sessions to its task, not all its lines.
+    A session grows while lines come at most ``gap_minutes`` apart. Lines are
+    merged before they are shuffled by run, so a run that writes a large share
+    of the log sends a row for many of them to its task.
     """
-    timely = _timely(lines).withWatermark("ts", "3 hours")
-    deduped = timely.dropDuplicates(["run_id", "seq", "ts"])
-    sessions = deduped.groupBy("run_id", F.session_window("ts", f"{gap_minutes} minutes").alias("s")).agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("n_lines")
+    ts, gap_us = F.unix_micros("ts"), gap_minutes * 60 * MICROS_PER_SECOND
+    # Lines of one such span are never further apart than the gap.
+    parts = _timely(lines).select(
+        "run_id", F.floor(ts / gap_us).alias("span"), *C.seq_keys(ts), ts.alias("first"), ts.alias("last"), C.seq_bit().alias("lines")
     )
-    out = sessions.where(F.col("run_id").isNotNull()).select("run_id", "session_start", "session_end", "n_lines")
-    writer = out.writeStream.outputMode("append").format("parquet").option("path", out_path)
-    spark, before = lines.sparkSession, lines.sparkSession.conf.get(MERGE_BEFORE_SHUFFLE)
-    spark.conf.set(MERGE_BEFORE_SHUFFLE, "true")  # a query keeps the settings it starts with
-    try:
-        return start_query(writer, checkpoint, available_now)
-    finally:
-        spark.conf.set(MERGE_BEFORE_SHUFFLE, before)
+    merged = [F.min("first").alias("first"), F.max("last").alias("last"), F.bit_or("lines").alias("lines")]
+
+    def ended(closed: DataFrame, batch_id: int, again: bool) -> None:
+        sessions = closed.where(F.col("run_id").isNotNull()).groupBy("run_id", F.timestamp_micros("spell").alias("session_start"))
+        sessions = sessions.agg(F.timestamp_micros(F.max("last")).alias("session_end"), F.sum(F.bit_count("lines")).alias("n_lines"))
+        C.append_rows(sessions, out_path, ["run_id", "session_start"], again)
+
+    spells = lambda rows: C.with_spells(rows, gap_us)
+    store = C.for_each_closed(parts, ["run_id", "span", *C.SEQ_KEYS], merged, spells, CLOSING_DELAY_US, checkpoint, ended)
+    return start_query(parts.writeStream.foreachBatch(store), checkpoint, available_now)
 
 
 def track_latest_reports(

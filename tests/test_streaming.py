@@ -176,3 +176,11 @@ def test_hourly_counts_keep_few_rows_for_many_lines(spark, tmp_path):
     S.hourly_line_counts(S.line_stream(spark, source), out, ckpt).awaitTermination()
     assert [tuple(r)[1:] for r in spark.read.parquet(out).collect()] == [(130, 1, 13)]
     assert spark.read.parquet(ckpt + "/parts/0").where("run_id = 9").count() == 3
+
+
+def test_sessions_keep_few_rows_for_many_lines(spark, tmp_path):
+    source, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
+    _many_lines(spark, source)
+    S.run_sessions(S.line_stream(spark, source), out, ckpt).awaitTermination()
+    assert [(r.run_id, r.n_lines) for r in spark.read.parquet(out).collect()] == [(9, 130)]
+    assert spark.read.parquet(ckpt + "/parts/0").where("run_id = 9").count() == 3
