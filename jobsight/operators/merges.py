@@ -100,7 +100,8 @@ def append_new_lines(spark: SparkSession, batch: DataFrame, path: str) -> None:
         F.min("received_at").alias("received_at"),
     ).select("run_id", "seq", "l.ts", "l.level", "l.line", "received_at", utc_date(F.col("l.ts")).alias("day"))
     if path_exists(spark, path):
-        stored = lines_of_days(spark, path, [r.day for r in fresh.select("day").distinct().collect()])
+        days = batch.select(utc_date(F.col("ts")).alias("day")).distinct()
+        stored = lines_of_days(spark, path, [r.day for r in days.collect()])
         fresh = fresh.join(stored.select("run_id", "seq"), ["run_id", "seq"], "left_anti")
     fresh.write.mode("append").partitionBy("day").parquet(path)
 
