@@ -79,16 +79,21 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents, uniformly shuffled into 16 shards whose row counts differ by one at most."""
+    """All documents, uniformly shuffled into 16 shards whose row counts differ by one at most.
+
+    Sizes and checksums are those of the texts as they lie in the shards.
+    """
+    dealt = shuffle_into_shards(spark.read.parquet(f"{base_dir}/documents.parquet"), 16)
     text = F.coalesce("text", F.lit(""))
-    docs = spark.read.parquet(f"{base_dir}/documents.parquet").select(
+    return dealt.select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    dealt = shuffle_into_shards(docs, 16)
-    columns = ["doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot")]
-    return dealt.select(*columns, F.lit(None).cast("int").alias("grown_shard"))
 
 
 def unwanted_site_rules() -> list[str]:

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsight.session import reliable_checkpoint
+from jobsight.session import written_table
 
 #: Parts whose counts are drawn in one row.
 PARTS_PER_ROW = 256
@@ -123,14 +123,14 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     an empty one.
 
     The permuted rows are written to the checkpoint folder once, so that a lost
-    executor cannot lead to other random numbers: pass ids rather than texts.
+    executor cannot lead to other random numbers, and shuffled once.
     """
     columns = [c for c in rows.columns if c not in ("shard", "slot")]
     own = rows.select(F.struct(*columns).alias("row"), F.rand(seed).alias("first"), F.rand(seed + 1).alias("second"))
     # The rank within a part comes from the sorted partition itself: no exchange is needed.
     place = F.monotonically_increasing_id()
     own = own.sortWithinPartitions("first").withColumn("place", place)
-    own = reliable_checkpoint(own.select("row", "second", F.shiftright("place", 33).alias("part"), F.col("place").bitwiseAND((1 << 33) - 1).alias("rank")))
+    own = written_table(own.select("row", "second", F.shiftright("place", 33).alias("part"), F.col("place").bitwiseAND((1 << 33) - 1).alias("rank")))
 
     # Rows of the matrix are drawn in two steps: for sets of parts, then for the parts of each set.
     parts = own.groupBy("part").agg(F.count("*").alias("n")).withColumn("set", F.floor(F.col("part") / PARTS_PER_ROW))
@@ -144,7 +144,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     # The first rows of a permuted part go to shard 0, the next ones to shard 1, and so on.
     ends = F.aggregate("counts", F.array(F.lit(0).cast("long")), lambda out, n: F.concat(out, F.array(F.element_at(out, -1) + n)))
-    dealt = own.join(matrix.select("part", F.slice(ends, 2, shards).alias("ends")), "part")
+    # The matrix has a row for each part; sending it everywhere spares the rows a shuffle.
+    dealt = own.join(F.broadcast(matrix.select("part", F.slice(ends, 2, shards).alias("ends"))), "part")
     dealt = dealt.select("row", "second", "part", "rank", F.size(F.filter("ends", lambda end: end <= F.col("rank"))).alias("shard"))
 
     # A shard's rows are ordered by their second random number, block by block.

@@ -241,3 +241,12 @@ def test_queries_return_every_row(spark, small_dir, name):
     column = {"pages": "page_id", "embeddings": "vec_id", "documents": "doc_id"}[key]
     want = {r[0] for r in spark.read.parquet(f"{small_dir}/{key}.parquet").select(column).collect()}
     assert {r[0] for r in getattr(queries, name)(spark, small_dir).select(column).collect()} == want
+
+
+def test_whole_documents_are_put_into_shards(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(1, "ünï"), (2, None), (3, "a")], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    shuffled = []
+    monkeypatch.setattr(queries, "shuffle_into_shards", lambda rows, n: shuffled.append(rows.columns) or shuffle_into_shards(rows, n))
+    assert {r.doc_id: r.size for r in queries.document_shards(spark, str(tmp_path)).collect()} == {1: 6, 2: 1, 3: 2}
+    assert shuffled == [["doc_id", "text"]]
