@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from jobsight.operators import load_order as steps
 from jobsight.operators.jobs import qualified_table_refs
 from jobsight.operators.load_order import load_order
 
@@ -32,6 +33,15 @@ def test_stages_and_circles_equal_an_exhaustive_search(spark, seed):
     assert {r.script_id: (r.stage, r.circle_id) for r in got.collect()} == brute_force(n, refs)
 
 
+def test_a_long_chain_takes_few_steps(spark, monkeypatch):
+    n, taken, total = 70, [], steps._total
+    monkeypatch.setattr(steps, "_total", lambda *given: taken.append(1) or total(*given))
+    refs = [(k, f"t{k + d}", access) for k in range(n) for d, access in ((0, "read"), (1, "write"))]
+    got = load_order(spark.range(n).withColumnRenamed("id", "script_id"), spark.createDataFrame(refs, "script_id long, table_name string, access string"))
+    assert {r.script_id: (r.stage, r.circle_id) for r in got.collect()} == {k: (k + 1, None) for k in range(n)}
+    assert len(taken) < n / 3
+
+
 def test_no_scripts_give_no_stages(spark):
     assert load_order(spark.range(0).withColumnRenamed("id", "script_id"), spark.createDataFrame([], "script_id long, table_name string, access string")).count() == 0
 
