@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsight.functions.reports import typed_report_columns
+from jobsight.functions.reports import REPORT_SCHEMA, is_json_object, typed_report_columns
 from jobsight.operators import runs as R
 from jobsight.operators.reports import latest_fetches
 from jobsight.session import path_exists, utc_date
@@ -86,6 +86,35 @@ def current_reports(table: KeyedTable) -> DataFrame:
     return table.current([F.col(c) for c in REPORT_ORDER])
 
 
+def status_rows(fetches: DataFrame) -> DataFrame:
+    """Fetches with what orders them and the status that their body tells."""
+    status = F.when(F.col("readable"), F.from_json("body", REPORT_SCHEMA)["finalAppStatus"]).alias("final_status")
+    return fetches.select("app_id", "fetched_at", is_json_object(F.col("body")).alias("readable"), "body").select("*", status)
+
+
+def current_statuses(rows: DataFrame, *further: Column) -> DataFrame:
+    """``app_id, fetched_at, final_status, agreed`` of each application's current report among :func:`status_rows`.
+
+    Bodies stay unread. ``agreed`` is false where the last fetches tell different
+    statuses at the same instant; :func:`settle_ties` finds the right one.
+    ``further`` are aggregates to add.
+    """
+    last = F.max(F.struct("fetched_at", "readable", "final_status"))
+    # The same fetches come first in the opposite order, but with their least status.
+    least = F.min(F.struct((-F.unix_micros("fetched_at")).alias("age"), (~F.col("readable")).alias("unreadable"), "final_status"))
+    agreed = last["final_status"].eqNullSafe(least["final_status"]).alias("agreed")
+    known = rows.groupBy("app_id").agg(last.alias("last"), agreed, *further)
+    return known.select("app_id", "last.fetched_at", "last.final_status", *known.columns[2:])
+
+
+def settle_ties(statuses: DataFrame, rows: DataFrame) -> DataFrame:
+    """``statuses`` with the one of the greatest body among ``rows`` where they are not ``agreed``."""
+    tied = statuses.where(~F.col("agreed"))
+    greatest = F.max(F.struct(*REPORT_ORDER, "final_status"))["final_status"].alias("final_status")
+    decided = rows.join(tied.select("app_id"), "app_id", "left_semi").groupBy("app_id").agg(greatest)
+    return statuses.where("agreed").unionByName(tied.drop("final_status").join(decided, "app_id"))
+
+
 def append_new_lines(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Append the lines of ``batch`` not yet stored at ``path``.
 

@@ -5,6 +5,7 @@ Log lines here are made up for the test.
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from jobsight.operators import runs as R
 from jobsight.operators.logs import run_log_sessions
@@ -107,6 +108,31 @@ def test_reports_and_lines_in_any_order_give_the_same_verdicts(spark, tmp_path,
         assert [times[k] and times[k].hour for k in range(1, 6)] == [1, 1, None, None, 3]
 
 
+def test_a_stored_report_is_parsed_once_and_ties_still_go_to_the_greater_body(spark, tmp_path):
+    source, reports, table, stored, ckpt = (str(tmp_path / n) for n in ("lines", "reports", "table", "stored", "ckpt"))
+
+    def arrive(lines, fetches):
+        spark.createDataFrame(lines, RUN_LOG_LINES_SCHEMA).write.mode("append").parquet(source)
+        spark.createDataFrame([(app, T0, 200, body) for app, body in fetches], APP_REPORTS_RAW_SCHEMA).write.mode("append").parquet(reports)
+        S.track_verdicts_and_reports(S.line_stream(spark, source), S.report_stream(spark, reports), table, stored, ckpt).awaitTermination()
+        return {r.run_id: r.final_status for r in KeyedTable(spark, table, ["run_id"]).current().collect()}
+
+    def started(run):
+        return run, 1, T0, "INFO", f"[info changed]state = RUNNING, appid = app_{run}", T0
+
+    # Made-up reports; those of app_2 and app_3 were fetched twice at the same instant.
+    failed, killed, succeeded = ('{"finalAppStatus": "%s"}' % s for s in ("FAILED", "KILLED", "SUCCEEDED"))
+    # A space comes before a quotation mark, so this body is less although its status is greater.
+    lesser = '{ "finalAppStatus": "UNDEFINED"}'
+    arrive([started(2)], [("app_1", failed), ("app_2", killed), ("app_3", succeeded)])
+    assert arrive([started(3)], [("app_2", failed), ("app_3", lesser)]) == {2: "KILLED", 3: "SUCCEEDED"}
+    # Without its body, a stored report still tells its status to a run that comes later.
+    first = KeyedTable(spark, stored, ["app_id"])
+    kept = spark.createDataFrame(first.batches(before=1).drop("batch").collect(), first.batches(before=1).drop("batch").schema)
+    first.write(kept.withColumn("body", F.when(F.col("app_id") != "app_1", F.col("body"))), 0)
+    assert arrive([started(1)], []) == {1: "FAILED", 2: "KILLED", 3: "SUCCEEDED"}
+
+
 def test_idle_runs_leave_the_live_table_and_late_lines_still_count(spark, tmp_path):
     def event(run, seq, day, text, delay=0):
         ts = T0 + dt.timedelta(days=day)
